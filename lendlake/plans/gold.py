@@ -22,7 +22,8 @@ from lendlake.functions.columns import date_key, full_name
 from lendlake.operators.codes import decode_option
 from lendlake.operators.history import (DimensionSpec, change_set, empty_dimension, expire, is_live,
                                         new_versions)
-from lendlake.operators.keys import PART, max_key, number_ranged
+from lendlake.operators.keys import (SINGLE_TASK_ROWS, max_key, number_ranged, number_small,
+                                     range_materialize, stored_max)
 from lendlake.schemas import (ACCOUNT_BUSINESS, CUSTOMER_BUSINESS, DATE_BUSINESS, FACT_PAYMENT,
                               PRODUCT_BUSINESS)
 from lendlake.sources.lake import conform, write_counted
@@ -89,9 +90,10 @@ def load_dimension(spark: SparkSession, table: VersionedTable, snapshot: DataFra
     """Apply one full snapshot to a versioned dimension.
 
     The stored state is the latest complete version of ``table`` (or
-    ``initial``, or an empty dimension).  The change set is written once,
-    range-partitioned on the natural key; new versions are numbered from it;
-    the next state is written as a new version.  A run stopped before the new
+    ``initial``, or an empty dimension).  The change set is written once and
+    counted while written; new versions are numbered from it (in one ordered
+    task up to ``SINGLE_TASK_ROWS`` rows, otherwise range-partitioned); the
+    next state is written as a new version.  A run stopped before the new
     version completes leaves the stored state untouched, so a restart
     recomputes the same change set and the same state.
     """
@@ -104,20 +106,19 @@ def load_dimension(spark: SparkSession, table: VersionedTable, snapshot: DataFra
         dim = empty_dimension(snapshot, spec)
     version = table.next_version(spark)
     changes_path = table.side_path("changes", version)
-    changes = change_set(dim, snapshot, spec)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    changed_rows = write_counted(
-        changes.repartitionByRange(n, *spec.keys).withColumn(PART, F.spark_partition_id()),
-        changes_path)
+    changed_rows = write_counted(change_set(dim, snapshot, spec), changes_path)
     stored_changes = spark.read.parquet(changes_path)
-    if spec.surrogate:
-        keyed = number_ranged(stored_changes, spec.keys, spec.surrogate, max_key(dim, spec.surrogate))
+    if spec.surrogate is None:
+        keyed = stored_changes
+    elif changed_rows <= SINGLE_TASK_ROWS:
+        keyed = number_small(stored_changes, spec.keys, spec.surrogate, stored_max(dim, spec.surrogate))
     else:
-        keyed = stored_changes.drop(PART)
+        ranged = range_materialize(stored_changes, spec.keys, table.side_path("ranged", version))
+        keyed = number_ranged(ranged, spec.keys, spec.surrogate, max_key(dim, spec.surrogate))
     rows = new_versions(keyed, spec, clock.business_date, clock.business_time)
-    state = expire(dim, stored_changes.drop(PART), spec, clock.business_date).unionByName(rows)
+    state = expire(dim, stored_changes, spec, clock.business_date).unionByName(rows)
     row_count = table.commit(spark, state.select(*spec.stored_columns), version)
-    return LoadResult(table.read(spark, version), stored_changes.drop(PART), changed_rows, row_count)
+    return LoadResult(table.read(spark, version), stored_changes, changed_rows, row_count)
 
 
 # --- the fact -----------------------------------------------------------------
