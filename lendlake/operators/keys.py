@@ -100,3 +100,16 @@ def key_new_rows(rows: DataFrame, order_cols: Sequence[str], key_col: str, store
         return number_small(written, order_cols, key_col, stored_max(stored, key_col)), n
     ranged = range_materialize(written, order_cols, path.rstrip("/") + "_ranged")
     return number_ranged(ranged, order_cols, key_col, max_key(stored, key_col)), n
+
+
+def index_rows(rows: DataFrame, order_cols: Sequence[str], index_col: str, path: str) -> DataFrame:
+    """``rows`` with a dense 1-based index in ``order_cols`` order, numbered
+    as ``key_new_rows`` numbers keys (starting after 0)."""
+    from lendlake.sources.lake import write_counted
+    spark = rows.sparkSession
+    n = write_counted(rows, path)
+    written = spark.read.parquet(path)
+    if n <= SINGLE_TASK_ROWS:
+        return number_small(written, order_cols, index_col, F.lit(0))
+    ranged = range_materialize(written, order_cols, path.rstrip("/") + "_ranged")
+    return number_ranged(ranged, order_cols, index_col, 0)
