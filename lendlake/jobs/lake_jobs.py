@@ -114,7 +114,7 @@ def scd2_expire(spark: SparkSession, source_dir: str) -> DataFrame:
     return expire(stored, spark.read.parquet(path), gold.ACCOUNT_SPEC, run.clock.business_date)
 
 
-def assign_surrogate_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def assign_account_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys for the account change set, upward from the highest stored key."""
     run = LakeRun(spark, source_dir)
     snapshot = gold.account_snapshot(run.silver_credit_account(), run.codes())

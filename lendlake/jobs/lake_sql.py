@@ -159,30 +159,42 @@ JOIN ({SILVER_CREDIT_ACCOUNT_SQL}) s ON t.AccountID = s.AccountID
 JOIN ({DIM_PRODUCT_FIRST_LOAD_SQL}) p ON upper(s.ProductID) = upper(p.ProductID)
 """
 
+def _digest(cols: list[str]) -> str:
+    """Length-prefixed SHA-256 of the fields in order (N for NULL)."""
+    parts = [f"CASE WHEN ({c}) IS NULL THEN 'N' ELSE length(({c})::VARCHAR)::VARCHAR || ':' || ({c})::VARCHAR END"
+             for c in cols]
+    return "sha256(" + " || ".join(parts) + ")"
+
+
 GOLD_DIM_PRODUCT_SQL = f"""
 SELECT ProductKey, ProductID, ProductName, Description, InterestRate, ProductType,
        DATE '2024-02-01' AS StartDate, DATE '9999-12-31' AS EndDate, 1 AS IsCurrent,
-       'Insert' AS ActionChangeType, TIMESTAMP '2024-02-01 07:00:00' AS ActionChangeTime
+       'Insert' AS ActionChangeType, TIMESTAMP '2024-02-01 07:00:00' AS ActionChangeTime,
+       {_digest(["ProductID", "ProductName", "Description", "InterestRate", "ProductType"])} AS HashKey
 FROM ({DIM_PRODUCT_FIRST_LOAD_SQL})
 """
 
 GOLD_DIM_CUSTOMER_SQL = f"""
+SELECT *, {_digest(["CustomerID", "FullName", "FirstName", "LastName", "strftime(DateOfBirth, '%Y-%m-%d')",
+                    "SSN", "PhoneNumber", "EmailAddress"])} AS HashKey
+FROM (
 SELECT row_number() OVER (ORDER BY CustomerID) AS CustomerKey, CustomerID,
        CASE WHEN LastName IS NULL OR FirstName IS NULL THEN NULL ELSE LastName || ' ' || FirstName END AS FullName,
        FirstName, LastName, DateOfBirth, SSN, PhoneNumber, Email AS EmailAddress,
        DATE '2024-02-01' AS StartDate, DATE '9999-12-31' AS EndDate, 1 AS IsCurrent,
        'Insert' AS ActionChangeType, TIMESTAMP '2024-02-01 07:00:00' AS ActionChangeTime
-FROM ({SILVER_CUSTOMER_SQL})
+FROM ({SILVER_CUSTOMER_SQL}))
 """
 
 GOLD_DIM_ACCOUNT_SQL = f"""
 WITH changes AS ({SCD2_CHANGE_SET_SQL}), keyed AS ({ASSIGN_SURROGATE_KEYS_SQL})
 SELECT AccountKey, AccountID, CustomerID, ProductID, OpenDateKey, CloseDateKey, Status, StartDate,
-       EndDate, IsCurrent, ActionChangeType, ActionChangeTime
+       EndDate, IsCurrent, ActionChangeType, ActionChangeTime, HashKey
 FROM ({SCD2_EXPIRE_SQL})
 UNION ALL
 SELECT k.AccountKey, c.AccountID, c.CustomerID, c.ProductID, c.OpenDateKey, c.CloseDateKey, c.Status,
        DATE '2024-02-01', CASE WHEN c.ActionChangeType = 'Delete' THEN DATE '2024-02-01' ELSE DATE '9999-12-31' END,
-       1, c.ActionChangeType, TIMESTAMP '2024-02-01 07:00:00'
+       1, c.ActionChangeType, TIMESTAMP '2024-02-01 07:00:00',
+       sha256(concat_ws('', c.AccountID, c.CustomerID, c.ProductID, c.OpenDateKey, c.CloseDateKey, c.Status))
 FROM changes c JOIN keyed k USING (AccountID)
 """

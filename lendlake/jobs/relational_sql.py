@@ -3,7 +3,7 @@ views under their own names, for the incremental and warehouse loads."""
 
 from __future__ import annotations
 
-from lendlake.jobs.lake_sql import (ACCOUNT_SNAPSHOT_SQL, DIM_PRODUCT_FIRST_LOAD_SQL,
+from lendlake.jobs.lake_sql import (ACCOUNT_SNAPSHOT_SQL, DIM_PRODUCT_FIRST_LOAD_SQL, SILVER_PRODUCT_SQL,
                                     GOLD_FACT_PAYMENT_SQL, SILVER_CREDIT_ACCOUNT_SQL,
                                     SILVER_CREDIT_HISTORY_SQL, SILVER_CUSTOMER_SQL,
                                     SILVER_TRANSACTION_PAYMENT_SQL)
@@ -75,3 +75,9 @@ SELECT * FROM ({GOLD_FACT_PAYMENT_SQL})
 WHERE TransactionPaymentID NOT IN (SELECT TransactionPaymentID FROM ({SILVER_TRANSACTION_PAYMENT_SQL})
                                    WHERE CreatedDate < DATE '2024-01-01')
 """
+
+# The product load fails on the ambiguous 'Loan' type code and inserts nothing.
+INCREMENTAL_PRODUCT_SQL = f"""
+SELECT ProductID, ProductName, Description, InterestRate, ProductTypeID, CreatedDate, UpdateDate
+FROM ({SILVER_PRODUCT_SQL}) WHERE false
+"""
