@@ -37,6 +37,22 @@ def conform(df: DataFrame, table: TableDef) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in table.columns])
 
 
+def conform_with_defaults(df: DataFrame, table: TableDef, defaults: dict) -> DataFrame:
+    """Cast ``df`` to ``table`` by column name (without regard to case).  A
+    column the frame omits takes its default (a Column or literal; NULL
+    when none); a column present with NULL values keeps them."""
+    present = {c.lower(): c for c in df.columns}
+    cols = []
+    for name, data_type in table.columns:
+        if name.lower() in present:
+            cols.append(F.col(present[name.lower()]).try_cast(data_type).alias(name))
+        else:
+            default = defaults.get(name)
+            value = default if hasattr(default, "_jc") else F.lit(default)
+            cols.append(value.cast(data_type).alias(name))
+    return df.select(*cols)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     if "://" not in path:
         return os.path.isdir(path) and any(not n.startswith((".", "_")) or n == "_SUCCESS"
