@@ -43,12 +43,28 @@ def _source_path(path: str) -> str:
     return path
 
 
-def run_until_caught_up(writer) -> None:
-    """Process everything available now, then stop."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+def run_until_caught_up(*writers) -> None:
+    """Start every stream, process everything available now, then stop.
+    Several streams run side by side."""
+    queries = [w.trigger(availableNow=True).start() for w in writers]
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def prefer_disk_backed_state(spark: SparkSession) -> None:
+    """Keep large per-key state in RocksDB on executor disks rather than the
+    JVM heap, unless the session chose a provider already.  The provider of a
+    stream is fixed by its checkpoint at first start."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, DEFAULT_PROVIDER) == DEFAULT_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
 def batch_folder_writer(root: str, outputs: dict[str, Callable[[DataFrame], DataFrame]]):
@@ -108,33 +124,73 @@ def replicate(spark: SparkSession, log_path: str, decode: Callable[[DataFrame, b
     """Keep a one-to-one replica of a staging table from its change messages.
 
     One stream folds appliable events into the state store (greatest position
-    per key); a second stream quarantines messages that cannot be applied.
-    Returns the replica: per key the last event's row, unless it is a delete.
+    per key); a second stream, run alongside, quarantines messages that
+    cannot be applied.  The emitted updates are then compacted into a
+    snapshot, and the replica is read from it: per key the last event's row,
+    unless it is a delete.
     """
-    stream = message_stream(spark, log_path)
-    events = decode(stream, True)
+    prefer_disk_backed_state(spark)
+    events = decode(message_stream(spark, log_path), True)
     latest = changes.last_event_per_key(events, keys, row_columns)
-    run_until_caught_up(latest.writeStream.outputMode("update").foreachBatch(
-        batch_folder_writer(out_root, {"updates": lambda b: b}))
-        .option("checkpointLocation", f"{checkpoint}/state"))
 
     def bad(batch: DataFrame) -> DataFrame:
         return changes.quarantined(batch.filter(F.col("topic").endswith(topic_suffix)))
 
-    run_until_caught_up(message_stream(spark, log_path).writeStream.foreachBatch(
-        batch_folder_writer(out_root, {"quarantine": bad}))
-        .option("checkpointLocation", f"{checkpoint}/quarantine"))
+    run_until_caught_up(
+        latest.writeStream.outputMode("update")
+              .foreachBatch(batch_folder_writer(out_root, {"updates": lambda b: b}))
+              .option("checkpointLocation", f"{checkpoint}/state"),
+        message_stream(spark, log_path).writeStream
+              .foreachBatch(batch_folder_writer(out_root, {"quarantine": bad}))
+              .option("checkpointLocation", f"{checkpoint}/quarantine"))
     batch_schema = changes.last_event_per_key(decode(spark.read.parquet(log_path).limit(0), True),
                                               keys, row_columns).schema
-    updates = read_batches(spark, out_root, "updates", batch_schema)
-    return replica_from_updates(updates, keys, row_columns)
+    snapshot = compact_updates(spark, out_root, keys, batch_schema)
+    return replica_rows(snapshot, row_columns)
+
+
+def _batch_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    from lendlake.sources.versions import _committed, _list_names
+    ids = []
+    for name in _list_names(spark, folder):
+        if name.startswith(prefix) and _committed(spark, f"{folder}/{name}"):
+            ids.append(int(name[len(prefix):]))
+    return sorted(ids)
+
+
+def compact_updates(spark: SparkSession, out_root: str, keys: Sequence[str], schema) -> DataFrame:
+    """Fold the update batches emitted since the last snapshot into a new
+    snapshot ``<out_root>/snapshot/upto=<batch>`` holding one row per key (its
+    greatest event).  Each run reads only the previous snapshot and the new
+    batches, never the whole update history."""
+    snap_root, upd_root = f"{out_root}/snapshot", f"{out_root}/updates"
+    snaps = _batch_ids(spark, snap_root, "upto=")
+    done = snaps[-1] if snaps else -1
+    fresh = [b for b in _batch_ids(spark, upd_root, "batch_id=") if b > done]
+    if not fresh:
+        if snaps:
+            return spark.read.schema(schema).parquet(f"{snap_root}/upto={done}")
+        return spark.createDataFrame([], schema)
+    parts = [spark.read.schema(schema).parquet(*[f"{upd_root}/batch_id={b}" for b in fresh])]
+    if snaps:
+        parts.append(spark.read.schema(schema).parquet(f"{snap_root}/upto={done}"))
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    folded = merged.groupBy(*keys).agg(F.max("last").alias("last"))
+    target = f"{snap_root}/upto={fresh[-1]}"
+    folded.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def replica_rows(latest: DataFrame, row_columns: Sequence[str]) -> DataFrame:
+    """Replica rows from one-row-per-key last events: deletes are left out."""
+    return (latest.filter(F.col("last.op") != "d")
+                  .select(*[F.col(f"last.row.{c}").alias(c) for c in row_columns]))
 
 
 def replica_from_updates(updates: DataFrame, keys: Sequence[str], row_columns: Sequence[str]) -> DataFrame:
     """Resolve emitted per-key updates into the replica rows."""
     final = updates.groupBy(*keys).agg(F.max("last").alias("last"))
-    return (final.filter(F.col("last.op") != "d")
-                 .select(*[F.col(f"last.row.{c}").alias(c) for c in row_columns]))
+    return replica_rows(final, row_columns)
 
 
 # --- windowed counts ------------------------------------------------------------
@@ -153,6 +209,7 @@ def change_counts(spark: SparkSession, log_path: str, out_root: str, checkpoint:
                    .agg(F.count(F.lit(1)).alias("message_count"))
                    .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                            "source_table", "op", "message_count"))
+    prefer_disk_backed_state(spark)
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(
         batch_folder_writer(out_root, {"counts": lambda b: b}))
         .option("checkpointLocation", checkpoint))
