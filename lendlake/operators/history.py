@@ -21,8 +21,9 @@ Validity is half open, so two loads on one day leave a version of length 0.
 
 The change set is computed with one full outer join of current rows and
 snapshot, written once as a side table (so the diff is never recomputed after
-the target changes), and the next state is written to a new location.
-Closed history rows pass through without a join.
+the target changes).  A load then writes the new current rows and the rows it
+closes (see ``lendlake.sources.versions``); history closed by earlier loads is
+neither joined nor rewritten.
 """
 
 from __future__ import annotations
@@ -148,6 +149,20 @@ def expire(dim: DataFrame, changes: DataFrame, spec: DimensionSpec, load_date: d
     return closed.select(*cols).unionByName(expired.select(*cols))
 
 
+def split_current(current: DataFrame, changes: DataFrame, spec: DimensionSpec,
+                  load_date: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Split current rows into those a load closes (updated or deleted keys,
+    with EndDate = load date and IsCurrent = 0) and those it keeps."""
+    keys = list(spec.keys)
+    closing_keys = (changes.filter(F.col("ActionChangeType").isin(UPDATE, DELETE))
+                           .select(*keys).distinct())
+    closing = (current.join(closing_keys, keys, "left_semi")
+                      .withColumns({"EndDate": F.lit(load_date).cast("date"), "IsCurrent": F.lit(0)}))
+    kept = current.join(closing_keys, keys, "left_anti")
+    cols = current.columns
+    return closing.select(*cols), kept.select(*cols)
+
+
 def new_versions(changes: DataFrame, spec: DimensionSpec, load_date: dt.date,
                  change_time: dt.datetime) -> DataFrame:
     """History columns for the rows of a change set (surrogate keys, if any,
@@ -177,33 +192,28 @@ def tracked_changes(old: DataFrame, new: DataFrame, key: str, tracked: Sequence[
                     legacy.alias("legacy_changed"))
 
 
-def merge_tracked(dim: DataFrame, source: DataFrame, key: str, tracked: Sequence[str],
-                  load_date: dt.date, null_safe: bool = True) -> tuple[DataFrame, DataFrame]:
+def merge_tracked(current: DataFrame, source: DataFrame, key: str, tracked: Sequence[str],
+                  load_date: dt.date, null_safe: bool = True
+                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Column-compare history for a relational dimension that never deletes.
 
-    Returns ``(kept, new_rows)``: ``kept`` is every stored row, with the
-    current row of each changed key closed (EndDate = load date,
-    IsCurrent = 0); ``new_rows`` holds the source rows of changed and unseen
-    keys (without a surrogate key), to be inserted in the same run.  Keys
-    missing from the source stay as they are.  ``null_safe=False`` reproduces
-    the legacy comparison that misses changes to or from NULL.
+    Takes the dimension's current rows and returns ``(closing, kept,
+    new_rows)``: the current rows of keys whose tracked columns changed,
+    closed (EndDate = load date, IsCurrent = 0); the current rows left as
+    they are (including keys missing from the source); and the source rows
+    of changed and unseen keys (without a surrogate key), inserted in the
+    same run.  ``null_safe=False`` reproduces the legacy comparison that
+    misses changes to or from NULL.
     """
-    cur = (dim.filter(F.col("IsCurrent") == 1)
-              .select(F.col(key).alias("_k"), *[F.col(c).alias("o_" + c) for c in tracked])
-              .withColumn("_has_current", F.lit(True)))
+    cur = (current.select(F.col(key).alias("_k"), *[F.col(c).alias("o_" + c) for c in tracked])
+                  .withColumn("_has_current", F.lit(True)))
     src = source.filter(F.col(key).isNotNull())
     j = src.join(cur, src[key] == cur["_k"], "left")
     differs = any_changed([(F.col("o_" + c), F.col(c)) for c in tracked], null_safe)
     flagged = j.withColumn("_new", F.col("_has_current").isNull() | differs)
     new_rows = flagged.filter("_new").select(*source.columns)
-    changed_keys = (flagged.filter(F.col("_has_current").isNotNull() & differs)
-                           .select(F.col(key).alias("_ck")).withColumn("_close", F.lit(True)))
-    current = dim.filter(F.col("IsCurrent") == 1)
-    others = dim.filter(~(F.col("IsCurrent") == 1) | F.col("IsCurrent").isNull())
-    hit = F.col("_close").isNotNull()
-    closed = (current.join(changed_keys, current[key] == changed_keys["_ck"], "left")
-                     .withColumn("EndDate", F.when(hit, F.lit(load_date).cast("date"))
-                                 .otherwise(F.col("EndDate")))
-                     .withColumn("IsCurrent", F.when(hit, F.lit(0)).otherwise(F.col("IsCurrent")))
-                     .select(*dim.columns))
-    return others.select(*dim.columns).unionByName(closed), new_rows
+    changed_keys = flagged.filter(F.col("_has_current").isNotNull() & differs).select(F.col(key).alias(key))
+    closing = (current.join(changed_keys, key, "left_semi")
+                      .withColumns({"EndDate": F.lit(load_date).cast("date"), "IsCurrent": F.lit(0)}))
+    kept = current.join(changed_keys, key, "left_anti")
+    return closing.select(*current.columns), kept.select(*current.columns), new_rows

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from lendlake.config import LoadClock
 from lendlake.functions.columns import date_key, full_name
 from lendlake.operators.codes import decode_option
-from lendlake.operators.history import (DimensionSpec, change_set, empty_dimension, expire, is_live,
-                                        new_versions)
+from lendlake.operators.history import (DimensionSpec, change_set, empty_dimension, is_live,
+                                        new_versions, split_current)
 from lendlake.operators.keys import (SINGLE_TASK_ROWS, max_key, number_ranged, number_small,
                                      range_materialize, stored_max)
 from lendlake.schemas import (ACCOUNT_BUSINESS, CUSTOMER_BUSINESS, DATE_BUSINESS, FACT_PAYMENT,
@@ -89,36 +89,47 @@ def load_dimension(spark: SparkSession, table: VersionedTable, snapshot: DataFra
                    initial: DataFrame | None = None) -> LoadResult:
     """Apply one full snapshot to a versioned dimension.
 
-    The stored state is the latest complete version of ``table`` (or
-    ``initial``, or an empty dimension).  The change set is written once and
-    counted while written; new versions are numbered from it (in one ordered
-    task up to ``SINGLE_TASK_ROWS`` rows, otherwise range-partitioned); the
-    next state is written as a new version.  A run stopped before the new
-    version completes leaves the stored state untouched, so a restart
-    recomputes the same change set and the same state.
+    The stored state is the latest load of ``table`` (or ``initial``, or an
+    empty dimension).  Only its current rows take part: the change set is
+    computed against them, written once and counted while written; new
+    versions are numbered from it (in one ordered task up to
+    ``SINGLE_TASK_ROWS`` rows, otherwise range-partitioned); the load then
+    writes the new current rows and the rows it closes in one job.  Closed
+    history is neither joined nor rewritten.  A run stopped before the load
+    commits leaves the stored state untouched, so a restart recomputes the
+    same change set and the same state.
     """
-    current = table.latest(spark)
-    if current is not None:
-        dim = current
-    elif initial is not None:
-        dim = initial.select(*spec.stored_columns)
+    previous = table.latest_version(spark)
+    schema = empty_dimension(snapshot, spec).schema
+    if previous is not None:
+        current = table.current(spark, previous, schema)
+        history = table.closed(spark, previous, schema)
+        carried = None
     else:
-        dim = empty_dimension(snapshot, spec)
+        base = (initial.select(*spec.stored_columns) if initial is not None
+                else empty_dimension(snapshot, spec))
+        current = base.filter(F.col("IsCurrent") == 1)
+        history = carried = base.filter(~(F.col("IsCurrent") == 1) | F.col("IsCurrent").isNull())
     version = table.next_version(spark)
     changes_path = table.side_path("changes", version)
-    changed_rows = write_counted(change_set(dim, snapshot, spec), changes_path)
+    changed_rows = write_counted(change_set(current, snapshot, spec), changes_path)
     stored_changes = spark.read.parquet(changes_path)
     if spec.surrogate is None:
         keyed = stored_changes
-    elif changed_rows <= SINGLE_TASK_ROWS:
-        keyed = number_small(stored_changes, spec.keys, spec.surrogate, stored_max(dim, spec.surrogate))
     else:
-        ranged = range_materialize(stored_changes, spec.keys, table.side_path("ranged", version))
-        keyed = number_ranged(ranged, spec.keys, spec.surrogate, max_key(dim, spec.surrogate))
+        stored_keys = current.select(spec.surrogate).unionByName(history.select(spec.surrogate))
+        if changed_rows <= SINGLE_TASK_ROWS:
+            keyed = number_small(stored_changes, spec.keys, spec.surrogate,
+                                 stored_max(stored_keys, spec.surrogate))
+        else:
+            ranged = range_materialize(stored_changes, spec.keys, table.side_path("ranged", version))
+            keyed = number_ranged(ranged, spec.keys, spec.surrogate, max_key(stored_keys, spec.surrogate))
     rows = new_versions(keyed, spec, clock.business_date, clock.business_time)
-    state = expire(dim, stored_changes, spec, clock.business_date).unionByName(rows)
-    row_count = table.commit(spark, state.select(*spec.stored_columns), version)
-    return LoadResult(table.read(spark, version), stored_changes, changed_rows, row_count)
+    closing, kept = split_current(current, stored_changes, spec, clock.business_date)
+    closed_now = closing if carried is None else closing.unionByName(carried.select(*spec.stored_columns))
+    row_count = table.commit(spark, kept.unionByName(rows).select(*spec.stored_columns),
+                             closed_now.select(*spec.stored_columns), version)
+    return LoadResult(table.read(spark, version, schema), stored_changes, changed_rows, row_count)
 
 
 # --- the fact -----------------------------------------------------------------

@@ -123,21 +123,29 @@ def merge_dimension(spark: SparkSession, table: VersionedTable, source: DataFram
                     load_date: dt.date, initial: DataFrame | None = None) -> tuple[DataFrame, int, int]:
     """One column-compare merge into a versioned warehouse dimension.
 
-    Returns the new state, its row count and the number of rows added.
+    Only current rows are compared; the load writes the new current rows and
+    the rows it closes in one job.  Returns the new state, its row count and
+    the number of rows added.
     """
-    stored = table.latest(spark)
-    if stored is None:
-        stored = initial if initial is not None else (
-            spark.createDataFrame([], _warehouse_schema(source, surrogate, columns)))
-    stored = stored.select(*columns)
+    previous = table.latest_version(spark)
+    schema = _warehouse_schema(source, surrogate, columns)
+    if previous is not None:
+        current = table.current(spark, previous, schema)
+        history, carried = table.closed(spark, previous, schema), None
+    else:
+        base = (initial if initial is not None else spark.createDataFrame([], schema)).select(*columns)
+        current = base.filter(F.col("IsCurrent") == 1)
+        history = carried = base.filter(~(F.col("IsCurrent") == 1) | F.col("IsCurrent").isNull())
     version = table.next_version(spark)
-    kept, new_rows = merge_tracked(stored, source, key, tracked, load_date)
-    keyed, added = key_new_rows(new_rows, [key], surrogate, stored, table.side_path("new", version))
+    closing, kept, new_rows = merge_tracked(current.select(*columns), source, key, tracked, load_date)
+    stored_keys = current.select(surrogate).unionByName(history.select(surrogate))
+    keyed, added = key_new_rows(new_rows, [key], surrogate, stored_keys, table.side_path("new", version))
     d = F.lit(load_date).cast("date")
     inserts = keyed.withColumns({"StartDate": d, "EndDate": F.lit(OPEN_END).cast("date"),
                                  "IsCurrent": F.lit(1)}).select(*columns)
-    n = table.commit(spark, kept.unionByName(inserts), version)
-    return table.read(spark, version), n, added
+    closed_now = closing if carried is None else closing.unionByName(carried.select(*columns))
+    n = table.commit(spark, kept.unionByName(inserts), closed_now, version)
+    return table.read(spark, version, schema), n, added
 
 
 def _warehouse_schema(source: DataFrame, surrogate: str, columns: list[str]):

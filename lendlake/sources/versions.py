@@ -1,12 +1,22 @@
-"""Versioned lake tables.
+"""Versioned lake tables with history.
 
 A table whose next state is computed from its current one (a dimension with
-history, a replica) is stored as numbered complete versions under one root:
-``<root>/v=000001``, ``<root>/v=000002``, ...  A version counts only once its
-write has committed (Spark writes ``_SUCCESS`` last), so a job stopped
-mid-write leaves the previous version in force and a restart rewrites the same
-version number.  Side tables of a version (its change set) live beside it
-under ``<root>_<name>/v=<n>``.
+history) is stored as numbered loads under one root, each written by a
+single job partitioned by ``row_state``::
+
+    <root>/load_no=000001/row_state=current/...   rows current after load 1
+    <root>/load_no=000001/row_state=closed/...    rows that load 1 closed (or first stored)
+    <root>/load_no=000002/row_state=current/...
+    <root>/load_no=000002/row_state=closed/...
+
+The state as of load ``n`` is every ``closed`` part up to ``n`` plus the
+``current`` part of ``n``.  A load therefore rewrites only the current rows
+and appends the rows it closes; history already closed is never read by the
+change detection and never rewritten.  A load counts once its write has
+committed (Spark writes ``_SUCCESS`` last), so a job stopped mid-write leaves
+the previous load in force and a restart rewrites the same load number.
+Side tables of a load (its change set) live beside it under
+``<root>_<name>/load_no=<n>``.
 """
 
 from __future__ import annotations
@@ -16,10 +26,13 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendlake.sources.lake import write_counted
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = re.compile(r"^load_no=(\d+)$")
+CURRENT, CLOSED = "current", "closed"
+PART_COLUMN = "row_state"
 
 
 def _list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -51,27 +64,67 @@ class VersionedTable:
         return sorted(out)
 
     def path(self, version: int) -> str:
-        return f"{self.root}/v={version:06d}"
+        return f"{self.root}/load_no={version:06d}"
 
     def side_path(self, name: str, version: int) -> str:
-        return f"{self.root}_{name}/v={version:06d}"
+        return f"{self.root}_{name}/load_no={version:06d}"
 
-    def latest(self, spark: SparkSession) -> DataFrame | None:
+    def latest_version(self, spark: SparkSession) -> int | None:
         vs = self.versions(spark)
-        return spark.read.parquet(self.path(vs[-1])) if vs else None
+        return vs[-1] if vs else None
 
     def next_version(self, spark: SparkSession) -> int:
-        vs = self.versions(spark)
-        return (vs[-1] + 1) if vs else 1
+        latest = self.latest_version(spark)
+        return (latest + 1) if latest else 1
+
+    def _parts(self, spark: SparkSession, version: int, part: str) -> list[str]:
+        wanted = [v for v in self.versions(spark) if v <= version] if part == CLOSED else [version]
+        paths = [f"{self.path(v)}/{PART_COLUMN}={part}" for v in wanted]
+        return [p for p in paths if _list_names(spark, p)]
+
+    def _read(self, spark: SparkSession, paths: list[str], schema) -> DataFrame:
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", self.root).parquet(*paths).drop("load_no", PART_COLUMN)
+
+    def schema(self, spark: SparkSession, version: int):
+        """The stored schema, from the newest load up to ``version`` that holds
+        data files."""
+        for v in reversed([v for v in self.versions(spark) if v <= version]):
+            if any(_list_names(spark, f"{self.path(v)}/{PART_COLUMN}={p}") for p in (CURRENT, CLOSED)):
+                return spark.read.parquet(self.path(v)).drop(PART_COLUMN).schema
+        raise FileNotFoundError(f"no stored rows under {self.root}; pass the schema")
+
+    def current(self, spark: SparkSession, version: int | None = None, schema=None) -> DataFrame | None:
+        version = version or self.latest_version(spark)
+        if version is None:
+            return None
+        paths = self._parts(spark, version, CURRENT)
+        return self._read(spark, paths, schema or self.schema(spark, version))
 
-    def commit(self, spark: SparkSession, df: DataFrame, version: int) -> int:
-        """Write ``df`` as ``version``; returns the rows written."""
-        return write_counted(df, self.path(version), "overwrite")
+    def closed(self, spark: SparkSession, version: int | None = None, schema=None) -> DataFrame | None:
+        version = version or self.latest_version(spark)
+        if version is None:
+            return None
+        paths = self._parts(spark, version, CLOSED)
+        return self._read(spark, paths, schema or self.schema(spark, version))
 
-    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, version: int | None = None, schema=None) -> DataFrame:
+        """The whole state as of ``version`` (default: the latest load)."""
+        version = version or self.latest_version(spark)
         if version is None:
-            vs = self.versions(spark)
-            if not vs:
-                raise FileNotFoundError(f"no committed version under {self.root}")
-            version = vs[-1]
-        return spark.read.parquet(self.path(version))
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        paths = self._parts(spark, version, CLOSED) + self._parts(spark, version, CURRENT)
+        return self._read(spark, paths, schema or self.schema(spark, version))
+
+    def latest(self, spark: SparkSession) -> DataFrame | None:
+        version = self.latest_version(spark)
+        return self.read(spark, version) if version else None
+
+    def commit(self, spark: SparkSession, current: DataFrame, closed: DataFrame, version: int) -> int:
+        """Write one load: the rows current after it and the rows it closed,
+        in one job.  Returns the total rows of the table after the load."""
+        parts = (current.withColumn(PART_COLUMN, F.lit(CURRENT))
+                        .unionByName(closed.withColumn(PART_COLUMN, F.lit(CLOSED))))
+        write_counted(parts, self.path(version), "overwrite", partition_by=[PART_COLUMN])
+        return self.read(spark, version, current.schema).count()
