@@ -4,7 +4,7 @@ Customers are linked through attribute values they share (a national id, a
 phone number, an e-mail).  Rather than emit every pair of customers sharing a
 value, the graph is kept bipartite: one edge per (customer, attribute value).
 Labels start as each customer's own id and are propagated as minima through
-the attribute values until nothing changes.  Every step is an aggregate with
+the attribute values, with pointer jumping, until nothing changes.  Every step is an aggregate with
 map-side combine, so a value shared by a third of all customers becomes one
 partial minimum per task rather than one huge group.  Each round's labels are
 checkpointed to cut the lineage.
@@ -17,32 +17,38 @@ from pyspark.sql import functions as F
 
 from lendlake.config import checkpoint_root
 
-MAX_ROUNDS = 100
-
-
 def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         attr: str = "attr", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                         attr: str = "attr") -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has column ``node``; ``edges`` has ``node`` and ``attr`` and links
     each node to the attribute values it holds.  Returns (node, label).
+
+    Each round propagates minima through the attribute values and then jumps
+    pointers: a label is itself a node, so a node also takes its label's
+    label.  Labels only decrease and stay inside the component, so the loop
+    ends, after a number of rounds that grows with the logarithm of the
+    longest chain of links rather than its length.
     """
     checkpoint_root(edges.sparkSession)
     edges = edges.select(F.col(node).alias("node"), F.col(attr).alias("attr")).distinct()
     edges = edges.checkpoint(eager=True)
     labels = nodes.select(F.col(node).alias("node")).distinct().withColumn("label", F.col("node"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         attr_min = (edges.join(labels, "node")
                          .groupBy("attr").agg(F.min("label").alias("attr_label")))
         reached = (edges.join(attr_min, "attr")
                         .groupBy("node").agg(F.min("attr_label").alias("reached")))
-        updated = (labels.join(reached, "node", "left")
-                         .select("node", F.least("label", F.coalesce("reached", "label")).alias("label"),
-                                 (F.col("reached") < F.col("label")).alias("_moved")))
-        updated = updated.checkpoint(eager=True)
-        moved = updated.filter(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
+        hooked = (labels.join(reached, "node", "left")
+                        .select("node", F.least("label", F.coalesce("reached", "label")).alias("label"),
+                                F.col("label").alias("_before")))
+        parents = hooked.select(F.col("node").alias("label"), F.col("label").alias("_parent"))
+        jumped = (hooked.join(parents, "label", "left")
+                        .select("node", F.least("label", F.coalesce("_parent", "label")).alias("label"),
+                                "_before"))
+        jumped = jumped.checkpoint(eager=True)
+        moved = jumped.filter(F.col("label") < F.col("_before")).limit(1).count()
+        labels = jumped.drop("_before")
         if moved == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -81,3 +81,18 @@ def test_quantiles_within_rank_error(spark, small_dir):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, f"{col} is not an amount of the group"
             assert min(abs(r - q * n) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_components_of_a_long_chain(spark):
+    from pyspark.sql import functions as F
+    from lendlake.operators.identity import min_label_components
+    n = 300
+    # A chain 0-1-2-...-299 through shared attributes, plus an isolated node.
+    nodes = spark.range(n + 1).select(F.format_string("n%04d", "id").alias("node"))
+    left = spark.range(n - 1).select(F.format_string("n%04d", "id").alias("node"),
+                                     F.concat(F.lit("a"), F.col("id").cast("string")).alias("attr"))
+    right = spark.range(n - 1).select(F.format_string("n%04d", F.col("id") + 1).alias("node"),
+                                      F.concat(F.lit("a"), F.col("id").cast("string")).alias("attr"))
+    labels = {r["node"]: r["label"] for r in min_label_components(nodes, left.unionByName(right)).collect()}
+    assert all(labels[f"n{i:04d}"] == "n0000" for i in range(n))
+    assert labels[f"n{n:04d}"] == f"n{n:04d}"
