@@ -45,6 +45,26 @@ def monthly_payment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
                               (F.col("total_amount") / F.col("payment_count")).cast("double")))
 
 
+def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of payment amount by payment method within each month and product
+    type of the payment fact.  Methods come from the silver payment rows
+    (NULL for a missing or unknown code); shares are taken over the small
+    aggregated table, so the window never sees payment rows."""
+    run = LakeRun(spark, source_dir)
+    fact = run.gold_fact_payment()
+    products = run.gold_dim_product().state.select("ProductKey", "ProductType")
+    methods = decode_option(run.silver_transaction_payment().select("TransactionPaymentID", "PaymentmethodID"),
+                            run.codes(), "PaymentmethodID", "payment_method", how="left")
+    joined = fact.join(products, "ProductKey").join(methods, "TransactionPaymentID")
+    totals = (joined.groupBy((F.col("DateKey") / 100).cast("int").alias("month"),
+                             F.col("ProductType").alias("product_type"), "payment_method")
+                    .agg(F.count(F.lit(1)).alias("payment_count"),
+                         F.sum("Amount").cast(SUM_MONEY).alias("total_amount")))
+    w = Window.partitionBy("month", "product_type")
+    return totals.withColumn("amount_share",
+                             (F.col("total_amount") / F.sum("total_amount").over(w)).cast("double"))
+
+
 def delinquency_rate_by_product_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of live accounts with status Delinquent per product type."""
     run = LakeRun(spark, source_dir)

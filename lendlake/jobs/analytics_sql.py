@@ -191,3 +191,17 @@ SELECT p.ProductType AS product_type, count(*) AS account_count,
 FROM ({LIVE_ACCOUNTS_AFTER_LOAD_SQL}) a JOIN ({DIM_PRODUCT_FIRST_LOAD_SQL}) p ON upper(a.ProductID) = upper(p.ProductID)
 GROUP BY ALL
 """
+
+PAYMENT_METHOD_MIX_SQL = f"""
+WITH t AS (
+  SELECT CAST(f.DateKey // 100 AS INTEGER) AS month, p.ProductType AS product_type,
+         o.option_set_value AS payment_method, count(*) AS payment_count,
+         CAST(sum(f.Amount) AS DECIMAL(28,2)) AS total_amount
+  FROM ({GOLD_FACT_PAYMENT_SQL}) f
+  JOIN ({DIM_PRODUCT_FIRST_LOAD_SQL}) p ON f.ProductKey = p.ProductKey
+  JOIN ({SILVER_TRANSACTION_PAYMENT_SQL}) s ON f.TransactionPaymentID = s.TransactionPaymentID
+  LEFT JOIN option_codes o ON s.PaymentmethodID = o.option_set_id
+  GROUP BY ALL)
+SELECT *, CAST(total_amount AS DOUBLE) / CAST(sum(total_amount) OVER (PARTITION BY month, product_type) AS DOUBLE) AS amount_share
+FROM t
+"""
