@@ -164,11 +164,11 @@ class Warehouse:
 
     def _merge(self, name, source_fn, key, surrogate, tracked, columns, initial=None) -> DataFrame:
         if name not in self._states:
-            state, n, added = rel.merge_dimension(self.spark, self.table(name), source_fn(), key,
-                                                  surrogate, tracked, columns,
-                                                  self.run.clock.business_date, initial)
+            state, count_rows, added = rel.merge_dimension(self.spark, self.table(name), source_fn(),
+                                                           key, surrogate, tracked, columns,
+                                                           self.run.clock.business_date, initial)
             self._states[name] = state
-            self.counts[name] = (n, added)
+            self.counts[name] = (count_rows, added)
         return self._states[name]
 
     def fact_incremental(self) -> DataFrame:
@@ -214,6 +214,8 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer, product and account dimensions, then the incremental fact."""
     wh = Warehouse(LakeRun(spark, source_dir))
     wh.dim_customer(), wh.dim_product(), wh.dim_account(), wh.fact_incremental()
-    rows = [(name, *wh.counts[name]) for name in
-            ("DimCustomer", "DimProduct", "DimAccount", "FactTransactionPayment")]
+    rows = []
+    for name in ("DimCustomer", "DimProduct", "DimAccount", "FactTransactionPayment"):
+        total, added = wh.counts[name]
+        rows.append((name, total() if callable(total) else total, added))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, added_rows bigint")

@@ -76,12 +76,22 @@ def date_snapshot(calendar: DataFrame) -> DataFrame:
 
 # --- one load of a dimension ---------------------------------------------------
 
-@dataclass(frozen=True)
+@dataclass
 class LoadResult:
+    """One dimension load: the state after it, its change set and the number
+    of new versions.  ``row_count`` (rows of the whole table) is counted on
+    first use only."""
+
     state: DataFrame
     changes: DataFrame
     changed_rows: int
-    row_count: int
+    _row_count: int | None = None
+
+    @property
+    def row_count(self) -> int:
+        if self._row_count is None:
+            self._row_count = self.state.count()
+        return self._row_count
 
 
 def load_dimension(spark: SparkSession, table: VersionedTable, snapshot: DataFrame,
@@ -127,9 +137,9 @@ def load_dimension(spark: SparkSession, table: VersionedTable, snapshot: DataFra
     rows = new_versions(keyed, spec, clock.business_date, clock.business_time)
     closing, kept = split_current(current, stored_changes, spec, clock.business_date)
     closed_now = closing if carried is None else closing.unionByName(carried.select(*spec.stored_columns))
-    row_count = table.commit(spark, kept.unionByName(rows).select(*spec.stored_columns),
-                             closed_now.select(*spec.stored_columns), version)
-    return LoadResult(table.read(spark, version, schema), stored_changes, changed_rows, row_count)
+    table.commit(spark, kept.unionByName(rows).select(*spec.stored_columns),
+                 closed_now.select(*spec.stored_columns), version)
+    return LoadResult(table.read(spark, version, schema), stored_changes, changed_rows)
 
 
 # --- the fact -----------------------------------------------------------------

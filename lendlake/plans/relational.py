@@ -120,12 +120,12 @@ def warehouse_customer_source(silver_customers: DataFrame) -> DataFrame:
 
 def merge_dimension(spark: SparkSession, table: VersionedTable, source: DataFrame, key: str,
                     surrogate: str, tracked: tuple[str, ...], columns: list[str],
-                    load_date: dt.date, initial: DataFrame | None = None) -> tuple[DataFrame, int, int]:
+                    load_date: dt.date, initial: DataFrame | None = None):
     """One column-compare merge into a versioned warehouse dimension.
 
     Only current rows are compared; the load writes the new current rows and
-    the rows it closes in one job.  Returns the new state, its row count and
-    the number of rows added.
+    the rows it closes in one job.  Returns the new state, a function that
+    counts its rows, and the number of rows added.
     """
     previous = table.latest_version(spark)
     schema = _warehouse_schema(source, surrogate, columns)
@@ -144,8 +144,9 @@ def merge_dimension(spark: SparkSession, table: VersionedTable, source: DataFram
     inserts = keyed.withColumns({"StartDate": d, "EndDate": F.lit(OPEN_END).cast("date"),
                                  "IsCurrent": F.lit(1)}).select(*columns)
     closed_now = closing if carried is None else closing.unionByName(carried.select(*columns))
-    n = table.commit(spark, kept.unionByName(inserts), closed_now, version)
-    return table.read(spark, version, schema), n, added
+    table.commit(spark, kept.unionByName(inserts), closed_now, version)
+    state = table.read(spark, version, schema)
+    return state, state.count, added
 
 
 def _warehouse_schema(source: DataFrame, surrogate: str, columns: list[str]):

@@ -123,8 +123,7 @@ class VersionedTable:
 
     def commit(self, spark: SparkSession, current: DataFrame, closed: DataFrame, version: int) -> int:
         """Write one load: the rows current after it and the rows it closed,
-        in one job.  Returns the total rows of the table after the load."""
+        in one job.  Returns the rows written by this load."""
         parts = (current.withColumn(PART_COLUMN, F.lit(CURRENT))
                         .unionByName(closed.withColumn(PART_COLUMN, F.lit(CLOSED))))
-        write_counted(parts, self.path(version), "overwrite", partition_by=[PART_COLUMN])
-        return self.read(spark, version, current.schema).count()
+        return write_counted(parts, self.path(version), "overwrite", partition_by=[PART_COLUMN])

@@ -76,7 +76,7 @@ def test_warehouse_rerun_adds_nothing(spark, small_dir):
     again = Warehouse(LakeRun(spark, small_dir, root=run.root))
     again.dim_customer(), again.dim_product(), again.dim_account()
     assert all(added == 0 for _, added in again.counts.values())
-    assert {k: v[0] for k, v in again.counts.items()} == {k: v[0] for k, v in wh.counts.items()}
+    assert {k: v[0]() for k, v in again.counts.items()} == {k: v[0]() for k, v in wh.counts.items()}
 
 
 def test_chain_runs_twice_with_the_same_result(spark, small_dir):
