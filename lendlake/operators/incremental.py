@@ -26,14 +26,14 @@ def insert_if_absent(spark: SparkSession, candidates: DataFrame, target_path: st
     rows cannot be computed (an ambiguous code fails the job) nothing is
     appended and ``AmbiguousCode`` is raised.
     """
-    target = spark.read.parquet(target_path)
+    target = spark.read.schema(candidates.schema).parquet(target_path)
     try:
-        n = write_counted(unseen(candidates, target, keys).select(*target.columns), pending_path)
+        n = write_counted(unseen(candidates, target, keys), pending_path)
     except Exception as exc:
         if AMBIGUOUS_MARK in str(exc):
             raise AmbiguousCode(_first_line(str(exc))) from exc
         raise
-    inserted = spark.read.parquet(pending_path)
+    inserted = spark.read.schema(candidates.schema).parquet(pending_path)
     if n:
         inserted.write.mode("append").parquet(target_path)
     return inserted, n

@@ -95,7 +95,7 @@ def key_new_rows(rows: DataFrame, order_cols: Sequence[str], key_col: str, store
     from lendlake.sources.lake import write_counted
     spark = rows.sparkSession
     n = write_counted(rows, path)
-    written = spark.read.parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
     if n <= SINGLE_TASK_ROWS:
         return number_small(written, order_cols, key_col, stored_max(stored, key_col)), n
     ranged = range_materialize(written, order_cols, path.rstrip("/") + "_ranged")
@@ -108,7 +108,7 @@ def index_rows(rows: DataFrame, order_cols: Sequence[str], index_col: str, path:
     from lendlake.sources.lake import write_counted
     spark = rows.sparkSession
     n = write_counted(rows, path)
-    written = spark.read.parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
     if n <= SINGLE_TASK_ROWS:
         return number_small(written, order_cols, index_col, F.lit(0))
     ranged = range_materialize(written, order_cols, path.rstrip("/") + "_ranged")

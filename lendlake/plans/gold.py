@@ -26,7 +26,7 @@ from lendlake.operators.keys import (SINGLE_TASK_ROWS, max_key, number_ranged, n
                                      range_materialize, stored_max)
 from lendlake.schemas import (ACCOUNT_BUSINESS, CUSTOMER_BUSINESS, DATE_BUSINESS, FACT_PAYMENT,
                               PRODUCT_BUSINESS)
-from lendlake.sources.lake import conform, write_counted
+from lendlake.sources.lake import conform, write_and_read, write_counted
 from lendlake.sources.versions import VersionedTable
 
 ACCOUNT_SPEC = DimensionSpec("DimAccount", ("AccountID",),
@@ -122,8 +122,7 @@ def load_dimension(spark: SparkSession, table: VersionedTable, snapshot: DataFra
         history = carried = base.filter(~(F.col("IsCurrent") == 1) | F.col("IsCurrent").isNull())
     version = table.next_version(spark)
     changes_path = table.side_path("changes", version)
-    changed_rows = write_counted(change_set(current, snapshot, spec), changes_path)
-    stored_changes = spark.read.parquet(changes_path)
+    stored_changes, changed_rows = write_and_read(change_set(current, snapshot, spec), changes_path)
     if spec.surrogate is None:
         keyed = stored_changes
     else:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.config import LoadClock, new_run_folder
 from lendlake.plans import gold, silver
-from lendlake.schemas import (OPTION_SET, SILVER_ACCOUNT, SILVER_CUSTOMER, SILVER_DATE,
+from lendlake.schemas import (FACT_PAYMENT, OPTION_SET, SILVER_ACCOUNT, SILVER_CUSTOMER, SILVER_DATE,
                               SILVER_HISTORY, SILVER_PAYMENT, SILVER_PRODUCT)
 from lendlake.sources.landing import Landing
-from lendlake.sources.lake import table_overwrite
+from lendlake.sources.lake import read_table, table_overwrite
 from lendlake.sources.versions import VersionedTable
 
 
@@ -48,7 +48,7 @@ class LakeRun:
         if name not in self._silver:
             path = f"{self.root}/silver/{name}"
             self.counts[f"silver.{name}"] = table_overwrite(self.spark, build(), path, table)
-            self._silver[name] = self.spark.read.parquet(path)
+            self._silver[name] = read_table(self.spark, path, table.schema)
         return self._silver[name]
 
     def silver_option_set(self) -> DataFrame:
@@ -114,5 +114,5 @@ class LakeRun:
                                      self.codes())
             path = f"{self.root}/gold/FactTransactionPayment"
             self.counts["gold.FactTransactionPayment"] = gold.write_fact(fact, path)
-            self._silver["FactTransactionPayment"] = self.spark.read.parquet(path)
+            self._silver["FactTransactionPayment"] = read_table(self.spark, path, FACT_PAYMENT.schema)
         return self._silver["FactTransactionPayment"]

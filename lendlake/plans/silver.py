@@ -21,7 +21,7 @@ from lendlake.operators.dedup import latest_per_key
 from lendlake.schemas import (OPTION_SET, SILVER_ACCOUNT, SILVER_CUSTOMER, SILVER_DATE,
                               SILVER_HISTORY, SILVER_PAYMENT, SILVER_PRODUCT)
 from lendlake.functions.columns import calendar_parts, date_key, fiscal_year
-from lendlake.sources.lake import LoadAudit, table_overwrite
+from lendlake.sources.lake import LoadAudit, read_table, table_overwrite
 
 
 def option_set(codes: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def silver_refresh(spark: SparkSession, bronze_accounts: DataFrame, bronze_payme
     counts: dict[str, int] = {}
     opt_path = f"{silver_root}/OptionSetMaster"
     counts["OptionSetMaster"] = table_overwrite(spark, option_set(codes), opt_path, OPTION_SET)
-    stored_codes = spark.read.parquet(opt_path)
+    stored_codes = read_table(spark, opt_path, OPTION_SET.schema)
     builds = [
         ("Customer", lambda: customers(bronze_accounts), SILVER_CUSTOMER),
         ("CreditAccount", lambda: credit_accounts(bronze_accounts, stored_codes), SILVER_ACCOUNT),

@@ -64,8 +64,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a lake table.  Passing the schema of a table just written skips
+    the schema-inference pass over its files."""
+    return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
+
+
+def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> tuple[DataFrame, int]:
+    """Write ``df``, counting rows while writing, and read it back with the
+    known schema."""
+    n = write_counted(df, path, mode)
+    return df.sparkSession.read.schema(df.schema).parquet(path), n
 
 
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite",

@@ -11,6 +11,7 @@ later still reach the Parquet scan.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,28 @@ DIMENSION_NAMES = {
 }
 
 
+_SCHEMAS: dict[tuple[str, float], object] = {}
+
+
+def _stamp(path: str) -> float | None:
+    local = path.removeprefix("file:")
+    if "://" in local or not os.path.exists(local):
+        return None
+    return os.path.getmtime(local)
+
+
+def _known_schema(path: str):
+    """Schema of a landing file read before, if the file is unchanged since."""
+    stamp = _stamp(path)
+    return _SCHEMAS.get((path, stamp)) if stamp is not None else None
+
+
+def _remember_schema(path: str, schema) -> None:
+    stamp = _stamp(path)
+    if stamp is not None:
+        _SCHEMAS[(path, stamp)] = schema
+
+
 def renamed(df: DataFrame, names: dict[str, str], order: list[str] | None = None) -> DataFrame:
     """Select ``names`` (source -> target) from ``df``, optionally in ``order``."""
     cols = [F.col(src).alias(dst) for src, dst in names.items()]
@@ -71,7 +94,13 @@ class Landing:
         self.folder = folder.rstrip("/")
 
     def raw(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
+        path = f"{self.folder}/{table}.parquet"
+        schema = _known_schema(path)
+        if schema is None:
+            df = self.spark.read.parquet(path)
+            _remember_schema(path, df.schema)
+            return df
+        return self.spark.read.schema(schema).parquet(path)
 
     def staged_accounts(self) -> DataFrame:
         """Staged CustomerProductAccount rows, one per account per staging load."""
