@@ -162,8 +162,12 @@ def late_messages(messages: DataFrame) -> DataFrame:
     """Messages that arrived after an earlier-arriving message of the same
     topic and key had a greater log position.
 
-    Arrival order is (msg_time, msg_partition, msg_offset).  The window keeps a
-    running maximum per key, so each key's messages are scanned once in order.
+    Arrival order is (msg_time, msg_partition, msg_offset).  The running
+    maximum is computed as a two-level prefix scan so that one key holding a
+    large share of all messages is spread over many tasks: each key's
+    messages are split by arrival day, every day receives the maximum of all
+    earlier days from a small per-day table, and the running maximum inside a
+    day is a window over that day's messages only.
     """
     from pyspark.sql import Window
     env = with_envelope(messages).filter(F.col("value_text").isNotNull() & F.col("is_json"))
@@ -172,11 +176,21 @@ def late_messages(messages: DataFrame) -> DataFrame:
                       F.col("env.op").alias("op"),
                       F.col("env.source.commit_lsn").alias("commit_lsn"),
                       F.col("env.source.change_lsn").alias("change_lsn"),
-                      F.col("env.source.event_serial_no").alias("event_serial_no"))
-    w = (Window.partitionBy("topic", "key_text").orderBy("msg_time", "msg_partition", "msg_offset")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    seen = (rows.withColumn("_newest", F.max(position()).over(w))
-                .withColumn("newest_seen_lsn", F.max("commit_lsn").over(w)))
+                      F.col("env.source.event_serial_no").alias("event_serial_no"),
+                      F.to_date("msg_time").alias("_day"))
+    key = ["topic", "key_text"]
+    per_day = rows.groupBy(*key, "_day").agg(F.max(position()).alias("_day_max"),
+                                             F.max("commit_lsn").alias("_day_lsn"))
+    before_day = Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_day.select(*key, "_day", F.max("_day_max").over(before_day).alias("_carry"),
+                             F.max("_day_lsn").over(before_day).alias("_carry_lsn"))
+    within = (Window.partitionBy(*key, "_day").orderBy("msg_time", "msg_partition", "msg_offset")
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    seen = (rows.withColumn("_run", F.max(position()).over(within))
+                .withColumn("_run_lsn", F.max("commit_lsn").over(within))
+                .join(carried, [*key, "_day"], "left")
+                .withColumn("_newest", F.greatest("_run", "_carry"))
+                .withColumn("newest_seen_lsn", F.greatest("_run_lsn", "_carry_lsn")))
     return (seen.filter(F.col("_newest") > position())
                 .select("topic", "msg_partition", "msg_offset", "key_text", "op", "commit_lsn",
                         "newest_seen_lsn"))
