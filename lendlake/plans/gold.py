@@ -136,9 +136,11 @@ def load_dimension(spark: SparkSession, table: VersionedTable, snapshot: DataFra
     rows = new_versions(keyed, spec, clock.business_date, clock.business_time)
     closing, kept = split_current(current, stored_changes, spec, clock.business_date)
     closed_now = closing if carried is None else closing.unionByName(carried.select(*spec.stored_columns))
-    table.commit(spark, kept.unionByName(rows).select(*spec.stored_columns),
-                 closed_now.select(*spec.stored_columns), version)
-    return LoadResult(table.read(spark, version, schema), stored_changes, changed_rows)
+    written = table.commit(spark, kept.unionByName(rows).select(*spec.stored_columns),
+                           closed_now.select(*spec.stored_columns), version)
+    # A first load writes every row of the table, so its count is already known.
+    total = written if previous is None else None
+    return LoadResult(table.read(spark, version, schema), stored_changes, changed_rows, total)
 
 
 # --- the fact -----------------------------------------------------------------

@@ -144,9 +144,10 @@ def merge_dimension(spark: SparkSession, table: VersionedTable, source: DataFram
     inserts = keyed.withColumns({"StartDate": d, "EndDate": F.lit(OPEN_END).cast("date"),
                                  "IsCurrent": F.lit(1)}).select(*columns)
     closed_now = closing if carried is None else closing.unionByName(carried.select(*columns))
-    table.commit(spark, kept.unionByName(inserts), closed_now, version)
+    written = table.commit(spark, kept.unionByName(inserts), closed_now, version)
     state = table.read(spark, version, schema)
-    return state, state.count, added
+    # A first merge writes every row of the table, so its count is already known.
+    return state, (lambda: written) if previous is None else state.count, added
 
 
 def _warehouse_schema(source: DataFrame, surrogate: str, columns: list[str]):
