@@ -77,6 +77,12 @@ class DimensionSpec:
         return legacy_row_hash(cols, types) if self.legacy_hash else row_hash(cols, types)
 
 
+def wall_time(value: dt.datetime) -> Column:
+    """A wall-clock time literal without zone, independent of the session and
+    process time zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def is_live(prefix: str = "") -> Column:
     return (F.col(prefix + "IsCurrent") == 1) & (F.col(prefix + "ActionChangeType") != F.lit(DELETE))
 
@@ -173,7 +179,7 @@ def new_versions(changes: DataFrame, spec: DimensionSpec, load_date: dt.date,
         "StartDate": d,
         "EndDate": F.when(is_delete, d).otherwise(F.lit(OPEN_END).cast("date")),
         "IsCurrent": F.lit(1),
-        "ActionChangeTime": F.lit(change_time).cast("timestamp_ntz"),
+        "ActionChangeTime": wall_time(change_time),
         "HashKey": spec.hash_of(),
     })
     return out.select(*spec.stored_columns)
