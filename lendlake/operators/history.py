@@ -199,7 +199,7 @@ def tracked_changes(old: DataFrame, new: DataFrame, key: str, tracked: Sequence[
 
 
 def merge_tracked(current: DataFrame, source: DataFrame, key: str, tracked: Sequence[str],
-                  load_date: dt.date, null_safe: bool = True
+                  load_date: dt.date, null_safe: bool = True, legacy: bool = False
                   ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Column-compare history for a relational dimension that never deletes.
 
@@ -209,14 +209,18 @@ def merge_tracked(current: DataFrame, source: DataFrame, key: str, tracked: Sequ
     they are (including keys missing from the source); and the source rows
     of changed and unseen keys (without a surrogate key), inserted in the
     same run.  ``null_safe=False`` reproduces the legacy comparison that
-    misses changes to or from NULL.
+    misses changes to or from NULL.  ``legacy=True`` reproduces the older
+    merge entirely: the legacy comparison, and a changed key's successor is
+    inserted only by the next run, when the key no longer has a current row.
     """
+    null_safe = null_safe and not legacy
     cur = (current.select(F.col(key).alias("_k"), *[F.col(c).alias("o_" + c) for c in tracked])
                   .withColumn("_has_current", F.lit(True)))
     src = source.filter(F.col(key).isNotNull())
     j = src.join(cur, src[key] == cur["_k"], "left")
     differs = any_changed([(F.col("o_" + c), F.col(c)) for c in tracked], null_safe)
-    flagged = j.withColumn("_new", F.col("_has_current").isNull() | differs)
+    unseen = F.col("_has_current").isNull()
+    flagged = j.withColumn("_new", unseen if legacy else unseen | differs)
     new_rows = flagged.filter("_new").select(*source.columns)
     changed_keys = flagged.filter(F.col("_has_current").isNotNull() & differs).select(F.col(key).alias(key))
     closing = (current.join(changed_keys, key, "left_semi")

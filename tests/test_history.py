@@ -109,3 +109,25 @@ def test_null_change_counts_as_change(spark):
     load_dimension(spark, table, first, SPEC, LoadClock(dt.datetime(2024, 2, 1)))
     result = load_dimension(spark, table, second, SPEC, LoadClock(dt.datetime(2024, 2, 2)))
     assert result.changed_rows == 1
+
+
+def test_column_compare_merge_modes(spark):
+    from lendlake.operators.history import merge_tracked
+    d = dt.date(2024, 2, 1)
+    current = spark.createDataFrame(
+        [(1, "k1", "a", None, d, dt.date(9999, 12, 31), 1), (2, "k2", "b", "x", d, dt.date(9999, 12, 31), 1)],
+        "Key long, ID string, v string, w string, StartDate date, EndDate date, IsCurrent int")
+    source = spark.createDataFrame([("k1", "a", "now set"), ("k2", "b", "x"), ("k3", "c", None)],
+                                   "ID string, v string, w string")
+    closing, kept, new = merge_tracked(current, source, "ID", ["v", "w"], dt.date(2024, 2, 2))
+    assert [r["ID"] for r in closing.collect()] == ["k1"]
+    assert sorted(r["ID"] for r in new.collect()) == ["k1", "k3"]
+    # The legacy merge misses the change from NULL and defers successors.
+    closing, kept, new = merge_tracked(current, source, "ID", ["v", "w"], dt.date(2024, 2, 2), legacy=True)
+    assert closing.count() == 0
+    assert [r["ID"] for r in new.collect()] == ["k3"]
+    changed = spark.createDataFrame([("k2", "B", "x")], "ID string, v string, w string")
+    closing, kept, new = merge_tracked(current, changed, "ID", ["v", "w"], dt.date(2024, 2, 2), legacy=True)
+    assert [r["ID"] for r in closing.collect()] == ["k2"] and new.count() == 0
+    closing2, kept2, new2 = merge_tracked(kept, changed, "ID", ["v", "w"], dt.date(2024, 2, 3), legacy=True)
+    assert [r["ID"] for r in new2.collect()] == ["k2"]
