@@ -17,7 +17,7 @@ from lendlake.functions.hashing import legacy_row_hash, row_hash
 from lendlake.functions.text import clean_email, clean_phone, clean_ssn, nfc
 from lendlake.operators import checks
 from lendlake.operators.codes import decode_option, option_set_members as members, unknown_labels
-from lendlake.operators.dedup import repeated_row_counts
+from lendlake.operators.dedup import latest_per_key, repeated_row_counts
 from lendlake.operators.history import is_live, tracked_changes
 from lendlake.operators.identity import min_label_components
 from lendlake.plans import gold, silver
@@ -153,6 +153,24 @@ def rolling_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
                         F.sum("day_count").over(w).cast("long").alias("trailing_30d_count"))
 
 
+def account_balance_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per account and staging load date: the balance and limit as staged that
+    day (the day's latest row: newest UpdateDate, then the remaining columns
+    descending), and the change in balance since the account's previous load.
+    Rows without a load date are left out.  The lag runs over one row per
+    account and day, so an account staged in every load adds one row per day."""
+    accounts = Landing(spark, source_dir).staged_accounts()
+    base = accounts.filter(F.col("CreatedDate").isNotNull()).select(
+        "AccountID", F.col("CreatedDate").alias("load_date"), "UpdateDate", "Balance", "LimitAmount")
+    daily = latest_per_key(base, ["AccountID", "load_date"], newest_first=["UpdateDate"],
+                           tie_break=["Balance", "LimitAmount"])
+    w = Window.partitionBy("AccountID").orderBy("load_date")
+    return daily.select(
+        "AccountID", "load_date", F.col("Balance").alias("balance"),
+        F.col("LimitAmount").alias("limit_amount"),
+        (F.col("Balance") - F.lag("Balance").over(w)).cast("decimal(19,2)").alias("balance_change"))
+
+
 def payment_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile amount per transaction type, from a
     mergeable quantile summary (relative rank error 1e-4)."""

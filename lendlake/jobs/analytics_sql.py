@@ -205,3 +205,14 @@ WITH t AS (
 SELECT *, CAST(total_amount AS DOUBLE) / CAST(sum(total_amount) OVER (PARTITION BY month, product_type) AS DOUBLE) AS amount_share
 FROM t
 """
+
+ACCOUNT_BALANCE_HISTORY_SQL = """
+SELECT account_id AS AccountID, created_date AS load_date, balance, limit_amount,
+       CAST(balance - lag(balance) OVER (PARTITION BY account_id ORDER BY created_date) AS DECIMAL(19,2)) AS balance_change
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_id, created_date
+                               ORDER BY update_date DESC NULLS LAST, balance DESC NULLS LAST,
+                                        limit_amount DESC NULLS LAST) AS rn
+  FROM account_rows WHERE created_date IS NOT NULL)
+WHERE rn = 1
+"""
