@@ -1,10 +1,10 @@
 """Lake tables addressed by path, and the load-audit table.
 
 Parquet has no MERGE and cannot overwrite a path that the writing plan reads,
-so a job that derives a table's next state from its current one writes the
-state to a new location (``state_path``) and reads the latest complete state
-back with ``latest_state``.  Writes count their rows while writing through
-``df.observe`` so the load audit never re-reads a table.
+so tables whose next state derives from the current one are versioned (see
+``lendlake.sources.versions``).  Writes count their rows while writing
+through ``df.observe`` so the load audit never re-reads a table, and tables
+just written are read back with their known schema.
 """
 
 from __future__ import annotations
@@ -115,21 +115,6 @@ def ensure_table(spark: SparkSession, path: str, table: TableDef) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def state_path(table_root: str, load_id: str) -> str:
-    """Location of one load's complete state of a versioned table."""
-    return f"{table_root}/load={load_id}"
-
-
-def latest_state(spark: SparkSession, table_root: str) -> str | None:
-    """The newest complete state under ``table_root`` (a local listing or,
-    for remote storage, the caller tracks states itself)."""
-    if "://" in table_root or not os.path.isdir(table_root):
-        return None
-    loads = sorted(n for n in os.listdir(table_root)
-                   if n.startswith("load=") and os.path.exists(f"{table_root}/{n}/_SUCCESS"))
-    return f"{table_root}/{loads[-1]}" if loads else None
-
-
 @dataclass
 class LoadAudit:
     """Appends one row per table write to an audit table."""
