@@ -1,10 +1,8 @@
 """Seeded generators and the keyed JSON messages."""
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 
-from lendlake.config import new_run_folder
 from lendlake.jobs import change_jobs, generation_jobs
 from lendlake.plans import generate, silver
 from lendlake.schemas import SILVER_CUSTOMER
