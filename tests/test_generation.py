@@ -1,6 +1,5 @@
 """Seeded generators and the keyed JSON messages."""
 
-
 from pyspark.sql import functions as F
 
 from lendlake.jobs import change_jobs, generation_jobs
