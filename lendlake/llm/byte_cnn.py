@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.llm.tables import kept_rows
+
 CHUNK, STEP = 16, 8
 DIMENSIONS, FILTERS, HIDDEN = 8, 48, 16
 SAMPLE_TEXTS = 2000
@@ -125,15 +127,23 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> ByteN
 
 
 def scored(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
-    """``docs`` with ``quality_score``, the probability of good quality."""
+    """(doc_id, score) with the probability of good quality."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, place = batch.column("text"), batch.schema.names
             # A hundred texts at a time keep the chunks' answers small.
-            scores = [net.scores(texts.slice(at, 100).to_pylist()) if net else np.ones(len(texts.slice(at, 100)))
-                      for at in range(0, len(texts), 100)]
-            score = pa.array(np.concatenate(scores) if scores else [], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, score], names=[*place, "quality_score"])
+            for at in range(0, batch.num_rows, 100):
+                part = batch.slice(at, 100)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores(net, part.column(1).to_pylist()))],
+                                                 names=["doc_id", "score"])
+
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+                .mapInArrow(run, "doc_id long, score double"))
+
+
+def scores(net: ByteNetwork | None, texts: list[str | None]) -> np.ndarray:
+    return net.scores(texts) if net else np.ones(len(texts))
+
 
-    docs = docs.withColumn("text", F.col("text").cast("string")).drop("quality_score")
-    return docs.mapInArrow(run, docs.withColumn("quality_score", F.lit(0.0)).schema)
+def good_documents(docs: DataFrame, net: ByteNetwork | None, least: float = PREDICTED_GOOD) -> DataFrame:
+    """The rows of ``docs``, all columns, of good quality."""
+    return kept_rows(docs, lambda texts: scores(net, texts) >= least)

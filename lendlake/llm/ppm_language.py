@@ -25,9 +25,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlake.llm.tables import kept_rows
+
 ORDER = 4
 SAMPLE_TEXTS = 400
 UNKNOWN = "und"
+# Text in a known language takes two to four bits a byte, foreign text more than six.
+FOREIGN_BITS = 6.0
 PREDICTED = "doc_id long, lang_pred string, score double, bits_per_byte double"
 
 
@@ -142,42 +146,52 @@ def sample_texts(docs: DataFrame, learn_from: Column, texts: int = SAMPLE_TEXTS)
     return {lang: group["text"].tolist() for lang, group in rows.groupby("lang")}
 
 
+def judge(model: ContextModel | None, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, its posterior probability and its bits per byte, by text."""
+    languages, scores, rates = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.full(len(texts), 8.0)
+    rows = [n for n, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]
+    if rows:
+        data, starts, ends = joined([texts[n] for n in rows], model.order)
+        # Sums from each start to its end; those from an end to the next start are left out.
+        edges = np.stack([starts, ends], axis=1).ravel()[:-1]
+        total = np.add.reduceat(model.bits(data), edges, axis=0, dtype=np.float64)[::2]
+        least = total.min(axis=1)
+        scores[rows] = 1 / np.exp2(np.maximum(least[:, None] - total, -1000)).sum(axis=1)
+        rates[rows] = least / (ends - starts)
+        for n, language in zip(rows, total.argmin(axis=1)):
+            languages[n] = model.languages[language]
+    return languages, scores, rates
+
+
 def predicted(docs: DataFrame, model: ContextModel | None) -> DataFrame:
     """For each document the language with the shortest code, its posterior
     probability among the model's languages and its bits per byte."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(doc_ids: list, texts: list[str | None]) -> tuple:
-        model = shared.value
-        languages, scores, rates = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.full(len(texts), np.nan)
-        rows = [n for n, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]
-        if rows:
-            data, starts, ends = joined([texts[n] for n in rows], model.order)
-            bits = model.bits(data)
-            edges = np.stack([starts, ends], axis=1).ravel()
-            if edges[-1] == len(data):
-                edges = edges[:-1]
-            total = np.add.reduceat(bits, edges, axis=0, dtype=np.float64)[::2]
-            best = total.argmin(axis=1)
-            least = total.min(axis=1)
-            scores[rows] = 1 / np.exp2(np.maximum(least[:, None] - total, -1000)).sum(axis=1)
-            rates[rows] = least / (ends - starts)
-            for n, language in zip(rows, best):
-                languages[n] = model.languages[language]
-        return doc_ids, languages, scores, rates
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = (pa.int64(), pa.string(), pa.float64(), pa.float64())
         for batch in batches:
             # A hundred texts at a time keep the tables of code lengths small.
             for at in range(0, batch.num_rows, 100):
-                columns = predict(*[c.to_pylist() for c in batch.slice(at, 100).columns])
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                part = batch.slice(at, 100)
+                columns = map(pa.array, judge(shared.value, part.column(1).to_pylist()))
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns],
                                                  names=["doc_id", "lang_pred", "score", "bits_per_byte"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PREDICTED)
 
 
+def recognised_documents(docs: DataFrame, model: ContextModel | None, most_bits: float = FOREIGN_BITS) -> DataFrame:
+    """The rows of ``docs``, all columns, in one of the model's languages: those
+    with letters whose code takes at most ``most_bits`` bits a byte."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def known(texts: list[str | None]) -> list[bool]:
+        languages, _, rates = judge(shared.value, texts)
+        return [language != UNKNOWN and rate <= most_bits for language, rate in zip(languages, rates)]
+
+    return kept_rows(docs, known)
+
+
 def fit(docs: DataFrame, learn_from: Column, order: int = ORDER) -> ContextModel | None:
     texts = sample_texts(docs, learn_from)
     return train(texts, order) if texts else None

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.config import new_run_folder
-from lendlake.llm import (byte_cnn, exact_dedup, licences, nearest, packing, ppm_language, sharding, token_store,
+from lendlake.llm import (byte_cnn, exact_dedup, jaccard_join, licences, nearest, packing, ppm_language, sharding, token_store,
                           trie_bpe)
 from lendlake.llm.tables import read
 from lendlake.llm.words import vocabulary
@@ -48,9 +48,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(crc_part(5) == 0, F.lit(False))
     net = byte_cnn.fit(docs, read(spark, folder, "labels").filter(~held_out))
-    score = F.col("quality_score")
-    return byte_cnn.scored(docs, net).select("doc_id", held_out.alias("held_out"), score.alias("score"),
-                                             (score >= byte_cnn.PREDICTED_GOOD).cast("int").alias("predicted"))
+    return byte_cnn.scored(docs, net).select("doc_id", held_out.alias("held_out"), "score",
+                                             (F.col("score") >= byte_cnn.PREDICTED_GOOD).cast("int").alias("predicted"))
 
 
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +76,8 @@ def crc_part(parts: int) -> Column:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents, with its place in the text."""
     return licences.licence_notices(read(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are nearly the same."""
+    return jaccard_join.near_duplicates(read(spark, folder, "documents"), new_run_folder(spark, "near-duplicates"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,3 +17,15 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     executor costs the tasks it was running, not the steps before."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def kept_rows(docs: DataFrame, keep: Callable[[list[str | None]], Sequence[bool]]) -> DataFrame:
+    """The rows of ``docs``, all columns, whose texts ``keep`` accepts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # A hundred texts at a time bound what ``keep`` holds in memory.
+            for at in range(0, batch.num_rows, 100):
+                part = batch.slice(at, 100)
+                yield part.filter(pa.array(keep(part.column("text").to_pylist()), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
