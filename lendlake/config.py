@@ -10,13 +10,14 @@ used for every step of a run.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from lendlake.sources.folders import make_folder
+
 BUSINESS_OFFSET = dt.timedelta(hours=7)
 BUSINESS_ZONE = "+07:00"
 OPEN_END = dt.date(9999, 12, 31)
@@ -48,28 +49,21 @@ class LoadClock:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for materialised intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only a local session may fall back to a fresh folder of its own; on a
-    cluster the setting must name shared storage.
+    Taken from ``spark.checkpoint.dir``, else from the context's checkpoint
+    folder.  Only a local session may fall back to a fresh folder of its own;
+    on a cluster the setting must name shared storage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (context.master or "").startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="lendlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run's tables."""
-    root = checkpoint_root(spark)
-    folder = f"{root}/lendlake-runs/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in folder:
-        os.makedirs(folder, exist_ok=True)
-    return folder
+    return make_folder(spark, f"{checkpoint_root(spark)}/lendlake-runs/{name}-{uuid.uuid4().hex[:12]}")

@@ -10,7 +10,6 @@ just written are read back with their known schema.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake.schemas import TableDef
+from lendlake.sources.folders import list_names
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType()),
@@ -54,14 +54,8 @@ def conform_with_defaults(df: DataFrame, table: TableDef, defaults: dict) -> Dat
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.isdir(path) and any(not n.startswith((".", "_")) or n == "_SUCCESS"
-                                           for n in os.listdir(path))
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """Whether ``path`` holds a written table, be it empty."""
+    return any(n == "_SUCCESS" or not n.startswith((".", "_")) for n in list_names(spark, path))
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -21,13 +21,13 @@ Side tables of a load (its change set) live beside it under
 
 from __future__ import annotations
 
-import os
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.sources.folders import is_committed, list_names
 from lendlake.sources.lake import write_counted
 
 _VERSION = re.compile(r"^load_no=(\d+)$")
@@ -35,31 +35,15 @@ CURRENT, CLOSED = "current", "closed"
 PART_COLUMN = "row_state"
 
 
-def _list_names(spark: SparkSession, folder: str) -> list[str]:
-    if "://" not in folder or folder.startswith("file://"):
-        local = folder.removeprefix("file://")
-        return os.listdir(local) if os.path.isdir(local) else []
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(path)]
-
-
-def _committed(spark: SparkSession, folder: str) -> bool:
-    return "_SUCCESS" in _list_names(spark, folder)
-
-
 @dataclass(frozen=True)
 class VersionedTable:
     root: str
 
     def versions(self, spark: SparkSession) -> list[int]:
         out = []
-        for name in _list_names(spark, self.root):
+        for name in list_names(spark, self.root):
             m = _VERSION.match(name)
-            if m and _committed(spark, f"{self.root}/{name}"):
+            if m and is_committed(spark, f"{self.root}/{name}"):
                 out.append(int(m.group(1)))
         return sorted(out)
 
@@ -80,7 +64,7 @@ class VersionedTable:
     def _parts(self, spark: SparkSession, version: int, part: str) -> list[str]:
         wanted = [v for v in self.versions(spark) if v <= version] if part == CLOSED else [version]
         paths = [f"{self.path(v)}/{PART_COLUMN}={part}" for v in wanted]
-        return [p for p in paths if _list_names(spark, p)]
+        return [p for p in paths if list_names(spark, p)]
 
     def _read(self, spark: SparkSession, paths: list[str], schema) -> DataFrame:
         if not paths:
@@ -91,7 +75,7 @@ class VersionedTable:
         """The stored schema, from the newest load up to ``version`` that holds
         data files."""
         for v in reversed([v for v in self.versions(spark) if v <= version]):
-            if any(_list_names(spark, f"{self.path(v)}/{PART_COLUMN}={p}") for p in (CURRENT, CLOSED)):
+            if any(list_names(spark, f"{self.path(v)}/{PART_COLUMN}={p}") for p in (CURRENT, CLOSED)):
                 return spark.read.parquet(self.path(v)).drop(PART_COLUMN).schema
         raise FileNotFoundError(f"no stored rows under {self.root}; pass the schema")
 

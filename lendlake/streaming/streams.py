@@ -78,11 +78,11 @@ def batch_folder_writer(root: str, outputs: dict[str, Callable[[DataFrame], Data
 
 
 def read_batches(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    """All batches of one output; a stream that met no message wrote none."""
     path = f"{root}/{name}"
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
+    if not list_names(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 # --- echo ---------------------------------------------------------------------
@@ -150,10 +150,9 @@ def replicate(spark: SparkSession, log_path: str, decode: Callable[[DataFrame, b
 
 
 def _batch_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    from lendlake.sources.versions import _committed, _list_names
     ids = []
-    for name in _list_names(spark, folder):
-        if name.startswith(prefix) and _committed(spark, f"{folder}/{name}"):
+    for name in list_names(spark, folder):
+        if name.startswith(prefix) and is_committed(spark, f"{folder}/{name}"):
             ids.append(int(name[len(prefix):]))
     return sorted(ids)
 
