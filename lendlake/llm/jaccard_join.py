@@ -47,7 +47,8 @@ BLOCK_SHINGLES = 8_000_000
 FILTER_BITS = 1 << 23
 EVEN_BITS = np.uint64(0x9E3779B97F4A7C15)
 
-# Rows about documents have part -1; the others carry packed shingles.
+# Rows about documents have part -1; the others carry packed shingles, with the
+# batch's first row number.
 SCANNED = ("part int, row long, doc_id long, n_shingles long, first long, set_a long, set_b long, "
            "copies long, low long, repeated long, shingles binary, owners binary")
 SCAN_TYPES = [pa.int32(), *[pa.int64()] * 9, pa.binary(), pa.binary()]
@@ -78,12 +79,23 @@ def set_key(shingles: np.ndarray) -> tuple[int, int]:
     return int.from_bytes(digest[:8], "little", signed=True), int.from_bytes(digest[8:], "little", signed=True)
 
 
+def packed_owners(owner: np.ndarray, base: int) -> bytes:
+    """Sorted owners as pairs of place in the batch, from 1, and run length;
+    place 0 stands for no owner."""
+    return np.stack(np.unique(np.maximum(owner - base + 1, 0), return_counts=True), axis=1).astype("<u4").tobytes()
+
+
+def unpacked_owners(packed: bytes, base: int) -> np.ndarray:
+    place, length = np.frombuffer(packed, "<u4").reshape(-1, 2).astype(np.int64).T
+    return np.repeat(np.where(place > 0, place - 1 + base, -1), length)
+
+
 def scanner(parts: int, words: int):
     """A batch function from documents to rows of ``SCANNED``."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
-            docs, sets, first_of = [], [], {}
+            base, docs, sets, first_of = number, [], [], {}
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 shingles = shingle_set(text, words)
                 key = set_key(shingles) if len(shingles) else (number, -1)
@@ -108,12 +120,15 @@ def scanner(parts: int, words: int):
             # Shingles that repeat within the batch are counted here and sent once, without owner.
             rows, counts = np.unique(owner[again], return_counts=True)
             for row, count in zip(rows.tolist(), counts.tolist()):
-                docs[row - docs[0][1]][9] = count
+                docs[row - base][9] = count
             owner = np.where(again, -1, owner)[fresh]
             values = values[fresh]
-            edges = np.searchsorted(values >> np.uint64(32), (np.arange(parts + 1) << 32) // parts)
-            packed = [[part, *[None] * 9, (values[a:b] & np.uint64(0xFFFFFFFF)).astype("<u4").tobytes(), owner[a:b].tobytes()]
-                      for part, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+            part = (values >> np.uint64(32)).astype(np.int64) * parts >> 32
+            order = np.lexsort((owner, part))
+            values, owner, part = values[order].astype("<u4"), owner[order], part[order]
+            edges = np.searchsorted(part, np.arange(parts + 1))
+            packed = [[n, base, *[None] * 8, values[a:b].tobytes(), packed_owners(owner[a:b], base)]
+                      for n, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
             for rows in (docs, packed):
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), SCAN_TYPES)], names=SCAN_NAMES)
@@ -124,7 +139,7 @@ def count_repeated(blocks: pd.DataFrame) -> pd.DataFrame:
     """How many shingles of each set also occur in another block.  Only 32 bits
     of each hash are compared: a chance match keeps a set that could go."""
     shingles = np.frombuffer(b"".join(blocks["shingles"]), "<u4")
-    owners = np.frombuffer(b"".join(blocks["owners"]), np.int64)
+    owners = np.concatenate([unpacked_owners(o, b) for o, b in zip(blocks["owners"], blocks["row"])])
     order = np.argsort(shingles, kind="stable")
     same = shingles[order][1:] == shingles[order][:-1]
     again = np.append(same, False) | np.append(False, same)
@@ -228,7 +243,7 @@ def family_joiner(percent: int):
 def possible_sets(scanned: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """All different sets, and those that may have a partner."""
     firsts = scanned.filter("part = -1 AND first = row AND n_shingles > 0")
-    elsewhere = (scanned.filter("part >= 0").select("part", "shingles", "owners")
+    elsewhere = (scanned.filter("part >= 0").select("part", "row", "shingles", "owners")
                         .groupBy("part").applyInPandas(count_repeated, "first long, elsewhere long")
                         .groupBy("first").agg(F.sum("elsewhere").alias("elsewhere")))
     enough = 100 * (F.col("repeated") + F.coalesce("elsewhere", F.lit(0))) >= percent * F.col("n_shingles")
