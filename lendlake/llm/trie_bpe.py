@@ -35,7 +35,7 @@ from lendlake.llm.words import SYMBOLS
 # How a byte-level vocabulary cuts text before merging.
 UNITS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+").findall
 SPACE_RUN = re.compile(r"\s\s").search
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
 NEVER = float("inf")
 
 
@@ -50,6 +50,7 @@ class TrieEncoder:
         self.bytes_of |= {i: name.encode() for name, i in self.special.items()}
         self.id_of = {b: i for i, b in self.bytes_of.items() if i not in self.special.values()}
         self.longest = max(map(len, self.id_of))
+        self.decimal = {i: str(i) for i in self.bytes_of}
         merges = [m.split(" ") if isinstance(m, str) else m for m in stored["model"]["merges"]]
         self.rank = {(names[a], names[b]): n for n, (a, b) in enumerate(merges)}
         self.made_of = {names[a + b]: (names[a], names[b], n) for n, (a, b) in reversed(list(enumerate(merges)))}
@@ -216,11 +217,10 @@ def round_trip_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     decimal, joined by commas, and that of the text decoded from them."""
     def step(doc_ids, texts):
         encoder, counts, id_hashes, text_hashes = trie_encoder(vocabulary), [], [], []
-        decimal = {i: str(i) for i in encoder.bytes_of}
         for ids in encoder.encode_batch(texts):
             ids = memoryview(ids).cast("I").tolist()
             counts.append(len(ids))
-            id_hashes.append(hashlib.sha256(",".join(map(decimal.__getitem__, ids)).encode()).hexdigest())
+            id_hashes.append(hashlib.sha256(",".join(map(encoder.decimal.__getitem__, ids)).encode()).hexdigest())
             text_hashes.append(hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
         return doc_ids, counts, id_hashes, text_hashes
 

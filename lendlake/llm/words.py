@@ -18,7 +18,7 @@ LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 # tokenizer always cuts between these parts.
 PARTS = re.compile(rf"({LETTERS})([-!#$%&()*+,./:;<=>?@|]*)(?:\n(\S.*))?", re.DOTALL).fullmatch
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 
 
 def byte_symbols() -> dict[int, str]:
