@@ -81,12 +81,12 @@ def uuid_column(seed: str | int, *cols: Column | str) -> Column:
 def seeded_unit(seed: str | int, salt: str, *cols: Column | str) -> Column:
     """A uniform draw in [0, 1) from the seed, a salt and the row's identity."""
     h = F.md5(F.concat_ws("|", F.lit(str(seed)), F.lit(salt), *[_c(c).cast("string") for c in cols]))
-    return F.conv(F.substring(h, 1, 8), 16, 10).cast("double") / F.lit(float(2 ** 32))
+    return F.conv(F.substring(h, 1, 13), 16, 10).cast("double") / F.lit(float(2 ** 52))
 
 
 def seeded_int(seed, salt, low: int, high: int, *cols) -> Column:
-    """Inclusive integer in [low, high]."""
-    return (F.lit(low) + F.floor(seeded_unit(seed, salt, *cols) * (high - low + 1))).cast("int")
+    """Inclusive integer in [low, high], a bigint."""
+    return F.lit(low).cast("long") + F.floor(seeded_unit(seed, salt, *cols) * F.lit(float(high - low + 1)))
 
 
 def seeded_amount(seed, salt, low: float, high: float, *cols) -> Column:
@@ -97,13 +97,13 @@ def seeded_amount(seed, salt, low: float, high: float, *cols) -> Column:
 
 def seeded_choice(seed, salt, values: Sequence[str], *cols) -> Column:
     """One member of ``values``."""
-    idx = seeded_int(seed, salt, 1, len(values), *cols)
+    idx = seeded_int(seed, salt, 1, len(values), *cols).cast("int")
     return F.element_at(F.array(*[F.lit(v) for v in values]), idx)
 
 
 def seeded_date(seed, salt, start, days: int, *cols) -> Column:
     """A date from ``start`` up to ``days`` days later."""
-    return F.date_add(F.lit(start).cast("date"), seeded_int(seed, salt, 0, days, *cols))
+    return F.date_add(F.lit(start).cast("date"), seeded_int(seed, salt, 0, days, *cols).cast("int"))
 
 
 def changed(old: Column, new: Column, null_safe: bool = True) -> Column:

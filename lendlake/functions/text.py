@@ -34,7 +34,7 @@ def clean_phone(col: Column) -> Column:
     """Digits only, a leading country code 84 replaced by 0; NULL when fewer
     than nine digits remain."""
     d = digits_only(col)
-    d = F.when(d.startswith("84"), F.concat(F.lit("0"), F.substring(d, 3, 1 << 20))).otherwise(d)
+    d = F.regexp_replace(d, "^84", "0")
     return F.when(F.length(d) >= 9, d)
 
 

@@ -133,3 +133,13 @@ def account_version_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
                .select("AccountID", "AccountKey", "version_no", "StartDate", "EndDate", "IsCurrent",
                        "ActionChangeType", "Status")
                .orderBy("AccountID", "version_no"))
+
+
+def silver_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar from 2000 to 2050, with fiscal years and ISO weeks."""
+    return LakeRun(spark, source_dir).silver_date()
+
+
+def gold_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar as a dimension with history."""
+    return LakeRun(spark, source_dir).gold_dim_date().state

@@ -12,18 +12,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators.incremental import insert_if_absent
+from lendlake.operators.codes import AmbiguousCode
+from lendlake.operators.incremental import insert_if_absent, unseen
 from lendlake.plans import gold, relational as rel, silver
 from lendlake.plans.lake import LakeRun
 from lendlake.schemas import (FACT_PAYMENT, PRODUCT_TRACKED, SILVER_PRODUCT, WH_ACCOUNT,
                               WH_CUSTOMER, WH_PRODUCT, ACCOUNT_TRACKED, CUSTOMER_TRACKED)
-from lendlake.sources.lake import conform, ensure_table, table_overwrite
+from lendlake.sources.lake import conform, ensure_table, read_table, table_exists, table_overwrite
 
 EARLIER_ROWS_BEFORE = dt.date(2024, 1, 1)
 EARLIER_CODES_BEFORE = dt.date(2023, 11, 1)
 INCREMENTAL_ORDER = ("OptionSetMaster", "Customer", "CreditAccount", "TransactionPayment",
                      "CreditHistory", "Product")
 
+LOAD_STATUS = "table_name string, inserted_rows bigint, failed boolean, error string"
+
 
 def _earlier(df: DataFrame, before: dt.date) -> DataFrame:
     return df.filter(F.col("CreatedDate") < F.lit(before).cast("date"))
@@ -75,18 +78,26 @@ class RelationalSilver:
         raise KeyError(name)
 
     def load(self, name: str, attempt: int = 1) -> rel.InsertResult:
-        return rel.incremental_load(self.spark, name, rel.INCREMENTAL_TABLES[name],
-                                    self.candidates(name), self.path(name),
-                                    f"{self.root}_pending/{name}/attempt={attempt}")
+        """Load one table and record how it went in the ``load_status`` table."""
+        result = rel.incremental_load(self.spark, name, rel.INCREMENTAL_TABLES[name],
+                                      self.candidates(name), self.path(name),
+                                      f"{self.root}_pending/{name}/attempt={attempt}")
+        status = (name, result.inserted_rows, result.failed, result.error)
+        self.spark.createDataFrame([status], LOAD_STATUS).write.mode("append").parquet(self.path("load_status"))
+        return result
+
+    def load_status(self) -> DataFrame:
+        """One row for each load of this run, with the error of a failed one."""
+        return self.spark.read.schema(LOAD_STATUS).parquet(self.path("load_status"))
 
 
 def _inserted(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The rows that one table's load inserted; a failed load raises its error."""
     rs = RelationalSilver(LakeRun(spark, source_dir))
     rs.build_targets()
     result = rs.load(name)
     if result.failed:
-        table = rel.INCREMENTAL_TABLES[name]
-        return spark.createDataFrame([], table.schema)
+        raise AmbiguousCode(result.error)
     return result.inserted
 
 
@@ -111,8 +122,12 @@ def incremental_credit_history(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def incremental_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Products inserted by this run; an ambiguous type code inserts nothing."""
-    return _inserted(spark, source_dir, "Product")
+    """Products inserted by this run.  An ambiguous type code inserts nothing;
+    the failure is in the run's ``load_status`` table."""
+    rs = RelationalSilver(LakeRun(spark, source_dir))
+    rs.build_targets()
+    rs.load("Product")
+    return spark.read.schema(SILVER_PRODUCT.schema).parquet(rs.path("Product"))
 
 
 def incremental_option_set(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,14 +191,14 @@ class Warehouse:
         run, spark = self.run, self.spark
         if "FactTransactionPayment" in self._states:
             return self._states["FactTransactionPayment"]
-        candidates = run.gold_fact_payment()
-        earlier_ids = _earlier(run.silver_transaction_payment(), EARLIER_ROWS_BEFORE).select(
-            "TransactionPaymentID")
-        target = f"{self.root}/FactTransactionPayment"
-        stored_rows = table_overwrite(
-            spark, candidates.join(earlier_ids, "TransactionPaymentID", "left_semi"), target,
-            FACT_PAYMENT)
-        appended, n = insert_if_absent(spark, conform(candidates, FACT_PAYMENT), target,
+        payments, target = run.silver_transaction_payment(), f"{self.root}/FactTransactionPayment"
+        if not table_exists(spark, target):
+            table_overwrite(spark, run.fact_of(_earlier(payments, EARLIER_ROWS_BEFORE)), target, FACT_PAYMENT)
+        stored = read_table(spark, target, FACT_PAYMENT.schema)
+        stored_rows = stored.count()
+        # Known payments go first, so only new ones meet the dimensions.
+        new = unseen(payments, stored, ["TransactionPaymentID"])
+        appended, n = insert_if_absent(spark, conform(run.fact_of(new), FACT_PAYMENT), target,
                                        ["TransactionPaymentID"], f"{self.root}_pending/Fact")
         self._states["FactTransactionPayment"] = appended
         self.counts["FactTransactionPayment"] = (stored_rows + n, n)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PART = "_range_part"
@@ -24,10 +24,10 @@ def range_materialize(df: DataFrame, order_cols: Sequence[str], path: str,
     number, and read it back; the written table is the materialisation."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, *[F.col(c) for c in order_cols])
-       .withColumn(PART, F.spark_partition_id())
-       .write.mode("overwrite").parquet(path))
-    return spark.read.parquet(path)
+    ranged = (df.repartitionByRange(n, *[F.col(c) for c in order_cols])
+                .withColumn(PART, F.spark_partition_id()))
+    ranged.write.mode("overwrite").parquet(path)
+    return spark.read.schema(ranged.schema).parquet(path)
 
 
 def number_ranged(ranged: DataFrame, order_cols: Sequence[str], key_col: str,
@@ -57,26 +57,6 @@ def assign_surrogate_keys(spark: SparkSession, rows: DataFrame, order_cols: Sequ
     return number_ranged(ranged, order_cols, key_col, start_after)
 
 
-# Change sets up to this many rows are numbered by one ordered window: the
-# bound keeps the single numbering task small.  Larger sets take the
-# range-partitioned path above.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def number_small(rows: DataFrame, order_cols: Sequence[str], key_col: str,
-                 start_after: Column) -> DataFrame:
-    """Number at most ``SINGLE_TASK_ROWS`` rows upward from ``start_after``
-    (a column, for example a scalar subquery over the stored keys)."""
-    w = Window.orderBy(*[F.col(c) for c in order_cols])
-    return rows.withColumn(key_col, (start_after + F.row_number().over(w)).cast("long"))
-
-
-def stored_max(df: DataFrame, key_col: str) -> Column:
-    """Largest stored key (0 when empty) as a scalar subquery column, so the
-    value never travels through the driver."""
-    return df.agg(F.coalesce(F.max(key_col), F.lit(0)).cast("long")).scalar()
-
-
 def max_key(df: DataFrame, key_col: str) -> int:
     """Largest stored key, 0 for an empty table (one scalar to the driver)."""
     value = df.agg(F.max(key_col)).first()[0]
@@ -85,31 +65,12 @@ def max_key(df: DataFrame, key_col: str) -> int:
 
 def key_new_rows(rows: DataFrame, order_cols: Sequence[str], key_col: str, stored: DataFrame,
                  path: str) -> tuple[DataFrame, int]:
-    """Materialise ``rows`` at ``path`` (counted while written) and number them
-    upward from the largest ``key_col`` in ``stored``.
-
-    Up to ``SINGLE_TASK_ROWS`` rows are numbered by one ordered window with
-    the stored maximum as a scalar subquery; larger sets are range-partitioned
-    and numbered per partition.  Returns the keyed rows and their count.
-    """
-    from lendlake.sources.lake import write_counted
-    spark = rows.sparkSession
-    n = write_counted(rows, path)
-    written = spark.read.schema(rows.schema).parquet(path)
-    if n <= SINGLE_TASK_ROWS:
-        return number_small(written, order_cols, key_col, stored_max(stored, key_col)), n
-    ranged = range_materialize(written, order_cols, path.rstrip("/") + "_ranged")
-    return number_ranged(ranged, order_cols, key_col, max_key(stored, key_col)), n
+    """``rows`` numbered upward from the largest ``key_col`` in ``stored``, and
+    their count."""
+    ranged = range_materialize(rows, order_cols, path)
+    return number_ranged(ranged, order_cols, key_col, max_key(stored, key_col)), ranged.count()
 
 
 def index_rows(rows: DataFrame, order_cols: Sequence[str], index_col: str, path: str) -> DataFrame:
-    """``rows`` with a dense 1-based index in ``order_cols`` order, numbered
-    as ``key_new_rows`` numbers keys (starting after 0)."""
-    from lendlake.sources.lake import write_counted
-    spark = rows.sparkSession
-    n = write_counted(rows, path)
-    written = spark.read.schema(rows.schema).parquet(path)
-    if n <= SINGLE_TASK_ROWS:
-        return number_small(written, order_cols, index_col, F.lit(0))
-    ranged = range_materialize(written, order_cols, path.rstrip("/") + "_ranged")
-    return number_ranged(ranged, order_cols, index_col, 0)
+    """``rows`` with a dense 1-based index in ``order_cols`` order."""
+    return number_ranged(range_materialize(rows, order_cols, path), order_cols, index_col, 0)

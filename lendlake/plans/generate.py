@@ -57,7 +57,7 @@ FIXED_CODES = (
 def _sentence(seed, salt: str, row: Column, words: int = 10) -> Column:
     parts = [seeded_choice(seed, f"{salt}{i}", PRODUCT_WORDS, row) for i in range(words)]
     text = F.concat_ws(" ", *parts)
-    return F.concat(F.upper(F.substring(text, 1, 1)), F.substring(text, 2, 1 << 16), F.lit("."))
+    return F.concat(F.upper(F.substring(text, 1, 1)), F.substr(text, F.lit(2)), F.lit("."))
 
 
 def generate_products(spark: SparkSession, n: int, seed: int = 7) -> DataFrame:
@@ -146,18 +146,18 @@ def generate_batch(spark: SparkSession, pool: DataFrame, n: int, seed: int, as_o
         F.concat(F.lower(F.substring(cust, 1, 8)), F.lit("@example.com")).alias("Email"),
         "ProductID", "ProductName", "InterestRate", "AccountID",
         limit_amount.alias("LimitAmount"), balance.alias("Balance"),
-        F.date_sub(d, seeded_int(seed, "open", 0, 365 * 5, F.col("AccountID"))).alias("OpenDate"),
-        F.date_add(d, seeded_int(seed, "close", 1, 365 * 5, F.col("AccountID"))).alias("CloseDate"),
+        F.date_sub(d, seeded_int(seed, "open", 0, 365 * 5, F.col("AccountID")).cast("int")).alias("OpenDate"),
+        F.date_add(d, seeded_int(seed, "close", 1, 365 * 5, F.col("AccountID")).cast("int")).alias("CloseDate"),
         seeded_choice(seed, "status", statuses, F.col("AccountID"), draw).alias("Status"),
         d.alias("CreatedDate"), d.alias("UpdateDate"))
-    pay_day = F.date_sub(d, seeded_int(seed, "paid", 0, 365 * 5, draw))
+    pay_day = F.date_sub(d, seeded_int(seed, "paid", 0, 365 * 5, draw).cast("int"))
     payments = rows.select(
         "AccountID", "CustomerID", "ProductID", limit_amount.alias("LimitAmount"), balance.alias("Balance"),
         F.upper(uuid_column(seed, F.lit("transaction"), draw)).alias("TransactionID"),
         seeded_amount(seed, "amount", 10, 1000, draw).alias("Amount"),
         seeded_choice(seed, "method", methods, draw).alias("Paymentmethod"),
         seeded_choice(seed, "ttype", types, draw).alias("TransactionType"),
-        F.timestamp_add("SECOND", seeded_int(seed, "sec", 0, 86399, draw), pay_day.cast("timestamp_ntz"))
+        F.timestamp_add("SECOND", seeded_int(seed, "sec", 0, 86399, draw).cast("int"), pay_day.cast("timestamp_ntz"))
         .alias("PaymentDate"),
         F.upper(uuid_column(seed, F.lit("history"), draw)).alias("HistoryID"),
         seeded_int(seed, "score", 300, 850, draw).alias("CreditScore"),

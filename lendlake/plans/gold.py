@@ -22,8 +22,7 @@ from lendlake.functions.columns import date_key, full_name
 from lendlake.operators.codes import decode_option
 from lendlake.operators.history import (DimensionSpec, change_set, empty_dimension, is_live,
                                         new_versions, split_current)
-from lendlake.operators.keys import (SINGLE_TASK_ROWS, max_key, number_ranged, number_small,
-                                     range_materialize, stored_max)
+from lendlake.operators.keys import max_key, number_ranged, range_materialize
 from lendlake.schemas import (ACCOUNT_BUSINESS, CUSTOMER_BUSINESS, DATE_BUSINESS, FACT_PAYMENT,
                               PRODUCT_BUSINESS)
 from lendlake.sources.lake import conform, write_and_read, write_counted
@@ -102,9 +101,7 @@ def load_dimension(spark: SparkSession, table: VersionedTable, snapshot: DataFra
     The stored state is the latest load of ``table`` (or ``initial``, or an
     empty dimension).  Only its current rows take part: the change set is
     computed against them, written once and counted while written; new
-    versions are numbered from it (in one ordered task up to
-    ``SINGLE_TASK_ROWS`` rows, otherwise range-partitioned); the load then
-    writes the new current rows and the rows it closes in one job.  Closed
+    versions are range-partitioned by key and numbered; the load then writes the new current rows and the rows it closes in one job.  Closed
     history is neither joined nor rewritten.  A run stopped before the load
     commits leaves the stored state untouched, so a restart recomputes the
     same change set and the same state.
@@ -127,12 +124,8 @@ def load_dimension(spark: SparkSession, table: VersionedTable, snapshot: DataFra
         keyed = stored_changes
     else:
         stored_keys = current.select(spec.surrogate).unionByName(history.select(spec.surrogate))
-        if changed_rows <= SINGLE_TASK_ROWS:
-            keyed = number_small(stored_changes, spec.keys, spec.surrogate,
-                                 stored_max(stored_keys, spec.surrogate))
-        else:
-            ranged = range_materialize(stored_changes, spec.keys, table.side_path("ranged", version))
-            keyed = number_ranged(ranged, spec.keys, spec.surrogate, max_key(stored_keys, spec.surrogate))
+        ranged = range_materialize(stored_changes, spec.keys, table.side_path("ranged", version))
+        keyed = number_ranged(ranged, spec.keys, spec.surrogate, max_key(stored_keys, spec.surrogate))
     rows = new_versions(keyed, spec, clock.business_date, clock.business_time)
     closing, kept = split_current(current, stored_changes, spec, clock.business_date)
     closed_now = closing if carried is None else closing.unionByName(carried.select(*spec.stored_columns))
@@ -145,8 +138,8 @@ def load_dimension(spark: SparkSession, table: VersionedTable, snapshot: DataFra
 
 # --- the fact -----------------------------------------------------------------
 
-def payment_fact(silver_payments: DataFrame, silver_accounts: DataFrame, dim_account: DataFrame,
-                 dim_product: DataFrame, codes: DataFrame) -> DataFrame:
+def payment_fact(silver_payments: DataFrame, dim_account: DataFrame, dim_product: DataFrame,
+                 codes: DataFrame) -> DataFrame:
     """One row per payment bound to the live account row (AccountKey), the
     live product row of its account's product (ProductKey) and its decoded
     transaction type.  Payments lacking any of these are dropped.
@@ -155,13 +148,12 @@ def payment_fact(silver_payments: DataFrame, silver_accounts: DataFrame, dim_acc
     payments, the largest input, are shuffled once, on AccountID.  A hot
     account is split by adaptive skew-join handling.
     """
-    live_accounts = dim_account.filter(is_live()).select("AccountID", "AccountKey")
-    account_product = silver_accounts.select("AccountID", F.col("ProductID").alias("_product_id"))
-    live_products = dim_product.filter(is_live()).select(
-        F.upper(F.col("ProductID")).alias("_product_norm"), "ProductKey")
-    bridge = (live_accounts.join(account_product, "AccountID")
-                           .join(live_products, F.upper(F.col("_product_id")) == F.col("_product_norm"))
-                           .select("AccountID", "AccountKey", "ProductKey"))
+    # Product ids are UUIDs, whose letter case carries no meaning.
+    live_accounts = dim_account.filter(is_live()).select(
+        "AccountID", "AccountKey", F.upper("ProductID").alias("_product"))
+    live_products = (dim_product.filter(is_live()).groupBy(F.upper("ProductID").alias("_product"))
+                                .agg(F.min("ProductKey").alias("ProductKey")))
+    bridge = live_accounts.join(live_products, "_product").select("AccountID", "AccountKey", "ProductKey")
     typed = decode_option(silver_payments.select("TransactionPaymentID", "AccountID", "Amount",
                                                  "TransactionTypeID", "PaymentDate"),
                           codes, "TransactionTypeID", "TransactionType", how="inner")

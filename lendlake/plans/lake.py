@@ -107,11 +107,14 @@ class LakeRun:
     def gold_dim_date(self) -> gold.LoadResult:
         return self._load("DimDate", lambda: gold.date_snapshot(self.silver_date()), gold.DATE_SPEC)
 
+    def fact_of(self, payments: DataFrame) -> DataFrame:
+        """Fact rows of some silver payments, bound to the loaded dimensions."""
+        return gold.payment_fact(payments, self.gold_dim_account().state, self.gold_dim_product().state,
+                                 self.codes())
+
     def gold_fact_payment(self) -> DataFrame:
         if "FactTransactionPayment" not in self._silver:
-            fact = gold.payment_fact(self.silver_transaction_payment(), self.silver_credit_account(),
-                                     self.gold_dim_account().state, self.gold_dim_product().state,
-                                     self.codes())
+            fact = self.fact_of(self.silver_transaction_payment())
             path = f"{self.root}/gold/FactTransactionPayment"
             self.counts["gold.FactTransactionPayment"] = gold.write_fact(fact, path)
             self._silver["FactTransactionPayment"] = read_table(self.spark, path, FACT_PAYMENT.schema)

@@ -20,6 +20,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
 
 
+def is_file(spark: SparkSession, name: str) -> bool:
+    fs, path = _locate(spark, name)
+    return fs.exists(path) and fs.getFileStatus(path).isFile()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     fs, path = _locate(spark, folder)
     fs.mkdirs(path)

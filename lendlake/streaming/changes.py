@@ -38,8 +38,18 @@ ENVELOPE = T.StructType([T.StructField("payload", T.StructType(_ENVELOPE_FIELDS)
 
 
 def value_text(col: str = "msg_value") -> Column:
-    """The message value as UTF-8 text; NULL stays NULL."""
-    return F.decode(F.col(col), "UTF-8")
+    """The message value as UTF-8 text; NULL stays NULL, and bytes that are not
+    UTF-8 show as replacement characters."""
+    return F.make_valid_utf8(F.col(col).cast("string"))
+
+
+def is_json(col: str = "msg_value") -> Column:
+    """Whether the value is UTF-8 text of exactly one JSON value.  Between
+    brackets, anything after that value breaks the array; repeated names are
+    allowed, as JSON allows them."""
+    text = F.col(col).cast("string")
+    one = F.json_array_length(F.concat(F.lit("["), F.make_valid_utf8(text), F.lit("]"))) == 1
+    return F.coalesce(F.is_valid_utf8(text) & one, F.lit(False))
 
 
 def with_envelope(messages: DataFrame) -> DataFrame:
@@ -49,7 +59,7 @@ def with_envelope(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(F.col("value_text"), ENVELOPE)
     bare = F.struct(*[F.col("_parsed")[f.name].alias(f.name) for f in _ENVELOPE_FIELDS])
     return (messages.withColumn("value_text", text)
-                    .withColumn("is_json", F.try_parse_json(F.col("value_text")).isNotNull())
+                    .withColumn("is_json", is_json())
                     .withColumn("_parsed", parsed)
                     .withColumn("env", F.when(F.col("_parsed.payload").isNotNull(),
                                               F.col("_parsed.payload")).otherwise(bare))
@@ -160,7 +170,7 @@ def conformed_account_images(messages: DataFrame, load_date: dt.date) -> DataFra
 
 def late_messages(messages: DataFrame) -> DataFrame:
     """Messages that arrived after an earlier-arriving message of the same
-    topic and key had a greater log position.
+    topic and key had a greater log position; messages without one are never late.
 
     Arrival order is (msg_time, msg_partition, msg_offset).  The running
     maximum is computed as a two-level prefix scan so that one key holding a
@@ -170,9 +180,9 @@ def late_messages(messages: DataFrame) -> DataFrame:
     day is a window over that day's messages only.
     """
     from pyspark.sql import Window
-    env = with_envelope(messages).filter(F.col("value_text").isNotNull() & F.col("is_json"))
+    env = with_envelope(messages).filter(F.col("is_json") & F.col("env.source.commit_lsn").isNotNull())
     rows = env.select("topic", "msg_partition", "msg_offset", "msg_time",
-                      F.decode(F.col("msg_key"), "UTF-8").alias("key_text"),
+                      value_text("msg_key").alias("key_text"),
                       F.col("env.op").alias("op"),
                       F.col("env.source.commit_lsn").alias("commit_lsn"),
                       F.col("env.source.change_lsn").alias("change_lsn"),

@@ -15,12 +15,12 @@ latest emitted event per key whose operation is not a delete.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.sources.folders import is_committed, is_file, list_names
 from lendlake.streaming import changes
 
 
@@ -31,16 +31,14 @@ def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_source_path(path))
+    return reader.parquet(_source_path(spark, path))
 
 
-def _source_path(path: str) -> str:
+def _source_path(spark: SparkSession, path: str) -> str:
     """The file source takes a folder as its base; a single log file is named
     through a glob that matches exactly that file."""
     path = path.rstrip("/")
-    if os.path.isfile(path.removeprefix("file:")):
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+    return f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path
 
 
 def run_until_caught_up(*writers) -> None:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from lendlake.functions.columns import seeded_int
 from lendlake.jobs import change_jobs, generation_jobs
 from lendlake.plans import generate, silver
 from lendlake.schemas import SILVER_CUSTOMER
@@ -59,3 +60,9 @@ def test_keyed_json_round_trips_to_silver_rows(spark, small_dir):
     expected = silver.customers(Landing(spark, small_dir).staged_accounts())
     assert sorted(parsed.collect()) == sorted(expected.select(*SILVER_CUSTOMER.names).collect())
     assert messages.filter(F.col("value").contains('":null')).count() > 0
+
+
+def test_draws_reach_beyond_32_bits(spark):
+    top = 10 ** 12
+    draws = [r[0] for r in spark.range(200).select(seeded_int(1, "wide", 0, top, "id")).collect()]
+    assert 0 <= min(draws) and 2 ** 32 < max(draws) <= top and len(set(draws)) == 200

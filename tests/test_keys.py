@@ -22,8 +22,7 @@ def test_ranged_numbering_equals_global_row_number(spark, partitions):
     assert sorted(got.select("natural", "k").collect()) == sorted(expected.collect())
 
 
-def test_large_path_taken_when_over_bound(spark, monkeypatch):
-    monkeypatch.setattr(keys, "SINGLE_TASK_ROWS", 10)
+def test_new_keys_follow_the_stored_maximum(spark):
     df = rows(spark, 500, 4)
     stored = spark.createDataFrame([(41,)], "k long")
     path = new_run_folder(spark, "keys") + "/checked"

@@ -1,11 +1,16 @@
 """Plan shapes that matter at scale, and reruns that must change nothing."""
 
 import datetime as dt
+import os
+import subprocess
+import sys
 
+import pytest
 from pyspark.sql import functions as F
 
-from lendlake.jobs import analytics
+from lendlake.jobs import analytics, lake_jobs, relational_jobs
 from lendlake.jobs.relational_jobs import INCREMENTAL_ORDER, RelationalSilver, Warehouse
+from lendlake.operators.codes import AmbiguousCode
 from lendlake.plans import silver
 from lendlake.plans.chain import Chain
 from lendlake.plans.lake import LakeRun
@@ -72,11 +77,15 @@ def test_incremental_rerun_inserts_nothing_and_product_fails(spark, small_dir):
 def test_warehouse_rerun_adds_nothing(spark, small_dir):
     run = LakeRun(spark, small_dir)
     wh = Warehouse(run)
-    wh.dim_customer(), wh.dim_product(), wh.dim_account()
+    wh.dim_customer(), wh.dim_product(), wh.dim_account(), wh.fact_incremental()
     again = Warehouse(LakeRun(spark, small_dir, root=run.root))
-    again.dim_customer(), again.dim_product(), again.dim_account()
+    again.dim_customer(), again.dim_product(), again.dim_account(), again.fact_incremental()
     assert all(added == 0 for _, added in again.counts.values())
-    assert {k: v[0]() for k, v in again.counts.items()} == {k: v[0]() for k, v in wh.counts.items()}
+
+    def rows(counts):
+        return {k: n() if callable(n) else n for k, (n, _) in counts.items()}
+
+    assert rows(again.counts) == rows(wh.counts)
 
 
 def test_chain_runs_twice_with_the_same_result(spark, small_dir):
@@ -89,3 +98,40 @@ def test_chain_runs_twice_with_the_same_result(spark, small_dir):
     assert layers == {"staging", "bronze", "silver", "gold", "warehouse"}
     audit = chain.audit.read()
     assert audit.filter(F.col("load_time") == dt.datetime(2024, 2, 1)).count() == audit.count()
+
+
+def test_ambiguous_status_fails_the_account_load(spark, small_dir, monkeypatch):
+    codes = Landing.option_codes
+
+    def with_second_active(self):
+        found = codes(self)
+        twin = found.filter("OptionSetName = 'Status' AND OptionSetValue = 'Active'")
+        return found.unionByName(twin.withColumn("OptionSetID", F.lit("second")))
+
+    monkeypatch.setattr(Landing, "option_codes", with_second_active)
+    with pytest.raises(AmbiguousCode, match="Active"):
+        relational_jobs.incremental_credit_account(spark, small_dir)
+
+
+def test_tables_read_back_when_only_the_context_names_the_folder(small_dir):
+    """A session without the setting, whose context has a checkpoint folder."""
+    code = f"""
+import tempfile
+from pyspark.sql import SparkSession
+from lendlake.jobs import lake_jobs
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "2").getOrCreate())
+spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lendlake-tests-"))
+customers = lake_jobs.gold_dim_customer(spark, {small_dir!r}).count()
+print("customers", customers, lake_jobs.silver_customer(spark, {small_dir!r}).count())
+"""
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=300,
+                          cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    gold, silver_rows = map(int, done.stdout.split("customers ")[1].split())
+    assert gold == silver_rows > 0
+
+
+def test_calendar_tables(spark, small_dir):
+    day = lake_jobs.silver_date(spark, small_dir).filter("DateKey = 20000101").first()
+    assert (day["WeekOfYear"], day["Quarter"], day["Year"]) == (52, 1, 2000)
+    assert lake_jobs.gold_dim_date(spark, small_dir).count() == 18628
