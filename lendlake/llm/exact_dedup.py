@@ -3,9 +3,9 @@
 Two texts are equal when they are identical after every run of ASCII white
 space is replaced by one space.
 
-1. Each task folds the equal texts of a batch into one *entry*: a hash key, the
+1. Each task folds the equal texts of some thousand rows into one *entry*: a hash key, the
    first row, its text and the ids of all rows that share it.  A text that a
-   third of all rows repeat thus becomes one entry for each batch.
+   third of all rows repeat thus becomes one entry for each such slice.
 2. The directory starts with one bucket and doubles, one key bit at a time,
    until no bucket is overfull.  Only byte totals of key prefixes are needed for
    that; their number follows the number of buckets.
@@ -32,9 +32,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendlake.llm.tables import stored
+from lendlake.llm.tables import in_slices, stored
 
 BUCKET_BYTES = 64 << 20
+FOLDED_ROWS = 2500
 VERDICTS = "entry long, keep_id long, group_size long, keeper boolean"
 
 
@@ -52,9 +53,9 @@ def last_if_null(doc_id: int | None) -> tuple[bool, int]:
 
 
 def fold_equal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One entry for each distinct text of a batch."""
+    """One entry for each distinct text of a slice."""
     number = TaskContext.get().partitionId() << 33
-    for batch in batches:
+    for batch in in_slices(batches, FOLDED_ROWS):
         ids, groups = batch.column("doc_id").to_pylist(), {}
         for row, text in enumerate(batch.column("text").to_pylist()):
             groups.setdefault(normalised(text), []).append(row)

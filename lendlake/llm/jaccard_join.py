@@ -39,11 +39,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.llm.tables import stored
+from lendlake.llm.tables import in_slices, stored
 from lendlake.operators.identity import min_label_components
 
 WORDS, PERCENT = 5, 75
 BLOCK_SHINGLES = 8_000_000
+SCANNED_ROWS = 2500
 FILTER_BITS = 1 << 23
 EVEN_BITS = np.uint64(0x9E3779B97F4A7C15)
 
@@ -94,7 +95,7 @@ def scanner(parts: int, words: int):
     """A batch function from documents to rows of ``SCANNED``."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in in_slices(batches, SCANNED_ROWS):
             base, docs, sets, first_of = number, [], [], {}
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 shingles = shingle_set(text, words)

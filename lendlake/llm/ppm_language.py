@@ -142,7 +142,8 @@ def sample_texts(docs: DataFrame, learn_from: Column, texts: int = SAMPLE_TEXTS)
     pick = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     usable = docs.filter(learn_from & F.col("lang").isNotNull() & (F.length("text") > 0))
     chosen = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(pick)).filter(F.col("n") <= texts)
-    rows = usable.select("doc_id", "text").join(chosen, "doc_id").select("lang", "text").toPandas()
+    # A few hundred ids for each language: small enough to send everywhere.
+    rows = usable.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text").toPandas()
     return {lang: group["text"].tolist() for lang, group in rows.groupby("lang")}
 
 

@@ -19,13 +19,17 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most ``rows``, which bound a step's memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def kept_rows(docs: DataFrame, keep: Callable[[list[str | None]], Sequence[bool]]) -> DataFrame:
     """The rows of ``docs``, all columns, whose texts ``keep`` accepts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # A hundred texts at a time bound what ``keep`` holds in memory.
-            for at in range(0, batch.num_rows, 100):
-                part = batch.slice(at, 100)
-                yield part.filter(pa.array(keep(part.column("text").to_pylist()), pa.bool_()))
+        for part in in_slices(batches, 100):
+            yield part.filter(pa.array(keep(part.column("text").to_pylist()), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -35,7 +35,7 @@ from lendlake.llm.words import SYMBOLS
 # How a byte-level vocabulary cuts text before merging.
 UNITS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+").findall
 SPACE_RUN = re.compile(r"\s\s").search
-REMEMBERED = 1_200_000
+REMEMBERED = 500_000
 NEVER = float("inf")
 
 

@@ -18,7 +18,7 @@ LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 # tokenizer always cuts between these parts.
 PARTS = re.compile(rf"({LETTERS})([-!#$%&()*+,./:;<=>?@|]*)(?:\n(\S.*))?", re.DOTALL).fullmatch
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 250_000
 
 
 def byte_symbols() -> dict[int, str]:
@@ -76,7 +76,7 @@ class WordEncoder:
         # A vocabulary with word ends drops white space and letter case.
         self.drops_space = self.tokenizer.normalizer is not None
         self.words = RememberedWords(self._encode_word)
-        self.starts = RememberedWords(self._encode_start, limit=100_000)
+        self.starts = RememberedWords(self._encode_start, limit=50_000)
 
     @staticmethod
     def _pack(ids: list[int]) -> bytes:
