@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.tables import kept_rows
+from lendlake.llm.tables import kept_rows, map_batches
 
 CHUNK, STEP = 16, 8
 DIMENSIONS, FILTERS, HIDDEN = 8, 48, 16
@@ -32,6 +32,7 @@ SAMPLE_TEXTS = 2000
 BATCHES = 320
 PREDICTED_GOOD = 0.3
 NEAREST, FARTHEST = 2, 24
+BLOCK_CHUNKS = 1 << 16
 
 
 def chunk_inputs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,10 +79,19 @@ class ByteNetwork:
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         rows, flags, starts = chunk_inputs(texts)
-        answers = self.answers(rows, flags)
-        last = np.append(starts[1:], len(rows)) - 1
-        answers[last[last > starts]] = -np.inf
-        return self.combine(np.maximum.reduceat(answers, starts, axis=0))[2].astype(float)
+        chunks = np.diff(np.append(starts, len(rows)))
+        text = np.repeat(np.arange(len(texts)), chunks)
+        between = np.zeros(len(rows), bool)
+        between[(starts + chunks - 1)[chunks > 1]] = True
+        pooled = np.full((len(texts), FILTERS), -np.inf, np.float32)
+        for at in range(0, len(rows), BLOCK_CHUNKS):
+            block = slice(at, at + BLOCK_CHUNKS)
+            answers = self.answers(rows[block], flags[block])
+            answers[between[block]] = -np.inf
+            first = np.flatnonzero(np.append(True, text[block][1:] != text[block][:-1]))
+            own = text[block][first]
+            pooled[own] = np.maximum(pooled[own], np.maximum.reduceat(answers, first, axis=0))
+        return self.combine(pooled)[2].astype(float)
 
 
 def train(texts: list[str], labels: np.ndarray, batches: int = BATCHES, seed: int = 0) -> ByteNetwork:
@@ -136,8 +146,8 @@ def scored(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores(net, part.column(1).to_pylist()))],
                                                  names=["doc_id", "score"])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                .mapInArrow(run, "doc_id long, score double"))
+    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run,
+                       "doc_id long, score double")
 
 
 def scores(net: ByteNetwork | None, texts: list[str | None]) -> np.ndarray:

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendlake.llm.tables import in_slices, stored
+from lendlake.llm.tables import in_slices, map_batches, stored
 
 BUCKET_BYTES = 64 << 20
 FOLDED_ROWS = 2500
@@ -136,17 +136,16 @@ def index_texts(docs: DataFrame, folder: str, bucket_bytes: int = BUCKET_BYTES)
         T.StructField("first", docs.schema)])
     docs = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
     schema["first"].dataType = docs.schema
-    entries = stored(docs.mapInArrow(fold_equal_texts, schema), f"{folder}/entries")
+    entries = stored(map_batches(docs, fold_equal_texts, schema), f"{folder}/entries")
     cells, bits = directory(entries, bucket_bytes)
     cells = stored(cells, f"{folder}/directory")
     owned = (entries.withColumn("cell", F.shiftright("key", 32 - bits)).join(cells, "cell")
                     .select("entry", "bucket", "key", "text_sha256", F.col("first.text").alias("text"),
                             F.col("first.doc_id").alias("first"), F.size("ids").cast("long").alias("size")))
-    verdicts = (owned.repartition("bucket")
+    in_order = (owned.repartition("bucket")
                      .sortWithinPartitions("bucket", "key", "text_sha256", F.col("first").asc_nulls_last(), "entry")
-                     .select("entry", "text_sha256", "text", "first", "size")
-                     .mapInArrow(chain_collisions, VERDICTS))
-    return entries, stored(verdicts, f"{folder}/verdicts")
+                     .select("entry", "text_sha256", "text", "first", "size"))
+    return entries, stored(map_batches(in_order, chain_collisions, VERDICTS), f"{folder}/verdicts")
 
 
 def exact_duplicates(docs: DataFrame, folder: str, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:

@@ -39,7 +39,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.llm.tables import in_slices, stored
+from lendlake.llm.tables import in_slices, map_batches, stored
 from lendlake.operators.identity import min_label_components
 
 WORDS, PERCENT = 5, 75
@@ -278,7 +278,7 @@ def shingles_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     found = docs.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"), "text")
-    return (found.mapInArrow(read, "set_a long, set_b long, shingles array<long>")
+    return (map_batches(found, read, "set_a long, set_b long, shingles array<long>")
                  .join(wanted, ["set_a", "set_b"]).select("set", "copies", "shingles").dropDuplicates(["set"]))
 
 
@@ -318,7 +318,7 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = PERCENT, words:
     doc_id that links reach) and n_links (documents it links with)."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    scanned = stored(docs.mapInArrow(scanner(parts, words), SCANNED), f"{folder}/scanned")
+    scanned = stored(map_batches(docs, scanner(parts, words), SCANNED), f"{folder}/scanned")
     firsts, sets = possible_sets(scanned, percent)
     sets = stored(sets, f"{folder}/sets")
     held = stored(shingles_of(docs, sets.filter("possible"), words), f"{folder}/shingles")

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.llm.tables import map_batches
+
 GAP = 3
 
 # Licence sentences by identifier, as their licences word them.
@@ -144,4 +146,4 @@ def licence_notices(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                                  names=["doc_id", "licence", "start", "end", "sentences"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, FOUND)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run, FOUND)

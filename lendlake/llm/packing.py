@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.tables import stored
+from lendlake.llm.tables import map_batches, stored
 from lendlake.llm.words import word_encoder
 
 SEQUENCE_TOKENS = 2048
@@ -89,7 +89,7 @@ def packed(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 1,
     """One row for each piece: its document, where it starts there, its length
     and checksum, and its place (sequence_id, offset) in the packed sequences."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    pieces = stored(docs.mapInArrow(piece_cutter(vocabulary, end_id, capacity), PIECES), f"{folder}/pieces")
+    pieces = stored(map_batches(docs, piece_cutter(vocabulary, end_id, capacity), PIECES), f"{folder}/pieces")
     groups = max(1, round(pieces.count() / group_pieces))
 
     def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:

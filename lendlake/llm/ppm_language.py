@@ -25,11 +25,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.llm.tables import kept_rows
+from lendlake.llm.tables import kept_rows, map_batches
 
 ORDER = 4
 SAMPLE_TEXTS = 400
 UNKNOWN = "und"
+BLOCK_BYTES = 1 << 20
 # Text in a known language takes two to four bits a byte, foreign text more than six.
 FOREIGN_BITS = 6.0
 PREDICTED = "doc_id long, lang_pred string, score double, bits_per_byte double"
@@ -147,15 +148,28 @@ def sample_texts(docs: DataFrame, learn_from: Column, texts: int = SAMPLE_TEXTS)
     return {lang: group["text"].tolist() for lang, group in rows.groupby("lang")}
 
 
+def total_bits(model: ContextModel, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Code length of each text in each language, worked out a block at a time."""
+    total = np.zeros((len(starts), len(model.languages)))
+    # Even stretches are texts; odd ones lie between them and are left out.
+    edges = np.stack([starts, ends], axis=1).ravel()
+    for at in range(model.order, len(data), BLOCK_BYTES):
+        block = data[at - model.order:at + BLOCK_BYTES]
+        bits = model.bits(block)[model.order:]
+        stretch = np.searchsorted(edges, np.arange(at, at + len(bits)), side="right") - 1
+        first = np.flatnonzero(np.append(True, stretch[1:] != stretch[:-1]))
+        sums, own = np.add.reduceat(bits, first, axis=0, dtype=np.float64), stretch[first]
+        total[own[own % 2 == 0] // 2] += sums[own % 2 == 0]
+    return total
+
+
 def judge(model: ContextModel | None, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Language, its posterior probability and its bits per byte, by text."""
     languages, scores, rates = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.full(len(texts), 8.0)
     rows = [n for n, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]
     if rows:
         data, starts, ends = joined([texts[n] for n in rows], model.order)
-        # Sums from each start to its end; those from an end to the next start are left out.
-        edges = np.stack([starts, ends], axis=1).ravel()[:-1]
-        total = np.add.reduceat(model.bits(data), edges, axis=0, dtype=np.float64)[::2]
+        total = total_bits(model, data, starts, ends)
         least = total.min(axis=1)
         scores[rows] = 1 / np.exp2(np.maximum(least[:, None] - total, -1000)).sum(axis=1)
         rates[rows] = least / (ends - starts)
@@ -178,7 +192,7 @@ def predicted(docs: DataFrame, model: ContextModel | None) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns],
                                                  names=["doc_id", "lang_pred", "score", "bits_per_byte"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PREDICTED)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run, PREDICTED)
 
 
 def recognised_documents(docs: DataFrame, model: ContextModel | None, most_bits: float = FOREIGN_BITS) -> DataFrame:

@@ -6,12 +6,27 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+# Spark puts 10,000 rows into one Arrow batch, which is much for whole texts.
+BATCH_SETTING, DEFAULT_ROWS, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "2500"
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: T.StructType | str) -> DataFrame:
+    """``df.mapInArrow`` in batches small enough for whole texts, unless the
+    session chose a size of its own."""
+    conf = df.sparkSession.conf
+    if conf.get(BATCH_SETTING, DEFAULT_ROWS) == DEFAULT_ROWS:
+        conf.set(BATCH_SETTING, BATCH_ROWS)
+    return df.mapInArrow(function, schema)
+
+
 def stored(df: DataFrame, path: str) -> DataFrame:
     """``df`` written to ``path`` and read back, which cuts its lineage: a lost
     executor costs the tasks it was running, not the steps before."""
@@ -32,4 +47,4 @@ def kept_rows(docs: DataFrame, keep: Callable[[list[str | None]], Sequence[bool]
         for part in in_slices(batches, 100):
             yield part.filter(pa.array(keep(part.column("text").to_pylist()), pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)

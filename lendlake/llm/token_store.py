@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.llm.tables import stored
+from lendlake.llm.tables import map_batches, stored
 from lendlake.llm.words import word_encoder
 
 BLOCK_IDS = 1 << 16
@@ -83,7 +83,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = 1,
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_order = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                     .repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id"))
-    return stored(in_order.mapInArrow(chunk_writer(vocabulary, end_id, chunk_ids, block_ids), CHUNKS), path)
+    return stored(map_batches(in_order, chunk_writer(vocabulary, end_id, chunk_ids, block_ids), CHUNKS), path)
 
 
 def read_tokens(chunks: DataFrame) -> DataFrame:

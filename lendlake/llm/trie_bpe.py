@@ -30,6 +30,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.llm.tables import map_batches
 from lendlake.llm.words import SYMBOLS
 
 # How a byte-level vocabulary cuts text before merging.
@@ -197,9 +198,9 @@ def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
     def step(doc_ids, texts):
         return doc_ids, [memoryview(ids).cast("I").tolist() for ids in trie_encoder(vocabulary).encode_batch(texts)]
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                .mapInArrow(_batch_function(step, ["doc_id", "ids"], [pa.int64(), pa.list_(pa.int64())]),
-                            "doc_id long, ids array<long>"))
+    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")),
+                       _batch_function(step, ["doc_id", "ids"], [pa.int64(), pa.list_(pa.int64())]),
+                       "doc_id long, ids array<long>")
 
 
 def decoded(tokens: DataFrame, vocabulary: str) -> DataFrame:
@@ -207,9 +208,8 @@ def decoded(tokens: DataFrame, vocabulary: str) -> DataFrame:
     def step(doc_ids, ids):
         return doc_ids, [trie_encoder(vocabulary).decode(i or []) for i in ids]
 
-    return (tokens.select("doc_id", "ids")
-                  .mapInArrow(_batch_function(step, ["doc_id", "text"], [pa.int64(), pa.string()]),
-                              "doc_id long, text string"))
+    return map_batches(tokens.select("doc_id", "ids"),
+                       _batch_function(step, ["doc_id", "text"], [pa.int64(), pa.string()]), "doc_id long, text string")
 
 
 def round_trip_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -224,7 +224,7 @@ def round_trip_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
             text_hashes.append(hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
         return doc_ids, counts, id_hashes, text_hashes
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                .mapInArrow(_batch_function(step, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-                                            [pa.int64(), pa.int64(), pa.string(), pa.string()]),
-                            "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
+    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")),
+                       _batch_function(step, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+                                       [pa.int64(), pa.int64(), pa.string(), pa.string()]),
+                       "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

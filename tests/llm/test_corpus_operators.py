@@ -259,3 +259,17 @@ def test_empty_tables(spark, empty):
                   ppm_language.predicted(empty, None), byte_cnn.scored(empty, None),
                   nearest.nearest(vectors, F.lit(True), folder(empty))):
         assert found.count() == 0
+
+
+def test_long_texts_are_judged_in_blocks(monkeypatch):
+    draw = random.Random(11)
+    texts = ["", "a b", *(" ".join(draw.choices(WORDS, k=k)) for k in (3, 400, 7, 900)), "é" * 50]
+    model = ppm_language.train({"aa": texts[2:4], "bb": texts[4:]}, order=3)
+    net = byte_cnn.train(texts[2:], np.array([0, 1, 0, 1, 0], np.float32), batches=5)
+    whole = ppm_language.judge(model, texts), net.scores(texts)
+    monkeypatch.setattr(ppm_language, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(byte_cnn, "BLOCK_CHUNKS", 13)
+    blocks = ppm_language.judge(model, texts), net.scores(texts)
+    assert whole[0][0] == blocks[0][0]
+    for a, b in zip((*whole[0][1:], whole[1]), (*blocks[0][1:], blocks[1])):
+        assert a == pytest.approx(b, rel=1e-4)
