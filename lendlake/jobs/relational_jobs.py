@@ -43,8 +43,9 @@ class RelationalSilver:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def build_targets(self) -> None:
-        """Write each table as an earlier load left it (once per run)."""
+    def build_targets(self, *names: str) -> None:
+        """Write each table, or the named ones, as an earlier load left it
+        (once per run)."""
         run, spark = self.run, self.spark
         accounts, payments, codes = run.staged_accounts(), run.staged_payments(), run.codes()
         old_acc = _earlier(accounts, EARLIER_ROWS_BEFORE)
@@ -57,7 +58,8 @@ class RelationalSilver:
             "CreditHistory": silver.credit_history(old_pay),
         }
         for name, df in stored.items():
-            table_overwrite(spark, df, self.path(name), rel.INCREMENTAL_TABLES[name])
+            if not names or name in names:
+                table_overwrite(spark, df, self.path(name), rel.INCREMENTAL_TABLES[name])
         ensure_table(spark, self.path("Product"), SILVER_PRODUCT)
 
     def candidates(self, name: str) -> DataFrame:
@@ -94,7 +96,7 @@ class RelationalSilver:
 def _inserted(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The rows that one table's load inserted; a failed load raises its error."""
     rs = RelationalSilver(LakeRun(spark, source_dir))
-    rs.build_targets()
+    rs.build_targets(name)
     result = rs.load(name)
     if result.failed:
         raise AmbiguousCode(result.error)
@@ -125,7 +127,7 @@ def incremental_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products inserted by this run.  An ambiguous type code inserts nothing;
     the failure is in the run's ``load_status`` table."""
     rs = RelationalSilver(LakeRun(spark, source_dir))
-    rs.build_targets()
+    rs.build_targets("Product")
     rs.load("Product")
     return spark.read.schema(SILVER_PRODUCT.schema).parquet(rs.path("Product"))
 

@@ -140,33 +140,25 @@ def expire(dim: DataFrame, changes: DataFrame, spec: DimensionSpec, load_date: d
     Returns every stored row.  Only current rows meet the change keys in a
     join; closed rows pass straight through.
     """
-    keys = list(spec.keys)
-    closing = (changes.filter(F.col("ActionChangeType").isin(UPDATE, DELETE))
-                      .select(*keys).distinct().withColumn("_closing", F.lit(True)))
     current = dim.filter(F.col("IsCurrent") == 1)
     closed = dim.filter(~(F.col("IsCurrent") == 1) | F.col("IsCurrent").isNull())
+    return closed.unionByName(close_current(current, replaced(changes), spec.keys, load_date))
+
+
+def replaced(changes: DataFrame) -> DataFrame:
+    """The changes whose keys have a current row to close."""
+    return changes.filter(F.col("ActionChangeType").isin(UPDATE, DELETE))
+
+
+def close_current(current: DataFrame, closing: DataFrame, keys: Sequence[str], load_date: dt.date) -> DataFrame:
+    """All rows of ``current``; those with a key in ``closing`` get EndDate =
+    load date and IsCurrent = 0."""
+    closing = closing.select(*keys).distinct().withColumn("_closing", F.lit(True))
     hit = F.col("_closing").isNotNull()
-    expired = (current.join(closing, keys, "left")
-                      .withColumn("EndDate", F.when(hit, F.lit(load_date).cast("date"))
-                                  .otherwise(F.col("EndDate")))
-                      .withColumn("IsCurrent", F.when(hit, F.lit(0)).otherwise(F.col("IsCurrent")))
-                      .drop("_closing"))
-    cols = dim.columns
-    return closed.select(*cols).unionByName(expired.select(*cols))
-
-
-def split_current(current: DataFrame, changes: DataFrame, spec: DimensionSpec,
-                  load_date: dt.date) -> tuple[DataFrame, DataFrame]:
-    """Split current rows into those a load closes (updated or deleted keys,
-    with EndDate = load date and IsCurrent = 0) and those it keeps."""
-    keys = list(spec.keys)
-    closing_keys = (changes.filter(F.col("ActionChangeType").isin(UPDATE, DELETE))
-                           .select(*keys).distinct())
-    closing = (current.join(closing_keys, keys, "left_semi")
-                      .withColumns({"EndDate": F.lit(load_date).cast("date"), "IsCurrent": F.lit(0)}))
-    kept = current.join(closing_keys, keys, "left_anti")
-    cols = current.columns
-    return closing.select(*cols), kept.select(*cols)
+    return (current.join(closing, list(keys), "left")
+                   .withColumns({"EndDate": F.when(hit, F.lit(load_date).cast("date")).otherwise(F.col("EndDate")),
+                                 "IsCurrent": F.when(hit, F.lit(0)).otherwise(F.col("IsCurrent"))})
+                   .select(*current.columns))
 
 
 def new_versions(changes: DataFrame, spec: DimensionSpec, load_date: dt.date,

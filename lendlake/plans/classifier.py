@@ -26,7 +26,8 @@ FEATURES = ("payment_count", "total_amount", "avg_amount", "max_amount", "days_s
 def account_features(accounts: DataFrame, payments: DataFrame, history: DataFrame,
                      as_of: dt.date) -> DataFrame:
     """One row per silver account: payment and score aggregates, utilization
-    and age, plus ``label`` (1.0 when the status label is Delinquent)."""
+    and age, plus ``label``: 1.0 when the status is Delinquent, NULL when it is
+    unknown.  Accounts without label are scored, but not learned from."""
     d = F.lit(as_of).cast("date")
     pay = payments.groupBy("AccountID").agg(
         F.count(F.lit(1)).cast("double").alias("payment_count"),
@@ -42,7 +43,7 @@ def account_features(accounts: DataFrame, payments: DataFrame, history: DataFram
         (F.col("Balance") / F.when(F.col("LimitAmount") != 0, F.col("LimitAmount"))).cast("double")
         .alias("utilization"),
         F.datediff(d, F.col("OpenDate")).cast("double").alias("account_age_days"),
-        F.when(F.col("Status") == "Delinquent", 1.0).otherwise(0.0).alias("label"))
+        F.when(F.col("Status") == "Delinquent", 1.0).when(F.col("Status").isNotNull(), 0.0).alias("label"))
     return base.join(pay, "AccountID", "left").join(scores, "AccountID", "left")
 
 
@@ -64,7 +65,7 @@ def train_and_score(features: DataFrame, model_path: str, fraction: float = 0.2,
         VectorAssembler(inputCols=imputed, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    pipeline.fit(train).write().overwrite().save(model_path)
+    pipeline.fit(train.filter("label IS NOT NULL")).write().overwrite().save(model_path)
     model = PipelineModel.load(model_path)
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("AccountID")), F.lit(1000)) < int(fraction * 1000)
     scored = model.transform(features.withColumn("split", F.when(bucket, "test").otherwise("train")))
@@ -75,7 +76,7 @@ def train_and_score(features: DataFrame, model_path: str, fraction: float = 0.2,
 
 def held_out_metrics(scored: DataFrame) -> DataFrame:
     """Accuracy and the majority-class baseline on the held-out accounts."""
-    test = scored.filter(F.col("split") == "test")
+    test = scored.filter("split = 'test' AND label IS NOT NULL")
     return test.agg(
         F.count(F.lit(1)).alias("accounts"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from lendlake.config import LoadClock
 from lendlake.functions.columns import date_key, full_name
 from lendlake.operators.codes import decode_option
-from lendlake.operators.history import (DimensionSpec, change_set, empty_dimension, is_live,
-                                        new_versions, split_current)
+from lendlake.operators.history import (DimensionSpec, change_set, close_current, empty_dimension, is_live,
+                                        new_versions, replaced)
 from lendlake.operators.keys import max_key, number_ranged, range_materialize
 from lendlake.schemas import (ACCOUNT_BUSINESS, CUSTOMER_BUSINESS, DATE_BUSINESS, FACT_PAYMENT,
                               PRODUCT_BUSINESS)
@@ -101,8 +101,9 @@ def load_dimension(spark: SparkSession, table: VersionedTable, snapshot: DataFra
     The stored state is the latest load of ``table`` (or ``initial``, or an
     empty dimension).  Only its current rows take part: the change set is
     computed against them, written once and counted while written; new
-    versions are range-partitioned by key and numbered; the load then writes the new current rows and the rows it closes in one job.  Closed
-    history is neither joined nor rewritten.  A run stopped before the load
+    versions are range-partitioned by key and numbered; the load then writes
+    the new current rows and the rows it closes in one job.  Closed history is
+    neither joined nor rewritten.  A run stopped before the load
     commits leaves the stored state untouched, so a restart recomputes the
     same change set and the same state.
     """
@@ -127,10 +128,8 @@ def load_dimension(spark: SparkSession, table: VersionedTable, snapshot: DataFra
         ranged = range_materialize(stored_changes, spec.keys, table.side_path("ranged", version))
         keyed = number_ranged(ranged, spec.keys, spec.surrogate, max_key(stored_keys, spec.surrogate))
     rows = new_versions(keyed, spec, clock.business_date, clock.business_time)
-    closing, kept = split_current(current, stored_changes, spec, clock.business_date)
-    closed_now = closing if carried is None else closing.unionByName(carried.select(*spec.stored_columns))
-    written = table.commit(spark, kept.unionByName(rows).select(*spec.stored_columns),
-                           closed_now.select(*spec.stored_columns), version)
+    rows = rows.unionByName(close_current(current, replaced(stored_changes), spec.keys, clock.business_date))
+    written = table.commit(rows if carried is None else rows.unionByName(carried), version)
     # A first load writes every row of the table, so its count is already known.
     total = written if previous is None else None
     return LoadResult(table.read(spark, version, schema), stored_changes, changed_rows, total)

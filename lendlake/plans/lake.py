@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.config import LoadClock, new_run_folder
 from lendlake.plans import gold, silver
 from lendlake.schemas import (FACT_PAYMENT, OPTION_SET, SILVER_ACCOUNT, SILVER_CUSTOMER, SILVER_DATE,
-                              SILVER_HISTORY, SILVER_PAYMENT, SILVER_PRODUCT)
+                              SILVER_HISTORY, SILVER_PAYMENT, SILVER_PRODUCT, TableDef)
 from lendlake.sources.landing import Landing
 from lendlake.sources.lake import read_table, table_overwrite
 from lendlake.sources.versions import VersionedTable
@@ -51,6 +51,10 @@ class LakeRun:
             self._silver[name] = read_table(self.spark, path, table.schema)
         return self._silver[name]
 
+    def use_silver(self, name: str, table: TableDef) -> None:
+        """Take a silver table that an earlier step of this run wrote."""
+        self._silver[name] = read_table(self.spark, f"{self.root}/silver/{name}", table.schema)
+
     def silver_option_set(self) -> DataFrame:
         return self._write_silver("OptionSetMaster", lambda: silver.option_set(self.codes()), OPTION_SET)
 
@@ -60,13 +64,13 @@ class LakeRun:
 
     def silver_credit_account(self) -> DataFrame:
         return self._write_silver(
-            "CreditAccount", lambda: silver.credit_accounts(self.staged_accounts(), self.codes()),
+            "CreditAccount", lambda: silver.credit_accounts(self.staged_accounts(), self.silver_option_set()),
             SILVER_ACCOUNT)
 
     def silver_transaction_payment(self) -> DataFrame:
         return self._write_silver(
             "TransactionPayment",
-            lambda: silver.transaction_payments(self.staged_payments(), self.codes()), SILVER_PAYMENT)
+            lambda: silver.transaction_payments(self.staged_payments(), self.silver_option_set()), SILVER_PAYMENT)
 
     def silver_credit_history(self) -> DataFrame:
         return self._write_silver("CreditHistory",
@@ -74,7 +78,7 @@ class LakeRun:
 
     def silver_product(self) -> DataFrame:
         return self._write_silver("Product",
-                                  lambda: silver.products(self.staged_products(), self.codes()),
+                                  lambda: silver.products(self.staged_products(), self.silver_option_set()),
                                   SILVER_PRODUCT)
 
     def silver_date(self) -> DataFrame:

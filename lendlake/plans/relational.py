@@ -24,7 +24,7 @@ from lendlake.config import OPEN_END
 from lendlake.functions.columns import full_name
 from lendlake.operators.codes import AmbiguousCode, encode_option_strict
 from lendlake.operators.dedup import latest_per_key
-from lendlake.operators.history import merge_tracked
+from lendlake.operators.history import close_current, merge_tracked
 from lendlake.operators.incremental import insert_if_absent
 from lendlake.operators.keys import key_new_rows
 from lendlake.schemas import (OPTION_SET, SILVER_ACCOUNT, SILVER_CUSTOMER, SILVER_HISTORY,
@@ -137,14 +137,16 @@ def merge_dimension(spark: SparkSession, table: VersionedTable, source: DataFram
         current = base.filter(F.col("IsCurrent") == 1)
         history = carried = base.filter(~(F.col("IsCurrent") == 1) | F.col("IsCurrent").isNull())
     version = table.next_version(spark)
-    closing, kept, new_rows = merge_tracked(current.select(*columns), source, key, tracked, load_date)
+    current = current.select(*columns)
+    *_, new_rows = merge_tracked(current, source, key, tracked, load_date)
     stored_keys = current.select(surrogate).unionByName(history.select(surrogate))
     keyed, added = key_new_rows(new_rows, [key], surrogate, stored_keys, table.side_path("new", version))
     d = F.lit(load_date).cast("date")
     inserts = keyed.withColumns({"StartDate": d, "EndDate": F.lit(OPEN_END).cast("date"),
                                  "IsCurrent": F.lit(1)}).select(*columns)
-    closed_now = closing if carried is None else closing.unionByName(carried.select(*columns))
-    written = table.commit(spark, kept.unionByName(inserts), closed_now, version)
+    # The comparison ran once, to write the new rows; their keys tell which current rows end.
+    rows = inserts.unionByName(close_current(current, keyed, [key], load_date))
+    written = table.commit(rows if carried is None else rows.unionByName(carried), version)
     state = table.read(spark, version, schema)
     # A first merge writes every row of the table, so its count is already known.
     return state, (lambda: written) if previous is None else state.count, added

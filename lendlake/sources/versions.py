@@ -105,9 +105,8 @@ class VersionedTable:
         version = self.latest_version(spark)
         return self.read(spark, version) if version else None
 
-    def commit(self, spark: SparkSession, current: DataFrame, closed: DataFrame, version: int) -> int:
-        """Write one load: the rows current after it and the rows it closed,
-        in one job.  Returns the rows written by this load."""
-        parts = (current.withColumn(PART_COLUMN, F.lit(CURRENT))
-                        .unionByName(closed.withColumn(PART_COLUMN, F.lit(CLOSED))))
-        return write_counted(parts, self.path(version), "overwrite", partition_by=[PART_COLUMN])
+    def commit(self, rows: DataFrame, version: int) -> int:
+        """Write one load in one job: the rows current after it (IsCurrent = 1)
+        and the rows it closed.  Returns the rows written by this load."""
+        state = F.when(F.col("IsCurrent") == 1, CURRENT).otherwise(CLOSED)
+        return write_counted(rows.withColumn(PART_COLUMN, state), self.path(version), "overwrite", partition_by=[PART_COLUMN])

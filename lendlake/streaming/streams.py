@@ -24,14 +24,22 @@ from lendlake.sources.folders import is_committed, is_file, list_names
 from lendlake.streaming import changes
 
 
-def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the message log stored at ``path`` (files with the columns of a
-    message-log source) from the earliest offset."""
-    schema = spark.read.parquet(path).schema
+def message_stream(spark: SparkSession, log: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream change messages from the earliest offset.  ``log`` is the path of
+    stored message files, or a streaming DataFrame of any source with their
+    columns, which is taken as it is."""
+    if isinstance(log, DataFrame):
+        return log
+    schema = spark.read.parquet(log).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_source_path(spark, path))
+    return reader.parquet(_source_path(spark, log))
+
+
+def no_messages(spark: SparkSession, log: str | DataFrame) -> DataFrame:
+    """An empty table with the columns of ``log``."""
+    return spark.createDataFrame([], (log if isinstance(log, DataFrame) else spark.read.parquet(log)).schema)
 
 
 def _source_path(spark: SparkSession, path: str) -> str:
@@ -85,9 +93,9 @@ def read_batches(spark: SparkSession, root: str, name: str, schema) -> DataFrame
 
 # --- echo ---------------------------------------------------------------------
 
-def echo(spark: SparkSession, log_path: str, sink: str, checkpoint: str) -> DataFrame:
+def echo(spark: SparkSession, log: str | DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Append every message, value as text, to a Parquet sink; return the sink."""
-    stream = message_stream(spark, log_path).select(
+    stream = message_stream(spark, log).select(
         "topic", "msg_partition", "msg_offset", "msg_key",
         changes.value_text().alias("value_text"), "msg_time")
     run_until_caught_up(stream.writeStream.format("parquet").outputMode("append")
@@ -97,7 +105,7 @@ def echo(spark: SparkSession, log_path: str, sink: str, checkpoint: str) -> Data
 
 # --- decode -------------------------------------------------------------------
 
-def decode_accounts(spark: SparkSession, log_path: str, out_root: str, checkpoint: str) -> DataFrame:
+def decode_accounts(spark: SparkSession, log: str | DataFrame, out_root: str, checkpoint: str) -> DataFrame:
     """Decode account change messages per micro-batch; malformed messages go
     to ``<out_root>/quarantine``.  Returns the decoded rows."""
     def decoded(batch: DataFrame) -> DataFrame:
@@ -106,17 +114,17 @@ def decode_accounts(spark: SparkSession, log_path: str, out_root: str, checkpoin
     def bad(batch: DataFrame) -> DataFrame:
         return changes.quarantined(batch.filter(F.col("topic").endswith(changes.ACCOUNT_TOPIC_SUFFIX)))
 
-    stream = message_stream(spark, log_path)
+    stream = message_stream(spark, log)
     run_until_caught_up(stream.writeStream.foreachBatch(
         batch_folder_writer(out_root, {"decoded": decoded, "quarantine": bad}))
         .option("checkpointLocation", checkpoint))
-    schema = changes.decode_account_changes(spark.read.parquet(log_path).limit(0)).drop("msg_time").schema
+    schema = changes.decode_account_changes(no_messages(spark, log)).drop("msg_time").schema
     return read_batches(spark, out_root, "decoded", schema).drop("batch_id")
 
 
 # --- replicate ----------------------------------------------------------------
 
-def replicate(spark: SparkSession, log_path: str, decode: Callable[[DataFrame, bool], DataFrame],
+def replicate(spark: SparkSession, log: str | DataFrame, decode: Callable[[DataFrame, bool], DataFrame],
               keys: Sequence[str], row_columns: Sequence[str], out_root: str, checkpoint: str,
               topic_suffix: str) -> DataFrame:
     """Keep a one-to-one replica of a staging table from its change messages.
@@ -128,7 +136,7 @@ def replicate(spark: SparkSession, log_path: str, decode: Callable[[DataFrame, b
     unless it is a delete.
     """
     prefer_disk_backed_state(spark)
-    events = decode(message_stream(spark, log_path), True)
+    events = decode(message_stream(spark, log), True)
     latest = changes.last_event_per_key(events, keys, row_columns)
 
     def bad(batch: DataFrame) -> DataFrame:
@@ -138,10 +146,10 @@ def replicate(spark: SparkSession, log_path: str, decode: Callable[[DataFrame, b
         latest.writeStream.outputMode("update")
               .foreachBatch(batch_folder_writer(out_root, {"updates": lambda b: b}))
               .option("checkpointLocation", f"{checkpoint}/state"),
-        message_stream(spark, log_path).writeStream
+        message_stream(spark, log).writeStream
               .foreachBatch(batch_folder_writer(out_root, {"quarantine": bad}))
               .option("checkpointLocation", f"{checkpoint}/quarantine"))
-    batch_schema = changes.last_event_per_key(decode(spark.read.parquet(log_path).limit(0), True),
+    batch_schema = changes.last_event_per_key(decode(no_messages(spark, log), True),
                                               keys, row_columns).schema
     snapshot = compact_updates(spark, out_root, keys, batch_schema)
     return replica_rows(snapshot, row_columns)
@@ -192,12 +200,12 @@ def replica_from_updates(updates: DataFrame, keys: Sequence[str], row_columns: S
 
 # --- windowed counts ------------------------------------------------------------
 
-def change_counts(spark: SparkSession, log_path: str, out_root: str, checkpoint: str,
+def change_counts(spark: SparkSession, log: str | DataFrame, out_root: str, checkpoint: str,
                   lateness: str = "1 day") -> DataFrame:
     """Messages per source table, operation and hour of arrival, as an
     event-time windowed aggregate with a watermark.  Each micro-batch emits
     the windows it changed; the result keeps each window's latest count."""
-    env = changes.with_envelope(message_stream(spark, log_path))
+    env = changes.with_envelope(message_stream(spark, log))
     valid = env.filter(F.col("value_text").isNotNull() & F.col("is_json"))
     counts = (valid.withWatermark("msg_time", lateness)
                    .groupBy(F.window("msg_time", "1 hour").alias("w"),

@@ -98,6 +98,9 @@ def test_chain_runs_twice_with_the_same_result(spark, small_dir):
     assert layers == {"staging", "bronze", "silver", "gold", "warehouse"}
     audit = chain.audit.read()
     assert audit.filter(F.col("load_time") == dt.datetime(2024, 2, 1)).count() == audit.count()
+    writes = audit.groupBy("layer", "table_name").count().collect()
+    assert {r["layer"] for r in writes} == layers | {"lakehouse"}
+    assert {r["count"] for r in writes} == {2}
 
 
 def test_ambiguous_status_fails_the_account_load(spark, small_dir, monkeypatch):

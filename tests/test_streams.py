@@ -68,6 +68,16 @@ def test_echo_sink_has_each_message_once_after_restart(spark, small_dir):
     assert sink.select("topic", "msg_partition", "msg_offset").distinct().count() == log.count()
 
 
+def test_replica_takes_any_stream(spark, small_dir):
+    log = f"{small_dir}/change_events.parquet"
+    cols, found = _key_first(STAGED_ACCOUNT, ACCOUNT_KEY), []
+    for source in (log, streams.message_stream(spark, log)):
+        work = new_run_folder(spark, "any-stream")
+        found.append(rows_of(streams.replicate(spark, source, changes.decode_account_changes, ACCOUNT_KEY, cols,
+                                               f"{work}/out", f"{work}/ckpt", changes.ACCOUNT_TOPIC_SUFFIX).collect()))
+    assert found[0] == found[1] != []
+
+
 def test_late_delete_is_not_undone_by_older_update(spark):
     # Made-up messages for the test: a create, a delete, then an older update arriving last.
     def msg(offset, op, lsn, before, after):
