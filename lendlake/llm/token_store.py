@@ -28,6 +28,7 @@ from lendlake.llm.words import word_encoder
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
+REMEMBERED_WORDS = 700_000
 CHUNKS = ("shard int, chunk int, start_in_shard long, n_ids long, doc_ids array<long>, "
           "lengths array<long>, blocks array<array<binary>>")
 CHUNK_TYPES = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()),
@@ -52,7 +53,7 @@ def from_planes(blocks: list[list[bytes]]) -> bytes:
 def chunk_writer(vocabulary: str, end_id: int, chunk_ids: int, block_ids: int):
     """A batch function from documents, in order, to chunks of one shard."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = word_encoder(vocabulary).encode, end_id.to_bytes(4, "little")
+        encode, end = word_encoder(vocabulary, REMEMBERED_WORDS).encode, end_id.to_bytes(4, "little")
         shard, chunk, start = TaskContext.get().partitionId(), 0, 0
         doc_ids, parts, held = [], [], 0
 

@@ -63,7 +63,7 @@ class WordEncoder:
     """Texts to little-endian unsigned 32-bit ids, equal to the library's
     ``encode(text, add_special_tokens=False)``."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
@@ -75,7 +75,7 @@ class WordEncoder:
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
         # A vocabulary with word ends drops white space and letter case.
         self.drops_space = self.tokenizer.normalizer is not None
-        self.words = RememberedWords(self._encode_word)
+        self.words = RememberedWords(self._encode_word, remembered)
         self.starts = RememberedWords(self._encode_start, limit=50_000)
 
     @staticmethod
@@ -139,9 +139,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, remembered: int = REMEMBERED_WORDS) -> WordEncoder:
     """One encoder for each worker process and vocabulary file."""
-    return WordEncoder(path)
+    return WordEncoder(path, remembered)
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
