@@ -32,7 +32,7 @@ SAMPLE_TEXTS = 2000
 BATCHES = 320
 PREDICTED_GOOD = 0.3
 NEAREST, FARTHEST = 2, 24
-BLOCK_CHUNKS = 1 << 16
+BLOCK_CHUNKS = 1 << 14
 
 
 def chunk_inputs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -56,11 +56,18 @@ def fold_equal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """One entry for each distinct text of a slice."""
     number = TaskContext.get().partitionId() << 33
     for batch in in_slices(batches, FOLDED_ROWS):
-        ids, groups = batch.column("doc_id").to_pylist(), {}
-        for row, text in enumerate(batch.column("text").to_pylist()):
-            groups.setdefault(normalised(text), []).append(row)
-        rows = [sorted(g, key=lambda r: last_if_null(ids[r])) for g in groups.values()]
-        digests = [hashlib.sha256(text).digest() for text in groups]
+        ids, texts, groups = batch.column("doc_id").to_pylist(), batch.column("text"), {}
+        for row, value in enumerate(texts):
+            text = normalised(value.as_py())
+            # Texts of one digest are compared; none is held for longer than that.
+            chain = groups.setdefault(hashlib.sha256(text).digest(), [])
+            same = next((g for g in chain if normalised(texts[g[0]].as_py()) == text), None)
+            if same is None:
+                chain.append([row])
+            else:
+                same.append(row)
+        digests = [digest for digest, chain in groups.items() for _ in chain]
+        rows = [sorted(g, key=lambda r: last_if_null(ids[r])) for chain in groups.values() for g in chain]
         firsts = batch.take(pa.array([g[0] for g in rows], pa.int64()))
         yield pa.RecordBatch.from_arrays([
             pa.array(range(number, number + len(rows)), pa.int64()),

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.tables import map_batches, stored
-from lendlake.llm.words import word_encoder
+from lendlake.llm.words import worker_encoder
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 8192
@@ -67,20 +67,20 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 def piece_cutter(vocabulary: str, end_id: int, capacity: int):
     """A batch function from documents to their pieces."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = word_encoder(vocabulary).encode, end_id.to_bytes(4, "little")
-        number = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encode(text) + end
-                tokens = len(ids) // 4
-                for start in range(0, tokens, capacity):
-                    piece = ids[4 * start:4 * (start + capacity)]
-                    rows.append((number, doc_id, start, len(piece) // 4, zlib.crc32(piece), tokens))
-                    number += 1
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
-                                                 names=["piece", "doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        end, number = end_id.to_bytes(4, "little"), TaskContext.get().partitionId() << 33
+        with worker_encoder(vocabulary) as encoder:
+            for batch in batches:
+                rows = []
+                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    ids = encoder.encode(text) + end
+                    tokens = len(ids) // 4
+                    for start in range(0, tokens, capacity):
+                        piece = ids[4 * start:4 * (start + capacity)]
+                        rows.append((number, doc_id, start, len(piece) // 4, zlib.crc32(piece), tokens))
+                        number += 1
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
+                                                     names=["piece", "doc_id", "start", "length", "ids_crc32", "doc_tokens"])
     return cut
 
 

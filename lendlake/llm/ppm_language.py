@@ -30,7 +30,7 @@ from lendlake.llm.tables import kept_rows, map_batches
 ORDER = 4
 SAMPLE_TEXTS = 400
 UNKNOWN = "und"
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 # Text in a known language takes two to four bits a byte, foreign text more than six.
 FOREIGN_BITS = 6.0
 PREDICTED = "doc_id long, lang_pred string, score double, bits_per_byte double"
