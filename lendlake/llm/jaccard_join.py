@@ -137,15 +137,28 @@ def scanner(parts: int, words: int):
 
 
 def count_repeated(blocks: pd.DataFrame) -> pd.DataFrame:
-    """How many shingles of each set also occur in another block.  Only 32 bits
-    of each hash are compared: a chance match keeps a set that could go."""
+    """How many shingles of each set also occur in another block, packed as one row
+    for each batch of documents.  Only 32 bits of each hash are compared: a chance
+    match keeps a set that could go."""
     shingles = np.frombuffer(b"".join(blocks["shingles"]), "<u4")
     owners = np.concatenate([unpacked_owners(o, b) for o, b in zip(blocks["owners"], blocks["row"])])
     order = np.argsort(shingles, kind="stable")
     same = shingles[order][1:] == shingles[order][:-1]
     again = np.append(same, False) | np.append(False, same)
     rows, counts = np.unique(owners[order[again]], return_counts=True)
-    return pd.DataFrame({"first": rows[rows >= 0], "elsewhere": counts[rows >= 0]})
+    bases = np.unique(blocks["row"])
+    edges = np.append(np.searchsorted(rows, bases), len(rows))
+    packed = [(base, np.stack([rows[a:b] - base, counts[a:b]], axis=1).astype("<u4").tobytes())
+              for base, a, b in zip(bases.tolist(), edges, edges[1:]) if a < b]
+    return pd.DataFrame(packed, columns=["base", "counts"])
+
+
+def add_counts(key: tuple, packed: pd.DataFrame) -> pd.DataFrame:
+    """The counts of one batch's sets, over all blocks."""
+    place, count = np.frombuffer(b"".join(packed["counts"]), "<u4").reshape(-1, 2).astype(np.int64).T
+    total = np.bincount(place, count).astype(np.int64)
+    places = np.flatnonzero(total)
+    return pd.DataFrame({"first": key[0] + places, "elsewhere": total[places]})
 
 
 class Family:
@@ -245,8 +258,8 @@ def possible_sets(scanned: DataFrame, percent: int) -> tuple[DataFrame, DataFram
     """All different sets, and those that may have a partner."""
     firsts = scanned.filter("part = -1 AND first = row AND n_shingles > 0")
     elsewhere = (scanned.filter("part >= 0").select("part", "row", "shingles", "owners")
-                        .groupBy("part").applyInPandas(count_repeated, "first long, elsewhere long")
-                        .groupBy("first").agg(F.sum("elsewhere").alias("elsewhere")))
+                        .groupBy("part").applyInPandas(count_repeated, "base long, counts binary")
+                        .groupBy("base").applyInPandas(add_counts, "first long, elsewhere long"))
     enough = 100 * (F.col("repeated") + F.coalesce("elsewhere", F.lit(0))) >= percent * F.col("n_shingles")
     sets = (firsts.join(elsewhere, "first", "left").groupBy("set_a", "set_b")
                   .agg(F.min(F.struct("first", "doc_id")).alias("lead"), F.sum("copies").alias("copies"),
