@@ -292,7 +292,7 @@ def shingles_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     found = docs.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"), "text")
     return (map_batches(found, read, "set_a long, set_b long, shingles array<long>")
-                 .join(wanted, ["set_a", "set_b"]).select("set", "copies", "shingles").dropDuplicates(["set"]))
+                 .join(wanted, ["set_a", "set_b"]).dropDuplicates(["set_a", "set_b"]).select("set", "copies", "shingles"))
 
 
 def families(sets: DataFrame, percent: int) -> DataFrame:
@@ -312,8 +312,8 @@ def families(sets: DataFrame, percent: int) -> DataFrame:
 
 def family_links(sets: DataFrame, family: DataFrame, percent: int, block_shingles: int) -> DataFrame:
     """(set, links, root) from the join of each family or pair of its blocks."""
-    sized = sets.join(family, "set")
-    blocks = (sized.groupBy("family").agg(F.ceil(F.sum(F.size("shingles")) / block_shingles).alias("blocks"), F.count("*").alias("sets"))
+    sized = sets.select("set", F.size("shingles").alias("n")).join(family, "set")
+    blocks = (sized.groupBy("family").agg(F.ceil(F.sum("n") / block_shingles).alias("blocks"), F.count("*").alias("sets"))
                    .filter("sets > 1"))
     own = F.pmod(F.xxhash64("set"), F.col("blocks"))
     # A block meets itself and every other block of its family once.
@@ -321,7 +321,9 @@ def family_links(sets: DataFrame, family: DataFrame, percent: int, block_shingle
                   .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                   .withColumn("task", F.xxhash64("family", F.least("own", "other"), F.greatest("own", "other")))
                   .withColumn("side", F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)))
-    return (tasks.select("task", "set", "side", "copies", "shingles").repartition("task").sortWithinPartitions("task", "set")
+    # The shingles themselves travel only once the tasks are known.
+    return (tasks.select("task", "set", "side").join(sets, "set").select("task", "set", "side", "copies", "shingles")
+                 .repartition("task").sortWithinPartitions("task", "set")
                  .mapInArrow(family_joiner(percent), "set long, links long, root long"))
 
 
