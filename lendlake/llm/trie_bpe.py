@@ -56,8 +56,9 @@ class TrieEncoder:
         self.rank = {(names[a], names[b]): n for n, (a, b) in enumerate(merges)}
         self.made_of = {names[a + b]: (names[a], names[b], n) for n, (a, b) in reversed(list(enumerate(merges)))}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         self.whole: dict[int, bool] = {}
+        self.edges: tuple[dict[int, list], dict[int, list]] = {}, {}
         self.words: dict[str, bytes] = {}    # " " + word
         self.units: dict[str, bytes] = {}    # exactly this text
 
@@ -65,78 +66,86 @@ class TrieEncoder:
         """The tokens that successively hold the first (side 0) or last (side 1)
         byte of ``token`` while it is merged, each with the rank of the merge
         that ends it."""
-        steps, until = [(token, NEVER)], NEVER
-        while token in self.made_of:
-            *parts, until = self.made_of[token]
-            token = parts[side]
-            steps.append((token, until))
-        return steps[::-1]
-
-    def stays_apart(self, left: int, right: int) -> bool:
-        """Whether merging ``left + right`` from bytes never joins them."""
+        known = self.edges[side].get(token)
+        if known is None:
+            parts = self.made_of.get(token)
+            known = [(token, NEVER)]
+            if parts:
+                *shorter, (inner, _) = self.edge(parts[side], side)
+                known = [*shorter, (inner, parts[2]), *known]
+            self.edges[side][token] = known
+        return known
+
+    def joined(self, left: int, right: int) -> tuple[int, int] | None:
+        """The two tokens by which merging ``left + right`` from bytes first joins
+        them; None if they stay apart."""
         lefts, rights, i, j = self.edge(left, 1), self.edge(right, 0), 0, 0
         while True:
             (a, a_ends), (b, b_ends) = lefts[i], rights[j]
-            joined = self.rank.get((a, b), NEVER)
+            rank = self.rank.get((a, b), NEVER)
             # Of equal merges the leftmost goes first.
-            if joined < a_ends and joined <= b_ends and joined < NEVER:
-                return False
+            if rank < a_ends and rank <= b_ends and rank < NEVER:
+                return a, b
             if a_ends == b_ends == NEVER:
-                return True
+                return None
             if a_ends <= b_ends:
                 i += 1
             else:
                 j += 1
 
     def is_whole(self, token: int) -> bool:
-        """Whether merging the bytes of ``token`` ends in ``token`` itself."""
+        """Whether merging the bytes of ``token`` ends in ``token`` itself: its two
+        parts must come about first, and then join."""
         known = self.whole.get(token)
         if known is None:
-            ids = [self.id_of[bytes([b])] for b in self.bytes_of[token]]
-            while len(ids) > 1:
-                rank, at = min((self.rank.get(pair, NEVER), n) for n, pair in enumerate(zip(ids, ids[1:])))
-                if rank == NEVER:
-                    break
-                ids[at:at + 2] = [self.id_of[self.bytes_of[ids[at]] + self.bytes_of[ids[at + 1]]]]
-            known = self.whole[token] = ids == [token]
+            left, right, _ = self.made_of.get(token, (None, None, None))
+            known = self.whole[token] = left is None or (
+                self.is_whole(left) and self.is_whole(right) and self.joined(left, right) == (left, right))
         return known
 
-    def last_token(self, word: bytes, end: int, last: list[int]) -> int:
-        """The last token of ``word[:end]``, given those of all shorter prefixes."""
-        id_of, apart = self.id_of, self.apart
-        # Exactly one start is right; most often it is that of the shorter
-        # prefix's last token or a later one.
-        likely = end - 1 - len(self.bytes_of[last[-1]]) if end > 1 else 0
+    def follows(self, left: int, token: int) -> bool:
+        """Whether ``token`` can be the next one after ``left``, or the first after -1."""
+        return self.is_whole(token) and (left < 0 or self.joined(left, token) is None)
+
+    def last_token(self, word: bytes, end: int, last: list[int], likely: int) -> tuple[int, int]:
+        """The last token of ``word[:end]`` and its start, given the last tokens of
+        all shorter prefixes.  Exactly one start is right; most often it is
+        ``likely``, that of the shorter prefix's last token, or a later one."""
+        token_at, known = self.id_of.get, self.apart.get
         for start in chain(range(likely, end), range(likely - 1, max(0, end - self.longest) - 1, -1)):
-            token = id_of.get(word[start:end])
+            token = token_at(word[start:end])
             if token is None:
                 continue
-            if start == 0:
-                if self.is_whole(token):
-                    return token
-                continue
-            pair = last[start], token
-            kept = apart.get(pair)
+            pair = last[start] << 32 | token
+            kept = known(pair)
             if kept is None:
-                kept = apart[pair] = self.is_whole(token) and self.stays_apart(*pair)
+                kept = self.apart[pair] = self.follows(last[start], token)
             if kept:
-                return token
+                return token, start
         raise ValueError(f"the vocabulary lacks a byte of {word!r}")
 
     def walk(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         """Ids of each word, in the order of a depth-first walk of their trie."""
-        before, last = b"", [-1]
+        token_at, known = self.id_of.get, self.apart.get
+        # By prefix length: its last token and where that starts.
+        before, last, starts = b"", [-1], [0]
         for word in sorted(words):
             shared, most = 0, min(len(before), len(word))
             while shared < most and before[shared] == word[shared]:
                 shared += 1
-            del last[shared + 1:]
+            del last[shared + 1:], starts[shared + 1:]
+            start = starts[shared]
             for end in range(shared + 1, len(word) + 1):
-                last.append(self.last_token(word, end, last))
+                # Most bytes lengthen the last token; the others need a search.
+                token = token_at(word[start:end])
+                if token is None or not known(last[start] << 32 | token):
+                    token, start = self.last_token(word, end, last, start)
+                last.append(token)
+                starts.append(start)
             ids, end = [], len(word)
             while end:
                 ids.append(last[end])
-                end -= len(self.bytes_of[last[end]])
+                end = starts[end]
             before = word
             yield word, ids[::-1]
 
@@ -159,7 +168,8 @@ class TrieEncoder:
         self.units.update((s, array("I", [i]).tobytes()) for s, i in self.special.items())
         words = {w for _, rest in plans for w in rest if w not in self.words}
         exact = {u for units, _ in plans for u in units if u not in self.units}
-        cuts = {w: UNITS(" " + w) for w in words}
+        # Plain letters are one unit with the space before them.
+        cuts = {w: [" " + w] if w.isascii() and w.isalpha() else UNITS(" " + w) for w in words}
         new = {u for own in cuts.values() for u in own if u not in self.units} | exact
         self.units.update((word.decode(), array("I", ids).tobytes())
                           for word, ids in self.walk([u.encode() for u in new]))
