@@ -5,7 +5,7 @@ drawn by a hash; then, in rounds of Spark joins, every *community* of linked
 documents looks up which shard holds most of it, and its members move there as
 long as that shard has room.  The room is shared out by a hash of the community,
 so all its members decide alike without meeting in one task.  A group of copies
-larger than a part of a shard is split into several communities first.
+larger than a whole shard is split into several communities first.
 
 A last step makes the sizes exact: each shard keeps as many documents as its
 quota, documents without links leaving first, and those that left fill the shards
@@ -28,8 +28,6 @@ from lendlake.llm.tables import stored
 SHARDS = 40
 ROUNDS = 6
 ROW_OVERHEAD = 16
-# A community takes at most this part of a shard, so that shards can fill up.
-COMMUNITY_PART = 0.25
 BUCKET_ROWS = 20_000
 
 
@@ -53,7 +51,7 @@ def text_rows(docs: DataFrame) -> DataFrame:
                        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("link"))
 
 
-def communities(rows: DataFrame, most_rows: float) -> DataFrame:
+def communities(rows: DataFrame, most_rows: int) -> DataFrame:
     """Linked rows with their community and a first shard."""
     groups = rows.groupBy("link").agg(F.count("*").alias("n")).filter("n > 1")
     part = F.pmod(F.xxhash64("row"), F.ceil(F.col("n") / F.lit(most_rows)))
@@ -123,7 +121,7 @@ def balanced_shards(docs: DataFrame, folder: str, shards: int = SHARDS, rounds:
     rows = stored(text_rows(docs), f"{folder}/rows")
     total = rows.count()
     quota = total / shards
-    linked = propagate(communities(rows, max(1.0, COMMUNITY_PART * quota)), shards, quota, rounds, folder)
+    linked = propagate(communities(rows, max(1, -(-total // shards))), shards, quota, rounds, folder)
     drawn = F.pmod(F.xxhash64("row", F.lit(1)), F.lit(shards)).cast("int")
     labelled = (rows.select("row").join(linked, "row", "left")
                     .select("row", "community", F.coalesce("shard", drawn).alias("shard")))

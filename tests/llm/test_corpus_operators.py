@@ -181,6 +181,21 @@ def test_shards_are_even_and_keep_copies_together(spark, docs, empty):
     assert sum(len(s) == 1 for s in pairs.values()) >= 50
 
 
+def shards_by_text(spark, texts, shards):
+    """The number of rows in each shard, by text."""
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held = defaultdict(Counter)
+    for r in sharding.balanced_shards(table, folder(table), shards=shards).collect():
+        held[texts[r.doc_id]][r.shard] += 1
+    return held
+
+
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    texts = [f"g{n // 2}" for n in range(100)] + [f"s{n}" for n in range(100, 200)]
+    held = shards_by_text(spark, texts, shards=40)
+    assert sum(len(held[f"g{n}"]) == 1 for n in range(50)) >= 45
+
+
 def test_nearest_equals_brute_force(spark, docs):
     draw = np.random.default_rng(2)
     vectors = [(n, v.tolist()) for n, v in enumerate(draw.normal(size=(300, 8)))]
