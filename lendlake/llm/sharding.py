@@ -1,18 +1,16 @@
-"""Even shards that keep linked documents together, by label propagation.
+"""Even shards that keep documents with equal texts together.
 
-Documents with equal texts are linked.  Each linked document starts in a shard
-drawn by a hash; then, in rounds of Spark joins, every *community* of linked
-documents looks up which shard holds most of it, and its members move there as
-long as that shard has room.  The room is shared out by a hash of the community,
-so all its members decide alike without meeting in one task.  A group of copies
-larger than a whole shard is split into several communities first.
+Documents with equal texts form a *group*; any other document is a group of its
+own.  All rows are numbered along one line, the largest groups first.  How many
+groups there are of each size is a short table, from which a plan is made: it
+gives every stretch of the line its shard and its first slot there.
 
-A last step makes the sizes exact: each shard keeps as many documents as its
-quota, documents without links leaving first, and those that left fill the shards
-with room in order.  Row counts then differ by one at most (law ``rows``).
-
-Numbers within a shard come from counts of small buckets, never from one window
-over a whole shard.
+The plan seats groups whole, the largest first, each in the shard with most room.
+If some do not fit that way, it also tries the first shard with room for each, and
+keeps the plan that leaves fewer rows.  A group larger than a shard fills whole
+shards, and its rest is seated like a smaller group.  Groups that fit nowhere whole
+are cut to the room that is left; single documents fill the gaps.  Every shard gets
+exactly its quota, so row counts differ by one at most (law ``rows``).
 
 Defined cases: a null text counts as empty; its size is 16.  Rows are placed one
 by one, also when their doc_id is null or repeated.
@@ -20,27 +18,21 @@ by one, also when their doc_id is null or repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.tables import stored
+from lendlake.operators.keys import index_rows
 
 SHARDS = 40
-ROUNDS = 6
 ROW_OVERHEAD = 16
-BUCKET_ROWS = 20_000
-
-
-def fraction(*columns: Column | str) -> Column:
-    """A hash of the columns, as a number from 0 to 1."""
-    return F.pmod(F.xxhash64(*columns), F.lit(1 << 20)) / F.lit(float(1 << 20))
-
-
-def before(value: str, *order: str, within: str | None = None) -> Column:
-    """Sum of ``value`` over the rows before this one; for small tables."""
-    window = Window.partitionBy(within) if within else Window.partitionBy()
-    rows = window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(rows), F.lit(0))
+# A stretch of the line from ``start`` to before ``end``, within the groups of ``n`` rows.
+SEATS = pa.schema([("n", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("shard", pa.int32()), ("slot", pa.int64())])
+Seat = tuple[int, int, int, int, int]
 
 
 def text_rows(docs: DataFrame) -> DataFrame:
@@ -51,80 +43,94 @@ def text_rows(docs: DataFrame) -> DataFrame:
                        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("link"))
 
 
-def communities(rows: DataFrame, most_rows: int) -> DataFrame:
-    """Linked rows with their community and a first shard."""
-    groups = rows.groupBy("link").agg(F.count("*").alias("n")).filter("n > 1")
-    part = F.pmod(F.xxhash64("row"), F.ceil(F.col("n") / F.lit(most_rows)))
-    return rows.join(groups, "link").select("row", F.xxhash64("link", part).alias("community"))
-
-
-def propagate(linked: DataFrame, shards: int, quota: float, rounds: int, folder: str) -> DataFrame:
-    """Move communities towards the shard that holds most of them."""
-    linked = stored(linked.withColumn("shard", F.pmod(F.xxhash64("row", F.lit(1)), F.lit(shards)).cast("int")),
-                    f"{folder}/labels-0")
-    for turn in range(1, rounds + 1):
-        held = linked.groupBy("community", "shard").agg(F.count("*").alias("n"))
-        # The largest part wins; a hash settles ties, so they spread evenly.
-        wish = (held.groupBy("community")
-                    .agg(F.max(F.struct("n", F.xxhash64("community", "shard", F.lit(turn)), "shard")).alias("most"),
-                         F.sum("n").alias("total"))
-                    .select("community", F.col("most.shard").alias("wish"), "total", F.col("most.n").alias("there")))
-        coming = wish.groupBy("wish").agg(F.sum(F.col("total") - F.col("there")).alias("coming"))
-        load = linked.groupBy("shard").agg(F.count("*").alias("load"))
-        room = (coming.join(load, coming["wish"] == load["shard"], "left")
-                      .select("wish", ((F.lit(quota) - F.coalesce("load", F.lit(0)))
-                                       / F.greatest("coming", F.lit(1))).alias("share")))
-        moves = (wish.filter("there < total").join(room, "wish")
-                     .filter(fraction("community", F.lit(turn)) < F.col("share")).select("community", "wish"))
-        joined = linked.join(moves, "community", "left")
-        after = stored(joined.select("row", "community", F.coalesce("wish", "shard").alias("shard"),
-                                     (F.col("wish") != F.col("shard")).alias("moved")), f"{folder}/labels-{turn}")
-        linked = after.drop("moved")
-        if after.filter("moved").isEmpty():
-            break
-    return linked
-
-
-def settle(labelled: DataFrame, shards: int, total: int, folder: str) -> DataFrame:
-    """Exact quotas: rows beyond a shard's quota fill the shards with room."""
-    buckets = max(1, total // (shards * BUCKET_ROWS))
-    labelled = labelled.withColumn("bucket", F.when(F.col("community").isNull(), buckets).otherwise(0)
-                                   + F.floor(fraction(F.coalesce("community", "row")) * buckets))
-    counts = labelled.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
-    starts = counts.select("shard", "bucket", before("n", "bucket", within="shard").alias("bucket_start"))
-    place = Window.partitionBy("shard", "bucket").orderBy("community", "row")
-    numbered = stored(labelled.join(starts, ["shard", "bucket"])
-                              .withColumn("slot", F.col("bucket_start") + F.row_number().over(place) - 1)
-                              .drop("bucket", "bucket_start"), f"{folder}/numbered")
-    quota = F.lit(total // shards) + (F.col("shard") < total % shards).cast("int")
-    loads = numbered.groupBy("shard").agg(F.count("*").alias("load"))
-    every = labelled.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
-    loads = (every.join(loads, "shard", "left").select("shard", F.coalesce("load", F.lit(0)).alias("load"), quota.alias("quota"))
-                  .withColumns({"spare": F.greatest(F.col("load") - F.col("quota"), F.lit(0)),
-                                "room": F.greatest(F.col("quota") - F.col("load"), F.lit(0))}))
-    loads = stored(loads.withColumns({"spare_start": before("spare", "shard"), "room_start": before("room", "shard")}),
-                   f"{folder}/loads")
-    ranked = numbered.join(loads, "shard")
-    stay = ranked.filter("slot < quota")
-    leave = ranked.filter("slot >= quota").withColumn("place", F.col("spare_start") + F.col("slot") - F.col("quota"))
-    gaps = loads.filter("room > 0").select(F.col("shard").alias("to"), F.col("load").alias("to_load"),
-                                           F.col("room_start").alias("from_place"),
-                                           (F.col("room_start") + F.col("room")).alias("to_place"))
-    filled = (leave.join(gaps, (F.col("place") >= F.col("from_place")) & (F.col("place") < F.col("to_place")))
-                   .withColumns({"shard": F.col("to"), "slot": F.col("to_load") + F.col("place") - F.col("from_place")}))
-    return stay.select("row", "shard", "slot").unionByName(filled.select("row", "shard", "slot"))
-
-
-def balanced_shards(docs: DataFrame, folder: str, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def most_room(room: np.ndarray, size: int, count: int) -> np.ndarray:
+    """How many of ``count`` groups each shard gets if each group in turn goes to
+    the shard with most room, as long as it fits."""
+    low, high = 0, int(room.max())
+    while low < high:       # the least room that all shards can keep
+        middle = (low + high) // 2
+        if (np.maximum(room - middle, 0) // size).sum() <= count:
+            high = middle
+        else:
+            low = middle + 1
+    taken = np.maximum(room - low, 0) // size
+    after = room - taken * size
+    last = np.argsort(-after, kind="stable")[:count - taken.sum()]
+    taken[last[after[last] >= size]] += 1
+    return taken
+
+
+def first_room(room: np.ndarray, size: int, count: int) -> np.ndarray:
+    """How many of ``count`` groups each shard gets if the first ones fill up first."""
+    fits = room // size
+    return np.clip(count - (np.cumsum(fits) - fits), 0, fits)
+
+
+def seated(pieces: list[tuple[int, int, int, int]], quotas: np.ndarray,
+           share: Callable[[np.ndarray, int, int], np.ndarray]) -> tuple[int, list[Seat]]:
+    """Rows of groups that fit nowhere whole, and the seats of all rows."""
+    room, seats, left = quotas.copy(), [], []
+
+    def seat(n: int, start: int, rows: int, shard: int) -> int:
+        seats.append((n, start, start + rows, int(shard), int(quotas[shard] - room[shard])))
+        room[shard] -= rows
+        return start + rows
+
+    def share_out(size: int, count: int, start: int, n: int) -> None:
+        taken = share(room, size, count)
+        for shard in np.flatnonzero(taken):
+            start = seat(n, start, int(taken[shard]) * size, shard)
+        left.extend((n, start + k * size, size) for k in range(count - int(taken.sum())))
+
+    for piece in pieces:
+        if piece[0] > 1:
+            share_out(*piece)
+    cut, left = left, []
+    for n, start, rows in cut:
+        while rows:
+            shard = room.argmax()
+            part = min(rows, int(room[shard]))
+            start, rows = seat(n, start, part, shard), rows - part
+    for piece in pieces:
+        if piece[0] == 1:
+            share_out(*piece)
+    return sum(rows for *_, rows in cut), seats
+
+
+def plan(groups: dict[int, int], shards: int) -> list[Seat]:
+    """Seats for all rows, from the number of groups of each size."""
+    total = sum(n * count for n, count in groups.items())
+    quotas = total // shards + (np.arange(shards) < total % shards)
+    pieces, start = [], 0
+    for n, count in sorted(groups.items(), reverse=True):
+        if n <= quotas.max():
+            pieces.append((n, count, start, n))
+        else:
+            part = max(1, total // shards)
+            for at in range(start, start + n * count, n):
+                pieces += [(part, n // part, at, n), (n % part, 1, at + n - n % part, n)]
+        start += n * count
+    pieces = sorted((p for p in pieces if p[0]), reverse=True)
+    left, seats = seated(pieces, quotas, most_room)
+    if left:
+        left, seats = min((left, seats), seated(pieces, quotas, first_room), key=lambda found: found[0])
+    return seats
+
+
+def balanced_shards(docs: DataFrame, folder: str, shards: int = SHARDS) -> DataFrame:
     """A shard and a slot for each row of ``docs``: doc_id, size, text_crc32,
     law, shard, slot and grown_shard (null under this law)."""
     rows = stored(text_rows(docs), f"{folder}/rows")
-    total = rows.count()
-    quota = total / shards
-    linked = propagate(communities(rows, max(1, -(-total // shards))), shards, quota, rounds, folder)
-    drawn = F.pmod(F.xxhash64("row", F.lit(1)), F.lit(shards)).cast("int")
-    labelled = (rows.select("row").join(linked, "row", "left")
-                    .select("row", "community", F.coalesce("shard", drawn).alias("shard")))
-    return (rows.join(settle(labelled, shards, total, folder), "row")
+    copies = stored(rows.groupBy("link").agg(F.count("*").alias("n")).filter("n > 1"), f"{folder}/copies")
+    # Sizes that differ add up to the rows at most, so there are few of them.
+    groups = {r.n: r.groups for r in copies.groupBy("n").agg(F.count("*").alias("groups")).collect()}
+    single = rows.count() - sum(n * count for n, count in groups.items())
+    seats = plan(groups | ({1: single} if single else {}), shards)
+    sized = rows.join(copies, "link", "left").withColumn("n", F.coalesce("n", F.lit(1)))
+    line = index_rows(sized.withColumn("order", -F.col("n")), ["order", "link", "row"], "place", f"{folder}/line")
+    columns = zip(*seats) if seats else [[]] * len(SEATS)
+    seats = docs.sparkSession.createDataFrame(pa.table([pa.array(c, f.type) for c, f in zip(columns, SEATS)], schema=SEATS))
+    place = F.col("place") - 1
+    return (line.join(seats, "n").filter((place >= F.col("start")) & (place < F.col("end")))
                 .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
-                        F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")))
+                        (F.col("slot") + place - F.col("start")).alias("slot"), F.lit(None).cast("int").alias("grown_shard")))

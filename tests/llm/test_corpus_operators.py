@@ -193,7 +193,26 @@ def shards_by_text(spark, texts, shards):
 def test_groups_that_fit_a_shard_stay_whole(spark):
     texts = [f"g{n // 2}" for n in range(100)] + [f"s{n}" for n in range(100, 200)]
     held = shards_by_text(spark, texts, shards=40)
-    assert sum(len(held[f"g{n}"]) == 1 for n in range(50)) >= 45
+    assert all(len(held[f"g{n}"]) == 1 for n in range(50))
+
+
+def test_groups_gather_where_every_row_has_a_copy(spark):
+    texts = ["large"] * 130 + [f"g{n // 30}" for n in range(120)] + [f"p{n // 2}" for n in range(150)]
+    held = shards_by_text(spark, texts, shards=8)
+    assert sorted(held.pop("large").values()) == [30, 50, 50]
+    assert all(len(shards) == 1 for shards in held.values())
+
+
+def test_shard_plans_cover_the_line():
+    draw = random.Random(13)
+    for _ in range(300):
+        groups = {draw.randint(1, 40): draw.randint(1, 30) for _ in range(draw.randint(1, 6))}
+        shards, total = draw.randint(1, 50), sum(n * count for n, count in groups.items())
+        seats = sorted(sharding.plan(groups, shards), key=lambda seat: seat[1])
+        assert [start for _, start, *_ in seats] == [0, *(end for _, _, end, *_ in seats[:-1])] and seats[-1][2] == total
+        slots = Counter((shard, slot + k) for _, start, end, shard, slot in seats for k in range(end - start))
+        quotas = [total // shards + (shard < total % shards) for shard in range(shards)]
+        assert slots == Counter((shard, k) for shard, quota in enumerate(quotas) for k in range(quota))
 
 
 def test_nearest_equals_brute_force(spark, docs):
