@@ -2,7 +2,8 @@
 
 A text becomes a sequence of known sentences: it is cut at line and sentence
 ends, each sentence is normalised (lower case, words only, years and names of
-copyright holders dropped) and looked up in a table of licence sentences.  Rules
+copyright holders dropped) and looked up in a table of licence sentences.  Where one
+known sentence begins another, the longer one counts.  Rules
 then say which sequences make up a licence: the sentences of a rule must follow
 each other in order, with at most ``GAP`` other sentences in between.  Of rules
 that end in the same place the longest counts.
@@ -49,6 +50,21 @@ SENTENCES = {
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
     "cc0-notice": "This work is dedicated to the public domain under CC0 1.0.",
     "rights-reserved": "All rights reserved.",
+    "apache-title": "Apache License Version 2.0, January 2004",
+    "cc0-title": "CC0 1.0 Universal",
+    "library-free": "This library is free software;",
+    "library-hope": "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement:",
+    "bsd-endorsement": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-endorsement-any": "Neither the name of the copyright holder nor the names of contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-endorsement-author": "The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission.",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    "unlicense-grant": "This is free and unencumbered software released into the public domain.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    "boost-title": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "boost-notice": "Distributed under the Boost Software License, Version 1.0.",
+    "epl2-header": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
 }
 
 # Licences and the sentences, in order, that declare them.
@@ -71,43 +87,123 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
     ("CC0-1.0", ["cc0-notice"]),
     ("all-rights-reserved", ["rights-reserved"]),
+    ("Apache-2.0", ["apache-title"]),
+    ("CC0-1.0", ["cc0-title"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising"]),
+    *((licence, ["bsd-grant", "bsd-source", "bsd-binary", *more, endorsement])
+      for licence, more in (("BSD-4-Clause", ["bsd-advertising"]), ("BSD-3-Clause", []))
+      for endorsement in ("bsd-endorsement", "bsd-endorsement-any", "bsd-endorsement-author")),
+    ("ISC", ["isc-grant-and"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Unlicense", ["unlicense-grant"]),
+    ("Zlib", ["zlib-grant"]),
+    ("BSL-1.0", ["boost-title"]),
+    ("BSL-1.0", ["boost-notice"]),
+    ("EPL-2.0", ["epl2-header"]),
 ]
 
+# The GNU licences share their wording: prefix of the sentences, identifier, name and version.
+GNU = [
+    ("gpl1", "GPL-1.0", "GNU General Public License", "1"),
+    ("gpl2", "GPL-2.0", "GNU General Public License", "2"),
+    ("gpl3", "GPL-3.0", "GNU General Public License", "3"),
+    ("lgpl2", "LGPL-2.0", "GNU Library General Public License", "2"),
+    ("lgpl21", "LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("lgpl3", "LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("agpl3", "AGPL-3.0", "GNU Affero General Public License", "3"),
+]
+for key, identifier, title, version in GNU:
+    terms = f"you can redistribute it and/or modify it under the terms of the {title}"
+    published = "as published by the Free Software Foundation"
+    SENTENCES |= {
+        f"{key}-notice": f"This work is licensed under the {title}, version {version}.",
+        f"{key}-terms": f"{terms} {published}, either version {version} of the License, or (at your option) any later version.",
+        f"{key}-terms-short": f"{terms} {published}, either version {version}, or (at your option) any later version.",
+        f"{key}-only": f"{terms} {published}, version {version} of the License.",
+        f"{key}-only-short": f"{terms} {published}, version {version}.",
+        f"{key}-only-named": f"{terms} version {version} {published}.",
+    }
+    RULES.append((f"{identifier}-only", [f"{key}-notice"]))
+    for wording in ("terms", "terms-short", "only", "only-short", "only-named"):
+        licence = f"{identifier}-{'or-later' if wording.startswith('terms') else 'only'}"
+        RULES.append((licence, [f"{key}-{wording}"]))
+        for work in ("gpl", "library"):
+            RULES += [(licence, [f"{work}-free", f"{key}-{wording}"]),
+                      (licence, [f"{work}-free", f"{key}-{wording}", f"{work}-hope"])]
+
+# Short notices, as project descriptions word them.
+NAMES = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "ISC": ["ISC License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
+    "Unlicense": ["Unlicense"],
+    **{f"{identifier}-only": [f"{title} v{version}", f"{title}, version {version}"] for _, identifier, title, version in GNU},
+    **{f"CC-{kind}-4.0": [f"Creative Commons {title} 4.0 International License"] for kind, title in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))},
+}
+OPENINGS = ["Licensed under the", "Released under the", "This project is licensed under the",
+            "This software is licensed under the", "This work is licensed under the", "This work is licensed under a"]
+
 SENTENCE = re.compile(r"(?:[^\n.;:!?]|[.;:!?](?!\s|$))+")
 WORDS = re.compile(r"\w+").findall
 FOUND = "doc_id long, licence string, start long, end long, sentences array<string>"
 
 
-def normalised(sentence: str) -> str:
+# Where licence sentences name the copyright holder, also while the name is still
+# being read, and the years and holder before a reservation of rights.
+HOLDER = re.compile(r"(?<=^neither the name of)(?: \w+){1,16}?(?= nor\b|$)"
+                    r"|(?<=^the name of)(?: \w+){1,16}?(?= may not be used\b|$)"
+                    r"|^(?:c )?copyright(?: \w+){1,24}? (?=all rights reserved$)")
+
+
+def plain_words(sentence: str) -> str:
     return " ".join(WORDS(sentence.lower()))
 
 
+def normalised(sentence: str) -> str:
+    return HOLDER.sub("", plain_words(sentence))
+
+
 KNOWN = {normalised(s): name for name, s in SENTENCES.items()}
+for licence, titles in NAMES.items():
+    for number, notice in enumerate(f"{opening} {title}." for title in titles for opening in OPENINGS):
+        name = f"{licence.lower()}-short-{number}"
+        if KNOWN.setdefault(normalised(notice), name) == name:
+            SENTENCES[name] = notice
+            RULES.append((licence, [name]))
 
 
-def known_sentences(text: str) -> list[tuple[int, str, int, int]]:
-    """Number, identifier and span of each licence sentence of ``text``.  A long
+def known_sentences(text: str) -> list[tuple[int, int, str, int, int]]:
+    """First and last piece, identifier and span of each licence sentence of ``text``.  A long
     sentence may run over several lines, so a line that is not known itself is
     tried together with the next ones."""
     spans = [m.span() for m in SENTENCE.finditer(text)]
     found, at = [], 0
     while at < len(spans):
-        start, end = spans[at]
-        words, last = normalised(text[start:end]), at
-        name = KNOWN.get(words)
-        while name is None and words and last + 1 < len(spans) and words in BEGINNINGS:
-            last += 1
-            end = spans[last][1]
-            words = f"{words} {normalised(text[spans[last][0]:end])}".strip()
-            name = KNOWN.get(words)
+        start, words, name, last = spans[at][0], "", None, at
+        for n in range(at, len(spans)):
+            words = f"{words} {plain_words(text[slice(*spans[n])])}".strip()
+            sentence = HOLDER.sub("", words)
+            if sentence in KNOWN:
+                name, last = KNOWN[sentence], n
+            if sentence not in BEGINNINGS:
+                break
         if name is not None:
-            found.append((last, name, start + len(text[start:end]) - len(text[start:end].lstrip()), end))
-        at = last + 1 if name is not None else at + 1
+            end = spans[last][1]
+            found.append((at, last, name, start + len(text[start:end]) - len(text[start:end].lstrip()), end))
+        at = last + 1
     return found
 
 
 # Every beginning, in whole words, of a known sentence.
 BEGINNINGS = {" ".join(words[:n]) for words in map(str.split, KNOWN) for n in range(1, len(words))}
+# The rules by their first sentence.
+RULES_FROM = {first: [r for r in RULES if r[1][0] == first] for first in SENTENCES}
 
 
 def matches(text: str | None) -> list[tuple[str, int, int, list[str]]]:
@@ -115,11 +211,11 @@ def matches(text: str | None) -> list[tuple[str, int, int, list[str]]]:
     known, found, at = known_sentences(text or ""), [], 0
     while at < len(known):
         best: tuple[str, list[int]] | None = None
-        for licence, rule in RULES:
-            taken = [at] if known[at][1] == rule[0] else []
-            for wanted in rule[1:] if taken else ():
-                near = (n for n in range(taken[-1] + 1, len(known)) if known[n][0] - known[taken[-1]][0] <= GAP + 1)
-                following = next((n for n in near if known[n][1] == wanted), None)
+        for licence, rule in RULES_FROM.get(known[at][2], ()):
+            taken = [at]
+            for wanted in rule[1:]:
+                near = (n for n in range(taken[-1] + 1, len(known)) if known[n][0] - known[taken[-1]][1] <= GAP + 1)
+                following = next((n for n in near if known[n][2] == wanted), None)
                 if following is None:
                     taken = []
                     break
@@ -128,7 +224,7 @@ def matches(text: str | None) -> list[tuple[str, int, int, list[str]]]:
                 best = licence, taken
         if best:
             licence, taken = best
-            found.append((licence, known[taken[0]][2], known[taken[-1]][3], [known[n][1] for n in taken]))
+            found.append((licence, known[taken[0]][3], known[taken[-1]][4], [known[n][2] for n in taken]))
             at = taken[-1]
         at += 1
     return found

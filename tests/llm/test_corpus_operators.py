@@ -6,6 +6,7 @@ All texts are made up for these tests.
 import hashlib
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -283,6 +284,30 @@ def test_licence_rules(spark):
     assert texts[0][first.start:first.end] == "Released under the MIT License"
 
 
+def test_common_licences():
+    def found(*sentences):
+        text = "\n".join(f" * {line}" for s in sentences for line in textwrap.wrap(licences.SENTENCES.get(s, s), 70))
+        return [licence for licence, *_ in licences.matches(text)]
+
+    bsd = ["bsd-grant", "1.", "bsd-source", "2.", "bsd-binary"]
+    assert found(*bsd) == ["BSD-2-Clause"]
+    assert found(*bsd, "3.", "bsd-endorsement") == ["BSD-3-Clause"]
+    holder = licences.SENTENCES["bsd-endorsement"].replace("the copyright holder", "Example Works Inc. of Sampletown")
+    assert found(*bsd, "3.", holder) == ["BSD-3-Clause"]
+    gnu = "is free software; you can redistribute it and/or modify it under the terms of the GNU"
+    by = "as published by the Free Software Foundation;"
+    later = "of the License, or (at your option) any later version."
+    assert found(f"This program {gnu} General Public License {by} either version 2 {later}") == ["GPL-2.0-or-later"]
+    assert found(f"This program {gnu} General Public License {by} version 2 of the License.") == ["GPL-2.0-only"]
+    assert found(f"This library {gnu} Lesser General Public License {by} either version 2.1 {later}") == ["LGPL-2.1-or-later"]
+    assert found(f"Example {gnu} Affero General Public License {by} either version 3 {later}") == ["AGPL-3.0-or-later"]
+    assert found("This is free and unencumbered software released into the public domain.") == ["Unlicense"]
+    assert found("isc-grant") == ["ISC"] and found("0bsd-grant") == ["0BSD"]
+    assert found("Copyright (c) 2001-2003 Example Works, all rights reserved.") == ["all-rights-reserved"]
+    assert found("This project is licensed under the MIT License.") == ["MIT"]
+    assert found("Neither the name of the game nor its rules were known.") == []
+
+
 def test_empty_tables(spark, empty):
     path = vocabulary("byte_bpe_50k.json")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
