@@ -31,7 +31,7 @@ ORDER = 4
 SAMPLE_TEXTS = 400
 UNKNOWN = "und"
 BLOCK_BYTES = 1 << 18
-# Text in a known language takes two to four bits a byte, foreign text more than six.
+# Letters in a known language take two to four bits a byte, foreign ones more than six.
 FOREIGN_BITS = 6.0
 PREDICTED = "doc_id long, lang_pred string, score double, bits_per_byte double"
 
@@ -148,34 +148,52 @@ def sample_texts(docs: DataFrame, learn_from: Column, texts: int = SAMPLE_TEXTS)
     return {lang: group["text"].tolist() for lang, group in rows.groupby("lang")}
 
 
-def total_bits(model: ContextModel, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Code length of each text in each language, worked out a block at a time."""
-    total = np.zeros((len(starts), len(model.languages)))
+def word_letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes are letters of words.  ASCII letters in one piece with a digit
+    belong to a key or an identifier, not to a word."""
+    space, small = data <= 32, data | 32
+    first = np.flatnonzero(np.append(True, space[1:] != space[:-1]))
+    coded = np.logical_or.reduceat((data >= 48) & (data <= 57), first)
+    coded = np.repeat(coded, np.diff(np.append(first, len(data))))
+    return (data >= 128) | ((small >= 97) & (small <= 122) & ~coded)
+
+
+def total_bits(model: ContextModel, data: np.ndarray, starts: np.ndarray,
+               ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Code length of each text in each language, the same for its words' letters
+    alone, and the number of these; worked out a block at a time."""
+    width, letters = len(model.languages), word_letters(data)
+    total = np.zeros((len(starts), 2 * width + 1))
     # Even stretches are texts; odd ones lie between them and are left out.
     edges = np.stack([starts, ends], axis=1).ravel()
     for at in range(model.order, len(data), BLOCK_BYTES):
         block = data[at - model.order:at + BLOCK_BYTES]
         bits = model.bits(block)[model.order:]
+        letter = letters[at:at + len(bits), None].astype(np.float32)
+        bits = np.concatenate([bits, bits * letter, letter], axis=1)
         stretch = np.searchsorted(edges, np.arange(at, at + len(bits)), side="right") - 1
         first = np.flatnonzero(np.append(True, stretch[1:] != stretch[:-1]))
         sums, own = np.add.reduceat(bits, first, axis=0, dtype=np.float64), stretch[first]
         total[own[own % 2 == 0] // 2] += sums[own % 2 == 0]
-    return total
+    return total[:, :width], total[:, width:-1], total[:, -1]
 
 
-def judge(model: ContextModel | None, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Language, its posterior probability and its bits per byte, by text."""
-    languages, scores, rates = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.full(len(texts), 8.0)
+def judge(model: ContextModel | None, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Language, its posterior probability, its bits per byte and those per byte of
+    the words' letters, by text.  Without such letters the last two are the same."""
+    languages, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+    rates, letter_rates = np.full((2, len(texts)), 8.0)
     rows = [n for n, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]
     if rows:
         data, starts, ends = joined([texts[n] for n in rows], model.order)
-        total = total_bits(model, data, starts, ends)
-        least = total.min(axis=1)
+        total, in_letters, letters = total_bits(model, data, starts, ends)
+        least, best = total.min(axis=1), total.argmin(axis=1)
         scores[rows] = 1 / np.exp2(np.maximum(least[:, None] - total, -1000)).sum(axis=1)
         rates[rows] = least / (ends - starts)
-        for n, language in zip(rows, total.argmin(axis=1)):
+        letter_rates[rows] = np.where(letters > 0, in_letters[np.arange(len(rows)), best] / np.maximum(letters, 1), rates[rows])
+        for n, language in zip(rows, best):
             languages[n] = model.languages[language]
-    return languages, scores, rates
+    return languages, scores, rates, letter_rates
 
 
 def predicted(docs: DataFrame, model: ContextModel | None) -> DataFrame:
@@ -188,7 +206,7 @@ def predicted(docs: DataFrame, model: ContextModel | None) -> DataFrame:
             # A hundred texts at a time keep the tables of code lengths small.
             for at in range(0, batch.num_rows, 100):
                 part = batch.slice(at, 100)
-                columns = map(pa.array, judge(shared.value, part.column(1).to_pylist()))
+                columns = map(pa.array, judge(shared.value, part.column(1).to_pylist())[:3])
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns],
                                                  names=["doc_id", "lang_pred", "score", "bits_per_byte"])
 
@@ -197,11 +215,12 @@ def predicted(docs: DataFrame, model: ContextModel | None) -> DataFrame:
 
 def recognised_documents(docs: DataFrame, model: ContextModel | None, most_bits: float = FOREIGN_BITS) -> DataFrame:
     """The rows of ``docs``, all columns, in one of the model's languages: those
-    with letters whose code takes at most ``most_bits`` bits a byte."""
+    with letters whose code takes at most ``most_bits`` bits a byte.  Numbers and keys
+    do not count, as they look the same in every language."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def known(texts: list[str | None]) -> list[bool]:
-        languages, _, rates = judge(shared.value, texts)
+        languages, _, _, rates = judge(shared.value, texts)
         return [language != UNKNOWN and rate <= most_bits for language, rate in zip(languages, rates)]
 
     return kept_rows(docs, known)

@@ -250,6 +250,15 @@ def test_language_of_unseen_texts(spark, docs):
     assert {r.lang_pred for r in ppm_language.predicted(table, None).collect()} == {"und"}
 
 
+def test_numbers_and_keys_do_not_make_a_text_foreign(spark):
+    draw = random.Random(17)
+    model = ppm_language.train({"aa": [" ".join(draw.choices(WORDS, k=2000))]})
+    # The telephone number and the key are made up for this test.
+    texts = ["ban king ler so mu dan 0171 5550 9381 2746 key_Xq7Zw9Kv3Jy8Qx5Wz2Vj6", "qxyz wvjq zzxh cqwj xvyh"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.doc_id for r in ppm_language.recognised_documents(table, model).collect()] == [0]
+
+
 def test_code_lengths_follow_escapes():
     model = ppm_language.train({"aa": ["ab" * 8]}, order=1)
     after_a = 8 / 9       # b followed a eight times; one kind of byte followed it
