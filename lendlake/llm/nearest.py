@@ -8,8 +8,9 @@ Cauchy-Schwarz inequality bounds its score with a query q:
 Each cell is summed up by its size, its largest distance to the pivot and its k
 smallest ones.  The lower bounds of these give each query a score that k vectors
 are sure to reach; only cells whose upper bound reaches it can hold an answer, so
-the query is copied to those alone.  Large cells are cut into blocks, which are
-searched one by one with integer arithmetic, and the blocks' best rows are merged.
+the query is copied to those alone.  Large cells are cut into blocks, and the queries
+of a block into parts.  Each part is searched for in its block with integer
+arithmetic, and the best rows of all blocks are merged.
 
 Defined cases: vectors that are null, empty or hold a null or non-finite component
 take no part.  Shorter vectors count as padded with zeros.  Rows that share a
@@ -30,6 +31,7 @@ from lendlake.llm.tables import stored
 
 PIVOTS = 24
 BLOCK_ROWS = 8192
+QUERY_ROWS = 8192
 EXACT_IN_DOUBLE = 1 << 53
 FOUND = "query_id long, vec_id long, score long"
 
@@ -65,7 +67,7 @@ def top_scores(found: DataFrame, k: int) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, is_query: Column, folder: str, k: int = 20, scale: int = 64,
-            pivots: int = PIVOTS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+            pivots: int = PIVOTS, block_rows: int = BLOCK_ROWS, query_rows: int = QUERY_ROWS) -> DataFrame:
     """The ``k`` best other vectors of each query: query_id, rank, vec_id, score."""
     spark = vectors.sparkSession
     whole = stored(whole_vectors(vectors, scale), f"{folder}/vectors")
@@ -136,5 +138,9 @@ def nearest(vectors: DataFrame, is_query: Column, folder: str, k: int = 20, scal
         "vec_id", "v", (F.col("first_block") + F.pmod(F.xxhash64("vec_id"), "blocks")).alias("block"))
     queries = (placed.filter(is_query).select("vec_id", "v").repartition(F.xxhash64("vec_id"))
                      .mapInArrow(route, "vec_id long, v array<long>, block long"))
-    found = queries.groupBy("block").cogroup(data.groupBy("block")).applyInPandas(search, FOUND)
+    # The block is copied to each part of its queries; blocks without queries drop out.
+    asked = stored(queries.groupBy("block").agg(F.ceil(F.count("*") / query_rows).alias("parts")), f"{folder}/asked")
+    queries = queries.join(asked, "block").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
+    data = data.join(asked, "block").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+    found = queries.groupBy("block", "part").cogroup(data.groupBy("block", "part")).applyInPandas(search, FOUND)
     return top_scores(found, k)

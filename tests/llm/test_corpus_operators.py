@@ -227,8 +227,9 @@ def test_nearest_equals_brute_force(spark, docs):
     for q in range(0, 360, 20):
         best = sorted((-int(whole[q] @ whole[n]), n) for n in whole if n != q)[:5]
         expected |= {(q, rank, n, -score) for rank, (score, n) in enumerate(best, 1)}
-    found = nearest.nearest(table, F.col("vec_id") % 20 == 0, folder(docs), k=5, pivots=6, block_rows=25)
-    assert set(map(tuple, found.collect())) == expected
+    for query_rows in (4, 8192):
+        found = nearest.nearest(table, F.col("vec_id") % 20 == 0, folder(docs), k=5, pivots=6, block_rows=25, query_rows=query_rows)
+        assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
 def test_language_of_unseen_texts(spark, docs):
