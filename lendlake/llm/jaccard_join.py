@@ -44,6 +44,8 @@ from lendlake.operators.identity import min_label_components
 
 WORDS, PERCENT = 5, 75
 BLOCK_SHINGLES = 8_000_000
+# Text whose shingles one hash range holds: some ten million of them.
+RANGE_BYTES = 64 << 20
 SCANNED_ROWS = 2500
 FILTER_BITS = 1 << 23
 EVEN_BITS = np.uint64(0x9E3779B97F4A7C15)
@@ -327,13 +329,19 @@ def family_links(sets: DataFrame, family: DataFrame, percent: int, block_shingle
                  .mapInArrow(family_joiner(percent), "set long, links long, root long"))
 
 
+def hash_ranges(docs: DataFrame, range_bytes: int) -> int:
+    """Into how many ranges shingles are dealt, so that each fits in a task's memory
+    however large the input is; at least one for each shuffle partition."""
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // range_bytes))
+
+
 def near_duplicates(docs: DataFrame, folder: str, percent: int = PERCENT, words: int = WORDS,
-                    block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+                    block_shingles: int = BLOCK_SHINGLES, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row for each document: doc_id, n_shingles, component_id (the smallest
     doc_id that links reach) and n_links (documents it links with)."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    scanned = stored(map_batches(docs, scanner(parts, words), SCANNED), f"{folder}/scanned")
+    scanned = stored(map_batches(docs, scanner(hash_ranges(docs, range_bytes), words), SCANNED), f"{folder}/scanned")
     firsts, sets = possible_sets(scanned, percent)
     sets = stored(sets, f"{folder}/sets")
     held = stored(shingles_of(docs, sets.filter("possible"), words), f"{folder}/shingles")

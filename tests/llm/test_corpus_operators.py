@@ -135,12 +135,23 @@ def test_near_duplicates_equal_brute_force(docs):
 
     expected = {(n, len(sets[n]), reached(n), len(linked[n])) for n in sets}
     table = docs.sparkSession.createDataFrame(rows, "doc_id long, text string")
-    for block in (50, 8_000_000):
-        found = jaccard_join.near_duplicates(table, folder(docs), block_shingles=block)
+    for block, range_bytes in ((50, 2000), (8_000_000, 64 << 20)):
+        found = jaccard_join.near_duplicates(table, folder(docs), block_shingles=block, range_bytes=range_bytes)
         assert set(map(tuple, found.collect())) == expected
     assert jaccard_join.one_of_each(docs, folder(docs)).columns == docs.columns
 
 
+def test_shingle_ranges_stay_small(spark):
+    draw = random.Random(19)
+    texts = [" ".join(draw.choices(WORDS, k=500)) for _ in range(200)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    path = folder(table)
+    jaccard_join.near_duplicates(table, path, range_bytes=5000)
+    ranges = (spark.read.parquet(f"{path}/scanned").filter("part >= 0").groupBy("part")
+                   .agg((F.sum(F.octet_length("shingles")) / 4).alias("shingles")))
+    assert ranges.agg(F.max("shingles")).first()[0] < 2000
+
+
 def test_packing_places_every_token_once(docs):
     found = packing.packed(docs, folder(docs), vocabulary("byte_bpe_50k.json"), capacity=64, group_pieces=100).collect()
     ids = Counter((i, len(library_ids("byte_bpe_50k.json", t)) + 1) for i, t, *_ in odd_documents())
