@@ -136,7 +136,8 @@ def account_version_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The calendar from 2000 to 2050, with fiscal years and ISO weeks."""
+    """The calendar from 2000 to 2050, or as far as the data's dates go, with fiscal
+    years and ISO weeks."""
     return LakeRun(spark, source_dir).silver_date()
 
 

@@ -82,7 +82,8 @@ class LakeRun:
                                   SILVER_PRODUCT)
 
     def silver_date(self) -> DataFrame:
-        return self._write_silver("Date", lambda: silver.calendar(self.spark), SILVER_DATE)
+        return self._write_silver("Date", lambda: silver.calendar_of(self.staged_accounts(), self.staged_payments()),
+                                  SILVER_DATE)
 
     # --- gold ---------------------------------------------------------------
     def dimension(self, name: str) -> VersionedTable:

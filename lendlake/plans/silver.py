@@ -76,8 +76,10 @@ def products(staged_products: DataFrame, codes: DataFrame) -> DataFrame:
     return latest_per_key(encoded.select(*cols), ["ProductID"], tie_break=cols)
 
 
-def calendar(spark: SparkSession, start: dt.date = dt.date(2000, 1, 1),
-             end: dt.date = dt.date(2050, 12, 31)) -> DataFrame:
+CALENDAR_START, CALENDAR_END = dt.date(2000, 1, 1), dt.date(2050, 12, 31)
+
+
+def calendar(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive, from ``spark.range``."""
     days = (end - start).days + 1
     d = F.date_add(F.lit(start).cast("date"), F.col("id").cast("int"))
@@ -90,6 +92,16 @@ def calendar(spark: SparkSession, start: dt.date = dt.date(2000, 1, 1),
         fiscal_year("FullDate").alias("FiscalYear"))
 
 
+def calendar_of(accounts: DataFrame, payments: DataFrame) -> DataFrame:
+    """The calendar from 2000 to 2050, extended to every day on which an account
+    opens or closes or a payment is made."""
+    dates = (accounts.select(F.explode(F.array("OpenDate", "CloseDate")).alias("day"))
+                     .unionAll(payments.select(F.col("PaymentDate").cast("date"))))
+    first, last = dates.agg(F.min("day"), F.max("day")).first()
+    return calendar(accounts.sparkSession, min(first or CALENDAR_START, CALENDAR_START),
+                    max(last or CALENDAR_END, CALENDAR_END))
+
+
 SILVER_TABLES = ("OptionSetMaster", "Customer", "CreditAccount", "TransactionPayment",
                  "CreditHistory", "Product")
 

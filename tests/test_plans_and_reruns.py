@@ -138,3 +138,10 @@ def test_calendar_tables(spark, small_dir):
     day = lake_jobs.silver_date(spark, small_dir).filter("DateKey = 20000101").first()
     assert (day["WeekOfYear"], day["Quarter"], day["Year"]) == (52, 1, 2000)
     assert lake_jobs.gold_dim_date(spark, small_dir).count() == 18628
+
+
+def test_calendar_reaches_every_date(spark):
+    accounts = spark.createDataFrame([(dt.date(1999, 12, 30), None)], "OpenDate date, CloseDate date")
+    payments = spark.createDataFrame([(dt.datetime(2051, 1, 2, 23, 0),)], "PaymentDate timestamp_ntz")
+    days = silver.calendar_of(accounts, payments).agg(F.min("FullDate"), F.max("FullDate"), F.count("*")).first()
+    assert tuple(days) == (dt.date(1999, 12, 30), dt.date(2051, 1, 2), 18628 + 4)
