@@ -7,7 +7,8 @@ with room.  A tournament tree over the free room of the sequences finds that
 one in a logarithmic number of steps.
 
 Defined cases: a null text counts as empty, and an empty text still has its end
-token.  Repeated rows are packed as often as they occur.
+token.  A text longer than a sequence is cut into several pieces.  Repeated rows are
+packed as often as they occur.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.tables import map_batches, stored
-from lendlake.llm.words import worker_encoder
+from lendlake.llm.byte_ranks import rank_encoder
+from lendlake.llm.tables import in_slices, map_batches, stored
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 8192
@@ -67,20 +68,18 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 def piece_cutter(vocabulary: str, end_id: int, capacity: int):
     """A batch function from documents to their pieces."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end, number = end_id.to_bytes(4, "little"), TaskContext.get().partitionId() << 33
-        with worker_encoder(vocabulary) as encoder:
-            for batch in batches:
-                rows = []
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    ids = encoder.encode(text) + end
-                    tokens = len(ids) // 4
-                    for start in range(0, tokens, capacity):
-                        piece = ids[4 * start:4 * (start + capacity)]
-                        rows.append((number, doc_id, start, len(piece) // 4, zlib.crc32(piece), tokens))
-                        number += 1
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
-                                                     names=["piece", "doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        encode, number = rank_encoder(vocabulary).encode, TaskContext.get().partitionId() << 33
+        for batch in in_slices(batches, 500):
+            rows = []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = np.append(encode(text or ""), np.uint32(end_id))
+                for start in range(0, len(ids), capacity):
+                    piece = ids[start:start + capacity]
+                    rows.append((number, doc_id, start, len(piece), zlib.crc32(piece), len(ids)))
+                    number += 1
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
+                                                 names=["piece", "doc_id", "start", "length", "ids_crc32", "doc_tokens"])
     return cut
 
 

@@ -11,10 +11,7 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import lru_cache
-from threading import Timer
 
 LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 # Letters, then signs, then perhaps a new line and what follows it: the
@@ -22,7 +19,6 @@ LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 PARTS = re.compile(rf"({LETTERS})([-!#$%&()*+,./:;<=>?@|]*)(?:\n(\S.*))?", re.DOTALL).fullmatch
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 REMEMBERED_WORDS = 250_000
-IDLE_SECONDS = 10
 
 
 def byte_symbols() -> dict[int, str]:
@@ -148,23 +144,6 @@ def word_encoder(path: str, remembered: int = REMEMBERED_WORDS) -> WordEncoder:
     return WordEncoder(path, remembered)
 
 
-idle: list[Timer] = []
-
-
-@contextmanager
-def worker_encoder(path: str, remembered: int = REMEMBERED_WORDS) -> Iterator[WordEncoder]:
-    """The encoder of this worker process, for the time of one task.  The next task
-    finds its words again; if none comes soon, they make room for other steps."""
-    while idle:
-        idle.pop().cancel()
-    try:
-        yield word_encoder(path, remembered)
-    finally:
-        idle.append(Timer(IDLE_SECONDS, word_encoder.cache_clear))
-        idle[-1].daemon = True
-        idle[-1].start()
-
-
 def vocabulary(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, which every executor must see;
     the default folder is named by the environment variable TOKENIZER_DIR."""
