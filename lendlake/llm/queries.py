@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.config import new_run_folder
-from lendlake.llm import (byte_cnn, exact_dedup, jaccard_join, licences, nearest, packing, ppm_language, sharding, token_store,
-                          trie_bpe)
+from lendlake.llm import (alignment, byte_cnn, exact_dedup, jaccard_join, licences, nearest, packing, phrases, ppm_language,
+                          sharding, simhash, token_store, trie_bpe)
 from lendlake.llm.tables import read
 from lendlake.llm.words import vocabulary
 
@@ -81,3 +81,21 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that are nearly the same."""
     return jaccard_join.near_duplicates(read(spark, folder, "documents"), new_run_folder(spark, "near-duplicates"))
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest word pairs and triples of each language."""
+    return phrases.collocations(read(spark, folder, "documents"), new_run_folder(spark, "collocations"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary match in every document."""
+    return alignment.token_alignment(read(spark, folder, "documents"), new_run_folder(spark, "aligned-tokens"),
+                                     vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited ones.  Every twentieth document
+    also asks for all documents near it."""
+    return simhash.edit_fingerprints(read(spark, folder, "documents"), new_run_folder(spark, "edit-fingerprints"),
+                                     F.col("doc_id") % 20 == 0)
