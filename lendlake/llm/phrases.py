@@ -22,14 +22,16 @@ without doc_id count each.
 from __future__ import annotations
 
 import re
-import string
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,73 +41,84 @@ LONGEST, LEAST, REPORTED = 3, 10, 2000
 SHARE_PERCENT = 50
 # Text whose windows one range holds.
 RANGE_BYTES = 8 << 20
-SMALL = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 PIECES = re.compile(r"[.,;:!?\x0A-\x0D]")
 WORDS = re.compile(r"[^\x20\x09]+")
-# Windows of one language and range, one a line, as no word holds a line break.
-# ``total`` counts a window's occurrences; ``free`` those that no longer window kept.
-# Part -1 holds finished windows.
-COUNTED = "lang string, part long, windows string, total array<long>, free array<long>"
+# Packed windows of one language and range, with two counts each: all occurrences, and
+# those that no longer window kept.  Part -1 holds finished windows.
+BLOCKS = pa.schema([("lang", pa.string()), ("part", pa.int64()), ("windows", pa.binary()), ("counts", pa.binary())])
+BLOCK_COLUMNS = "lang string, part long, windows binary, counts binary"
 EXACT = "decimal(15,0)"
 
 
 def windows_of(text: str, longest: int) -> Iterator[str]:
     """The window of every word of ``text``."""
-    for piece in PIECES.split(text.translate(SMALL)):
+    for piece in PIECES.split(text.encode().lower().decode()):      # bytes have small letters for A-Z alone
         words = WORDS.findall(piece)
-        for start in range(len(words)):
-            yield " ".join(words[start:start + longest])
+        yield from map(" ".join, zip(*(words[k:] for k in range(longest))))
+        for start in range(max(0, len(words) - longest + 1), len(words)):
+            yield " ".join(words[start:])
 
 
-def dealt(counts: dict[str, list[int]], parts: int) -> dict[int, tuple[str, list[int], list[int]]]:
-    """The columns of ``COUNTED`` for each range."""
-    held = defaultdict(lambda: ([], [], []))
-    for window, (total, free) in counts.items():
-        row = held[zlib.crc32(window.encode()) % parts]
-        row[0].append(window)
-        row[1].append(total)
-        row[2].append(free)
-    return {part: ("\n".join(windows), total, free) for part, (windows, total, free) in held.items()}
+def packed(lang: str, windows: list[str], counts: np.ndarray, parts: int | None = None) -> Iterator[tuple]:
+    """Rows of ``BLOCKS``: the windows dealt into ranges by checksum, or finished ones.
+    No word holds a line break, so one separates the windows."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    part = np.full(len(windows), -1)
+    if parts:
+        part = np.fromiter(map(zlib.crc32, map(str.encode, windows)), np.int64, len(windows)) % parts
+    order = np.argsort(part, kind="stable")
+    names, counts, part = np.array(windows, object)[order].tolist(), counts[:, order].astype("<i8"), part[order]
+    edges = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
+    for a, b in zip(edges, edges[1:]):
+        if a < b:
+            yield lang, int(part[a]), pack("\n".join(names[a:b]).encode()), pack(counts[:, a:b].tobytes())
+
+
+def unpacked(blocks: pa.Table | pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """The windows of all blocks and their counts."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    text = b"\n".join(map(unpack, blocks.column("windows").to_pylist())).decode()
+    counts = [np.frombuffer(unpack(c), "<i8").reshape(2, -1) for c in blocks.column("counts").to_pylist()]
+    return pc.list_flatten(pc.split_pattern(pa.array([text]), "\n")), np.concatenate(counts, axis=1)
+
+
+def summed(windows: pa.Array, counts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The different windows, with their counts added up."""
+    table = pa.table({"window": windows, "total": counts[0], "free": counts[1]})
+    table = table.group_by("window").aggregate([("total", "sum"), ("free", "sum")]).combine_chunks()
+    return table["window"].combine_chunks(), np.stack([table["total_sum"].to_numpy(), table["free_sum"].to_numpy()])
+
+
+def as_blocks(rows: list[tuple]) -> pa.Table:
+    return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), BLOCKS)] if rows else [[]] * len(BLOCKS), schema=BLOCKS)
 
 
 def window_counter(parts: int, longest: int):
     """A batch function from (lang, text) to the counts of its windows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 1000):
-            counts = defaultdict(Counter)
+            found = defaultdict(Counter)
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                counts[lang].update(windows_of(text, longest))
-            rows = [(lang, part, *row) for lang, found in counts.items()
-                    for part, row in dealt({w: (n, n) for w, n in found.items()}, parts).items()]
-            if rows:
-                types = [pa.string(), pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                                 names=[c.split()[0] for c in COUNTED.split(", ")])
+                found[lang].update(windows_of(text, longest))
+            rows = chain.from_iterable(packed(lang, list(n), np.tile(np.fromiter(n.values(), np.int64, len(n)), (2, 1)), parts)
+                                       for lang, n in found.items())
+            yield from as_blocks(list(rows)).to_batches()
     return count
 
 
 def folder_of(width: int, least: int, parts: int):
     """A function over one range of windows of at most ``width`` words: frequent
-    windows of that many words are finished, and all others are cut to fewer."""
-    def fold(key: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
-        table = pa.table({"window": "\n".join(blocks["windows"]).split("\n"),
-                          "total": np.concatenate(blocks["total"].to_list()),
-                          "free": np.concatenate(blocks["free"].to_list())})
-        table = table.group_by("window").aggregate([("total", "sum"), ("free", "sum")])
-        kept, shorter = {}, defaultdict(lambda: [0, 0])
-        for window, total, free in zip(*(c.to_pylist() for c in table.columns)):
-            words = window.count(" ") + 1 if window else 0
-            if words == width:
-                if total >= least:
-                    kept[window], free = (total, free), 0
-                window = window.rpartition(" ")[0]
-            row = shorter[window]
-            row[0] += total
-            row[1] += free
-        # Below single words only the number of occurrences is left, under an empty window.
-        rows = [(key[0], -1, *row) for row in dealt(kept, 1).values()]
-        rows += [(key[0], part if width > 1 else -1, *row) for part, row in dealt(shorter, parts).items()]
-        return pd.DataFrame(rows, columns=[c.split()[0] for c in COUNTED.split(", ")])
+    windows of that many words are finished, and all others are cut to fewer.  Below
+    single words only the number of occurrences is left, under an empty window."""
+    def fold(blocks: pa.Table) -> pa.Table:
+        lang = blocks["lang"][0].as_py()
+        windows, counts = summed(*unpacked(blocks))
+        full = pc.and_(pc.equal(pc.count_substring(windows, " "), width - 1), pc.not_equal(windows, ""))
+        kept = full.to_numpy(zero_copy_only=False) & (counts[0] >= least)
+        rows = list(packed(lang, windows.filter(pa.array(kept)).to_pylist(), counts[:, kept]))
+        start = pc.list_element(pc.split_pattern(windows, " ", max_splits=1, reverse=True), 0) if width > 1 else ""
+        shorter, left = summed(pc.if_else(full, start, windows), np.stack([counts[0], np.where(kept, 0, counts[1])]))
+        return as_blocks(rows + list(packed(lang, shorter.to_pylist(), left, parts if width > 1 else None)))
     return fold
 
 
@@ -117,19 +130,23 @@ def frequent_windows(docs: DataFrame, folder: str, longest: int = LONGEST, least
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // range_bytes))
-    level, finished = map_batches(texts, window_counter(parts, longest), COUNTED), []
+    parts = max(1, -(-size // range_bytes))
+    level, finished = map_batches(texts, window_counter(parts, longest), BLOCK_COLUMNS), []
     for width in range(longest, 0, -1):
-        folded = level.groupBy("lang", "part").applyInPandas(folder_of(width, least, parts), COUNTED)
+        folded = level.groupBy("lang", "part").applyInArrow(folder_of(width, least, parts), BLOCK_COLUMNS)
         level = stored(folded, f"{folder}/width-{width}")
         finished.append(level.filter("part = -1"))
         level = level.filter("part >= 0")
-    rows = finished[0]
-    for more in finished[1:]:
-        rows = rows.unionByName(more)
-    rows = rows.select("lang", F.inline(F.arrays_zip(F.split("windows", "\n").alias("window"), F.col("free").alias("n"))))
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, 1):
+            windows, counts = unpacked(batch)
+            yield pa.RecordBatch.from_arrays([pa.repeat(batch.column("lang")[0], len(windows)), windows, pa.array(counts[1])],
+                                             names=["lang", "window", "n"])
+
     words = F.split("window", " ")
-    return rows.select("lang", *[F.coalesce(F.get(words, k), F.lit("")).alias(f"w{k + 1}") for k in range(longest)], "n")
+    return (reduce(DataFrame.unionByName, finished).mapInArrow(unpack, "lang string, window string, n long")
+            .select("lang", *[F.coalesce(F.get(words, k), F.lit("")).alias(f"w{k + 1}") for k in range(longest)], "n"))
 
 
 def phrase_counts(windows: DataFrame) -> DataFrame:
