@@ -1,7 +1,7 @@
 """Document fingerprints: SimHash over word pairs, and search within a Hamming radius.
 
 Each term of a text, a pair of neighbouring words, votes on 256 bits with the bits of
-its hash: one is a vote for, zero a vote against.  The majority makes the fingerprint,
+its hashes: one is a vote for, zero a vote against.  The majority makes the fingerprint,
 so texts that share terms share bits.  Short texts have few word pairs and also vote
 with their four-character pieces, at half the weight.
 
@@ -39,14 +39,13 @@ ROW = ["id", "text_key"]
 
 
 def terms(text: Column) -> Column:
-    """(term hash, weight) of every term of ``text``, repeats included."""
+    """Pairs (a, b) of neighbouring words; the last word, and each piece of a short
+    text, stands alone in ``a``."""
     words = F.split(text, "[\\x20\\x09-\\x0D]+")
-    later = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(1)))
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(1))), later,
-                       lambda a, b: F.struct(F.xxhash64(a, b).alias("term"), F.lit(PAIR_WEIGHT).cast("long").alias("weight")))
+    pairs = F.arrays_zip(words.alias("a"), F.slice(words, 2, F.size(words)).alias("b"))
     starts = F.sequence(F.lit(1), F.greatest(F.length(text) - PIECE_CHARS + 1, F.lit(1)))
-    pieces = F.transform(starts, lambda at: F.struct(F.xxhash64(F.substring(text, at, F.lit(PIECE_CHARS))).alias("term"),
-                                                     F.lit(PIECE_WEIGHT).cast("long").alias("weight")))
+    pieces = F.transform(starts, lambda at: F.struct(F.substring(text, at, F.lit(PIECE_CHARS)).alias("a"),
+                                                     F.lit(None).cast("string").alias("b")))
     return F.when(F.length(text) < SHORT_CHARS, F.concat(pairs, pieces)).otherwise(pairs)
 
 
@@ -54,9 +53,10 @@ def fingerprints(texts: DataFrame) -> DataFrame:
     """``texts`` with the fingerprint of its column ``text`` as four integers, ``bits``,
     in its place.  The other columns tell the texts apart."""
     keys = [c for c in texts.columns if c != "text"]
-    voting = (texts.select(*keys, F.posexplode(terms(F.col("text"))).alias("at", "vote"))
-                   .select(*keys, F.floor(F.col("at") / PART_TERMS).alias("part"), F.col("vote.weight").alias("weight"),
-                           *[F.xxhash64(F.lit(k), "vote.term").alias(f"h{k}") for k in range(HASHES)]))
+    weight = F.when(F.col("term.b").isNull(), PIECE_WEIGHT).otherwise(PAIR_WEIGHT).cast("long")
+    voting = (texts.select(*keys, F.posexplode(terms(F.col("text"))).alias("at", "term"))
+                   .select(*keys, F.floor(F.col("at") / PART_TERMS).alias("part"), weight.alias("weight"),
+                           *[F.xxhash64(F.lit(k), "term.a", "term.b").alias(f"h{k}") for k in range(HASHES)]))
     sums = [F.sum(F.shiftrightunsigned(f"h{k}", bit).bitwiseAND(F.lit(ONE_IN_EACH_LANE)) * F.col("weight")).alias(f"s{k}_{bit}")
             for k in range(HASHES) for bit in range(LANE_BITS)]
     parts = voting.groupBy(*keys, "part").agg(F.sum("weight").alias("weight"), *sums)
