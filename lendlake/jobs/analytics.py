@@ -68,10 +68,16 @@ def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def delinquency_rate_by_product_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of live accounts with status Delinquent per product type."""
     run = LakeRun(spark, source_dir)
-    accounts = run.gold_dim_account().state.filter(is_live()).select("ProductID", "Status")
-    products = (run.gold_dim_product().state.filter(is_live())
-                   .select(F.upper("ProductID").alias("_pid"), "ProductType"))
-    joined = accounts.join(products, F.upper(F.col("ProductID")) == F.col("_pid"))
+    return delinquency_rates(run.gold_dim_account().state, run.gold_dim_product().state)
+
+
+def delinquency_rates(accounts: DataFrame, products: DataFrame) -> DataFrame:
+    """The rates from the two dimensions.  Product ids match without regard to
+    letter case; of several live products the one with the smallest key counts."""
+    accounts = accounts.filter(is_live()).select(F.upper("ProductID").alias("_pid"), "Status")
+    products = (products.filter(is_live()).groupBy(F.upper("ProductID").alias("_pid"))
+                        .agg(F.min_by("ProductType", "ProductKey").alias("ProductType")))
+    joined = accounts.join(products, "_pid")
     return (joined.groupBy(F.col("ProductType").alias("product_type"))
                   .agg(F.count(F.lit(1)).alias("account_count"),
                        F.count_if(F.col("Status") == "Delinquent").alias("delinquent_count"))

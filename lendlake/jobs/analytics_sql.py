@@ -124,7 +124,7 @@ UNION ALL SELECT 'closed_end', count(*) FROM dim_account_state WHERE is_current
 UNION ALL SELECT 'negative_span', count(*) FROM dim_account_state WHERE end_date < start_date
 UNION ALL SELECT 'overlap', count(DISTINCT account_id) FROM spans WHERE start_date < prev_end
 UNION ALL SELECT 'tombstone_span', count(*) FROM dim_account_state
-  WHERE action_change_type = 'Delete' AND start_date IS DISTINCT FROM end_date
+  WHERE action_change_type = 'Delete' AND is_current = 1 AND start_date IS DISTINCT FROM end_date
 """
 
 ACCOUNT_STATUS_ON_DATE_SQL = """
@@ -188,7 +188,9 @@ DELINQUENCY_RATE_BY_PRODUCT_TYPE_SQL = f"""
 SELECT p.ProductType AS product_type, count(*) AS account_count,
        count(*) FILTER (WHERE a.Status = 'Delinquent') AS delinquent_count,
        (count(*) FILTER (WHERE a.Status = 'Delinquent'))::DOUBLE / count(*) AS delinquency_rate
-FROM ({LIVE_ACCOUNTS_AFTER_LOAD_SQL}) a JOIN ({DIM_PRODUCT_FIRST_LOAD_SQL}) p ON upper(a.ProductID) = upper(p.ProductID)
+FROM ({LIVE_ACCOUNTS_AFTER_LOAD_SQL}) a JOIN (
+  SELECT upper(ProductID) AS pid, arg_min(ProductType, ProductKey) AS ProductType FROM ({DIM_PRODUCT_FIRST_LOAD_SQL}) GROUP BY 1
+) p ON upper(a.ProductID) = p.pid
 GROUP BY ALL
 """
 

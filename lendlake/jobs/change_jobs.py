@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from lendlake.config import LoadClock, new_run_folder
 from lendlake.functions.columns import json_encode
+from lendlake.operators.dedup import latest_per_key
+from lendlake.operators.reconcile import differing_rows
 from lendlake.plans import silver
 from lendlake.schemas import STAGED_ACCOUNT, STAGED_PAYMENT, SILVER_CUSTOMER
 from lendlake.sources.landing import Landing
-from lendlake.streaming import changes, streams
+from lendlake.streaming import account_history, changes, positions, streams
 
 ACCOUNT_KEY = ("CustomerID", "ProductID", "AccountID")
 PAYMENT_KEY = ("AccountID", "TransactionID", "HistoryID")
@@ -87,3 +89,25 @@ def publish_keyed_json(spark: SparkSession, source_dir: str) -> DataFrame:
     sink = f"{new_run_folder(spark, 'publish-json')}/messages"
     messages.write.mode("overwrite").parquet(sink)
     return spark.read.parquet(sink)
+
+
+def stream_account_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each account's live state and payments, kept from both change topics."""
+    run = new_run_folder(spark, "account-positions")
+    return positions.account_positions(spark, _log_path(source_dir), f"{run}/out", f"{run}/checkpoint")
+
+
+def warehouse_account_from_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One version per change of a tracked account column, from the change messages."""
+    run = new_run_folder(spark, "account-history")
+    return account_history.account_history(spark, _log_path(source_dir), f"{run}/out", f"{run}/checkpoint")
+
+
+COMPARED = ("FirstName", "LastName", "DateOfBirth", "SSN", "Ward", "District", "City", "PhoneNumber", "Email",
+            "ProductName", "InterestRate", "LimitAmount", "Balance", "OpenDate", "CloseDate", "Status")
+
+
+def replica_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every difference between the account replica and the staged account table."""
+    staged = latest_per_key(Landing(spark, source_dir).staged_accounts(), ACCOUNT_KEY, tie_break=COMPARED)
+    return differing_rows(cdc_replicate_accounts(spark, source_dir), staged, ACCOUNT_KEY, COMPARED, "replica", "staging")

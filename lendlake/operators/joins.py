@@ -31,3 +31,20 @@ def bridge_join(df: DataFrame, bridge: DataFrame, bridge_key: str, dim: DataFram
     """Reach ``dim`` through ``bridge`` (unique on ``bridge_key``) with two
     inner equi-joins."""
     return df.join(bridge, bridge_key).join(dim, dim_key)
+
+
+def points_in_ranges(points: DataFrame, ranges: DataFrame, keys: Sequence[str], day: str, start: str, end: str,
+                     bucket_days: int = 32) -> DataFrame:
+    """Every point with every range of equal keys that holds it: start <= day < end.
+
+    Days are cut into buckets that join like keys, so a key with very many points is
+    spread over as many tasks as its points cover buckets.  Ranges are cut to the days
+    that have points, which keeps open ones short.
+    """
+    first, last = points.agg(F.min(F.unix_date(day)), F.max(F.unix_date(day))).first()
+    since, until = F.greatest(F.unix_date(start), F.lit(first)), F.least(F.unix_date(end) - 1, F.lit(last))
+    covered = F.sequence(F.floor(since / bucket_days), F.floor(until / bucket_days))
+    held = ranges.filter(since <= until).withColumn("_bucket", F.explode(covered))
+    dealt = points.withColumn("_bucket", F.floor(F.unix_date(day) / bucket_days))
+    return (dealt.join(held, [*keys, "_bucket"]).filter((F.col(day) >= F.col(start)) & (F.col(day) < F.col(end)))
+                 .drop("_bucket"))

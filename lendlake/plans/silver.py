@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.config import OPEN_END
 from lendlake.operators.codes import encode_option
 from lendlake.operators.dedup import latest_per_key
 from lendlake.schemas import (OPTION_SET, SILVER_ACCOUNT, SILVER_CUSTOMER, SILVER_DATE,
@@ -47,16 +48,20 @@ def credit_accounts(accounts: DataFrame, codes: DataFrame) -> DataFrame:
     return latest_per_key(encoded, ["AccountID"], tie_break=cols)
 
 
-def transaction_payments(payments: DataFrame, codes: DataFrame) -> DataFrame:
-    """Latest staged row per TransactionID (as TransactionPaymentID) with
-    payment method and transaction type encoded within their own sets."""
-    cols = SILVER_PAYMENT.names
+def encoded_payments(payments: DataFrame, codes: DataFrame) -> DataFrame:
+    """Every staged payment row in silver columns, with payment method and
+    transaction type encoded within their own sets."""
     base = payments.select(F.col("TransactionID").alias("TransactionPaymentID"), "AccountID",
                            "Amount", "Paymentmethod", "TransactionType", "PaymentDate",
                            "CreatedDate", "UpdateDate")
     encoded = encode_option(base, codes, "PaymentMethod", "Paymentmethod", "PaymentmethodID")
     encoded = encode_option(encoded, codes, "TransactionType", "TransactionType", "TransactionTypeID")
-    return latest_per_key(encoded.select(*cols), ["TransactionPaymentID"], tie_break=cols)
+    return encoded.select(*SILVER_PAYMENT.names)
+
+
+def transaction_payments(payments: DataFrame, codes: DataFrame) -> DataFrame:
+    """Latest staged row per TransactionID, as TransactionPaymentID."""
+    return latest_per_key(encoded_payments(payments, codes), ["TransactionPaymentID"], tie_break=SILVER_PAYMENT.names)
 
 
 def credit_history(payments: DataFrame) -> DataFrame:
@@ -94,10 +99,10 @@ def calendar(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
 
 def calendar_of(accounts: DataFrame, payments: DataFrame) -> DataFrame:
     """The calendar from 2000 to 2050, extended to every day on which an account
-    opens or closes or a payment is made."""
+    opens or closes or a payment is made.  The open end 9999-12-31 is no such day."""
     dates = (accounts.select(F.explode(F.array("OpenDate", "CloseDate")).alias("day"))
                      .unionAll(payments.select(F.col("PaymentDate").cast("date"))))
-    first, last = dates.agg(F.min("day"), F.max("day")).first()
+    first, last = dates.filter(F.col("day") < OPEN_END).agg(F.min("day"), F.max("day")).first()
     return calendar(accounts.sparkSession, min(first or CALENDAR_START, CALENDAR_START),
                     max(last or CALENDAR_END, CALENDAR_END))
 
@@ -135,6 +140,6 @@ def silver_refresh(spark: SparkSession, bronze_accounts: DataFrame, bronze_payme
     return counts
 
 
-def write_calendar(spark: SparkSession, silver_root: str) -> int:
-    return table_overwrite(spark, calendar(spark), f"{silver_root}/Date", SILVER_DATE)
+def write_calendar(accounts: DataFrame, payments: DataFrame, silver_root: str) -> int:
+    return table_overwrite(accounts.sparkSession, calendar_of(accounts, payments), f"{silver_root}/Date", SILVER_DATE)
 

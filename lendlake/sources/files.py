@@ -3,9 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from lendlake.schemas import TableDef
 
+# An empty field is null and "" an empty text.  A quote inside a value is doubled,
+# and values keep their outer spaces and line breaks.
+EXACT_CSV = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+             "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
+# The reader takes this text for null, so an empty one stays apart from it.  It is a
+# Unicode noncharacter, which no text may hold.
+NULL_MARK = "\uffff"
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV files from which ``read_csv`` gets every value back."""
+    texts = df.select(*[df[c].cast("string").alias(c) for c in df.columns])
+    texts.write.options(**EXACT_CSV, nullValue="", emptyValue='""').mode("overwrite").csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """CSV files with a header, cast to ``schema``; a value that doesn't parse is an
+    error.  As a quoted value may hold line breaks, each file is read by one task."""
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+    rows = (spark.read.options(**EXACT_CSV, multiLine="true", nullValue=NULL_MARK, emptyValue="", mode="FAILFAST")
+                 .schema(texts).csv(path))
+    return rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema])
+
 
 def csv_scan(spark: SparkSession, path: str, table: TableDef | None = None,
              infer: bool = False) -> DataFrame:

@@ -89,12 +89,12 @@ def as_date(value: dt.date) -> Column:
 class Landing:
     """Reads the landing tables of one folder under their staging names."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str, suffix: str = ".parquet"):
+        self.spark, self.suffix = spark, suffix
         self.folder = folder.rstrip("/")
 
     def raw(self, table: str) -> DataFrame:
-        path = f"{self.folder}/{table}.parquet"
+        path = self.path(table)
         schema = _known_schema(path)
         if schema is None:
             df = self.spark.read.parquet(path)
@@ -133,4 +133,4 @@ class Landing:
         return renamed(self.raw("dim_account_state"), DIMENSION_NAMES, DIM_ACCOUNT.names)
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return f"{self.folder}/{table}{self.suffix}"

@@ -16,8 +16,9 @@ latest emitted event per key whose operation is not a delete.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.sources.folders import is_committed, is_file, list_names
@@ -111,12 +112,9 @@ def decode_accounts(spark: SparkSession, log: str | DataFrame, out_root: str, ch
     def decoded(batch: DataFrame) -> DataFrame:
         return changes.decode_account_changes(batch).drop("msg_time")
 
-    def bad(batch: DataFrame) -> DataFrame:
-        return changes.quarantined(batch.filter(F.col("topic").endswith(changes.ACCOUNT_TOPIC_SUFFIX)))
-
     stream = message_stream(spark, log)
     run_until_caught_up(stream.writeStream.foreachBatch(
-        batch_folder_writer(out_root, {"decoded": decoded, "quarantine": bad}))
+        batch_folder_writer(out_root, {"decoded": decoded, "quarantine": bad_messages(changes.ACCOUNT_TOPIC_SUFFIX)}))
         .option("checkpointLocation", checkpoint))
     schema = changes.decode_account_changes(no_messages(spark, log)).drop("msg_time").schema
     return read_batches(spark, out_root, "decoded", schema).drop("batch_id")
@@ -124,38 +122,46 @@ def decode_accounts(spark: SparkSession, log: str | DataFrame, out_root: str, ch
 
 # --- replicate ----------------------------------------------------------------
 
-def replicate(spark: SparkSession, log: str | DataFrame, decode: Callable[[DataFrame, bool], DataFrame],
-              keys: Sequence[str], row_columns: Sequence[str], out_root: str, checkpoint: str,
-              topic_suffix: str) -> DataFrame:
-    """Keep a one-to-one replica of a staging table from its change messages.
+def bad_messages(*topic_suffixes: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that quarantines the messages of some topics that cannot be applied."""
+    ours = reduce(Column.__or__, [F.col("topic").endswith(s) for s in topic_suffixes])
+    return lambda batch: changes.quarantined(batch.filter(ours))
+
+
+def last_events(spark: SparkSession, log: str | DataFrame, decode: Callable[[DataFrame, bool], DataFrame],
+                keys: Sequence[str], row_columns: Sequence[str], out_root: str, checkpoint: str,
+                *topic_suffixes: str) -> DataFrame:
+    """The last event of every key, deletes included.
 
     One stream folds appliable events into the state store (greatest position
     per key); a second stream, run alongside, quarantines messages that
-    cannot be applied.  The emitted updates are then compacted into a
-    snapshot, and the replica is read from it: per key the last event's row,
-    unless it is a delete.
+    cannot be applied.  The emitted updates are then compacted into a snapshot.
     """
     prefer_disk_backed_state(spark)
     events = decode(message_stream(spark, log), True)
     latest = changes.last_event_per_key(events, keys, row_columns)
 
-    def bad(batch: DataFrame) -> DataFrame:
-        return changes.quarantined(batch.filter(F.col("topic").endswith(topic_suffix)))
-
     run_until_caught_up(
         latest.writeStream.outputMode("update")
               .foreachBatch(batch_folder_writer(out_root, {"updates": lambda b: b}))
               .option("checkpointLocation", f"{checkpoint}/state"),
         message_stream(spark, log).writeStream
-              .foreachBatch(batch_folder_writer(out_root, {"quarantine": bad}))
+              .foreachBatch(batch_folder_writer(out_root, {"quarantine": bad_messages(*topic_suffixes)}))
               .option("checkpointLocation", f"{checkpoint}/quarantine"))
     batch_schema = changes.last_event_per_key(decode(no_messages(spark, log), True),
                                               keys, row_columns).schema
-    snapshot = compact_updates(spark, out_root, keys, batch_schema)
-    return replica_rows(snapshot, row_columns)
+    return compact_updates(spark, out_root, keys, batch_schema)
+
+
+def replicate(spark: SparkSession, log: str | DataFrame, decode: Callable[[DataFrame, bool], DataFrame],
+              keys: Sequence[str], row_columns: Sequence[str], out_root: str, checkpoint: str,
+              topic_suffix: str) -> DataFrame:
+    """Keep a one-to-one replica of a staging table from its change messages:
+    per key the last event's row, unless it is a delete."""
+    return replica_rows(last_events(spark, log, decode, keys, row_columns, out_root, checkpoint, topic_suffix), row_columns)
 
 
-def _batch_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+def batch_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     ids = []
     for name in list_names(spark, folder):
         if name.startswith(prefix) and is_committed(spark, f"{folder}/{name}"):
@@ -169,9 +175,9 @@ def compact_updates(spark: SparkSession, out_root: str, keys: Sequence[str], sch
     greatest event).  Each run reads only the previous snapshot and the new
     batches, never the whole update history."""
     snap_root, upd_root = f"{out_root}/snapshot", f"{out_root}/updates"
-    snaps = _batch_ids(spark, snap_root, "upto=")
+    snaps = batch_ids(spark, snap_root, "upto=")
     done = snaps[-1] if snaps else -1
-    fresh = [b for b in _batch_ids(spark, upd_root, "batch_id=") if b > done]
+    fresh = [b for b in batch_ids(spark, upd_root, "batch_id=") if b > done]
     if not fresh:
         if snaps:
             return spark.read.schema(schema).parquet(f"{snap_root}/upto={done}")
