@@ -39,7 +39,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.llm.tables import in_slices, map_batches, stored
+from lendlake.llm.tables import in_slices, map_batches, release_shuffles, stored
 from lendlake.operators.identity import min_label_components
 
 WORDS, PERCENT = 5, 75
@@ -340,10 +340,12 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = PERCENT, words:
                     block_shingles: int = BLOCK_SHINGLES, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row for each document: doc_id, n_shingles, component_id (the smallest
     doc_id that links reach) and n_links (documents it links with)."""
+    release_shuffles(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     scanned = stored(map_batches(docs, scanner(hash_ranges(docs, range_bytes), words), SCANNED), f"{folder}/scanned")
     firsts, sets = possible_sets(scanned, percent)
     sets = stored(sets, f"{folder}/sets")
+    release_shuffles(docs.sparkSession)
     held = stored(shingles_of(docs, sets.filter("possible"), words), f"{folder}/shingles")
     links = stored(family_links(held, families(held, percent), percent, block_shingles), f"{folder}/links")
     component = min_label_components(links.select("set"), links.filter("links > 0"), "set", "root")
