@@ -20,11 +20,12 @@ returned as often as they occur; without doc_id they come last in the order.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.tables import stored
+from lendlake.llm.tables import release_shuffles, stored
 from lendlake.operators.keys import index_rows
 
 HASHES, LANES, LANE_BITS = 4, 4, 16
@@ -81,9 +82,14 @@ def as_text(bits: Column) -> Column:
     return F.lower(F.concat(*[F.lpad(F.hex(bits[k]), 16, "0") for k in range(BITS // 64)]))
 
 
+def difference(one: Column, other: Column) -> list[Column]:
+    """The bits in which two fingerprints differ, as four integers."""
+    return [one[k].bitwiseXOR(other[k]) for k in range(BITS // 64)]
+
+
 def distance(one: Column, other: Column) -> Column:
     """In how many bits two fingerprints differ."""
-    return sum((F.bit_count(one[k].bitwiseXOR(other[k])) for k in range(1, BITS // 64)), F.bit_count(one[0].bitwiseXOR(other[0])))
+    return reduce(Column.__add__, map(F.bit_count, difference(one, other)))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -92,11 +98,11 @@ def likeness(one: Column, other: Column) -> Column:
     return F.greatest(F.cos(distance(one, other) * (math.pi / BITS)), F.lit(0.0))
 
 
-def blocks(bits: Column, count: int) -> Column:
-    """A fingerprint cut into ``count`` blocks of nearly equal length."""
-    digits = F.concat(*[F.lpad(F.bin(bits[k]), 64, "0") for k in range(BITS // 64)])
+def blocks(bits: list[Column], count: int) -> Column:
+    """A fingerprint cut into ``count`` blocks of nearly equal length, as integers."""
+    digits = F.concat(*[F.lpad(F.bin(part), 64, "0") for part in bits])
     edges = [BITS * k // count for k in range(count + 1)]
-    return F.array(*[F.substring(digits, a + 1, b - a) for a, b in zip(edges, edges[1:])])
+    return F.array(*[F.conv(F.substring(digits, a + 1, b - a), 2, -10).cast("long") for a, b in zip(edges, edges[1:])])
 
 
 def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -104,14 +110,15 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -
     ``queries`` in at most ``radius`` bits, itself included.  Both tables hold
     different fingerprints in a column ``bits``."""
     def tables(rows: DataFrame, name: str) -> DataFrame:
-        cut = rows.select(F.col("bits").alias(name), blocks(F.col("bits"), radius + 1).alias(f"{name}_blocks"))
-        return cut.select("*", F.posexplode(f"{name}_blocks").alias("table", "block"))
+        cut = blocks([F.col("bits")[k] for k in range(BITS // 64)], radius + 1)
+        return rows.select(F.col("bits").alias(name), F.posexplode(cut).alias("table", "block"))
 
     # A pair that agrees in several blocks counts in the first of their tables.
-    agreeing = F.array_position(F.zip_with("query_blocks", "found_blocks", lambda a, b: a == b), True) - 1
+    query, found = F.col("query"), F.col("found")
+    agreeing = F.array_position(blocks(difference(query, found), radius + 1), 0) - 1
     return (tables(queries, "query").join(tables(prints, "found"), ["table", "block"])
-                .filter(agreeing == F.col("table")).select("query", "found", distance(F.col("query"), F.col("found")).alias("distance"))
-                .filter(F.col("distance") <= radius))
+                .withColumn("distance", distance(query, found)).filter(F.col("distance") <= radius)
+                .filter(agreeing == F.col("table")).select("query", "found", "distance"))
 
 
 def document_rows(docs: DataFrame) -> DataFrame:
@@ -155,6 +162,7 @@ def edit_fingerprints(docs: DataFrame, folder: str, asks: Column, radius: int =
                         F.explode(F.array(F.struct(F.lit(False).alias("is_edited"), "text"),
                                           F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))).alias("version"))
     prints = stored(fingerprints(texts.select(*ROW, "edited_sha256", "version.*")), f"{folder}/fingerprints")
+    release_shuffles(docs.sparkSession)
     own = prints.filter("NOT is_edited").select(*ROW, "edited_sha256", "bits")
     edited = prints.filter("is_edited").select(*ROW, F.col("bits").alias("edited_bits"))
     placed = stored(line.join(own, ROW).join(edited, ROW), f"{folder}/placed")
