@@ -364,8 +364,13 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = PERCENT, words:
 def one_of_each(docs: DataFrame, folder: str, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
     """The rows of ``docs``, all columns, without further members of a group of
     near-duplicates.  A row is known by a hash of its doc_id and text, so rows
-    without doc_id or with a repeated one are kept apart."""
+    without doc_id or with a repeated one are kept apart.  Of rows that have both in
+    common one stays, also without text."""
     key = F.xxhash64("doc_id", "text")
     found = near_duplicates(docs.select(key.alias("doc_id"), "text"), folder, percent, words)
-    leads = found.select(F.col("component_id").alias("_lead")).distinct()
-    return docs.join(leads, key == F.col("_lead"), "left_semi")
+    leads = stored(found.filter("doc_id = component_id").groupBy(F.col("doc_id").alias("_lead")).agg(F.count("*").alias("_rows")),
+                   f"{folder}/leads")
+    kept = docs.join(leads, key == F.col("_lead"), "left_semi")
+    if leads.filter("_rows > 1").isEmpty():
+        return kept
+    return kept.withColumn("_lead", key).dropDuplicates(["_lead"]).drop("_lead")

@@ -8,8 +8,12 @@ then say which sequences make up a licence: the sentences of a rule must follow
 each other in order, with at most ``GAP`` other sentences in between.  Of rules
 that end in the same place the longest counts.
 
-Defined cases: null and empty texts match nothing.  Each repeated notice gives a
-row of its own, and so does each repeated document.
+Everyday notices ("Distributed under the MIT License.") are put together from openings
+and names.  A notice that names several licences declares each of them, and so does an
+SPDX expression.  A sentence that only mentions a licence is no notice.
+
+Defined cases: null and empty texts match nothing, and very long ones are read whole.
+Each repeated notice gives a row of its own, and so does each repeated document.
 """
 
 from __future__ import annotations
@@ -133,21 +137,23 @@ for key, identifier, title, version in GNU:
 
 # Short notices, as project descriptions word them.
 NAMES = {
-    "MIT": ["MIT License"],
-    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License"],
-    "BSD-2-Clause": ["BSD 2-Clause License"],
-    "BSD-3-Clause": ["BSD 3-Clause License"],
-    "ISC": ["ISC License"],
-    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
+    "MIT": ["MIT", "MIT License"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License", "Apache 2.0", "Apache-2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "BSD-2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "BSD-3-Clause"],
+    "ISC": ["ISC", "ISC License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "MPL 2.0"],
     "Unlicense": ["Unlicense"],
-    **{f"{identifier}-only": [f"{title} v{version}", f"{title}, version {version}"] for _, identifier, title, version in GNU},
-    **{f"CC-{kind}-4.0": [f"Creative Commons {title} 4.0 International License"] for kind, title in (
+    "CC0-1.0": ["CC0 1.0"],
+    **{f"{identifier}-only": [f"{title} v{version}", f"{title}, version {version}", f"{identifier.split('-')[0]}v{version}"] for _, identifier, title, version in GNU},
+    **{f"CC-{kind}-4.0": [f"Creative Commons {title} 4.0 International License", f"CC {kind} 4.0"] for kind, title in (
         ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
         ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
         ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))},
 }
-OPENINGS = ["Licensed under the", "Released under the", "This project is licensed under the",
-            "This software is licensed under the", "This work is licensed under the", "This work is licensed under a"]
+WORKS = ["", *(f"{start} {work} is " for start in ("This", "The") for work in ("project", "software", "work", "code", "library", "program", "package"))]
+OPENINGS = [f"{work}{done} under {article}" for work in WORKS for done in ("licensed", "released", "distributed", "available", "published")
+            for article in ("", "the ", "a ", "the terms of the ", "the terms of ")]
 
 SENTENCE = re.compile(r"(?:[^\n.;:!?]|[.;:!?](?!\s|$))+")
 WORDS = re.compile(r"\w+").findall
@@ -156,9 +162,13 @@ FOUND = "doc_id long, licence string, start long, end long, sentences array<stri
 
 # Where licence sentences name the copyright holder, also while the name is still
 # being read, and the years and holder before a reservation of rights.
-HOLDER = re.compile(r"(?<=^neither the name of)(?: \w+){1,16}?(?= nor\b|$)"
-                    r"|(?<=^the name of)(?: \w+){1,16}?(?= may not be used\b|$)"
-                    r"|^(?:c )?copyright(?: \w+){1,24}? (?=all rights reserved$)")
+HOLDER = re.compile(r"(?<=^neither the name of)(?: \w+)+?(?= nor\b|$)"
+                    r"|(?<=^the name of)(?: \w+)+?(?= may not be used\b|$)"
+                    r"|^(?:c )?copyright(?: \w+)+? (?=all rights reserved$)")
+
+
+# The words that may end a name, by what stands before it.
+AFTER_HOLDER = {"neither the name of": " nor ", "the name of": " may "}
 
 
 def plain_words(sentence: str) -> str:
@@ -171,13 +181,37 @@ def normalised(sentence: str) -> str:
 
 KNOWN = {normalised(s): name for name, s in SENTENCES.items()}
 for licence, titles in NAMES.items():
-    for number, notice in enumerate(f"{opening} {title}." for title in titles for opening in OPENINGS):
+    for number, notice in enumerate(f"{opening}{title}." for title in titles for opening in OPENINGS):
         name = f"{licence.lower()}-short-{number}"
         if KNOWN.setdefault(normalised(notice), name) == name:
             SENTENCES[name] = notice
             RULES.append((licence, [name]))
 
 
+LICENCE_OF = {plain_words(title): licence for licence, titles in NAMES.items() for title in titles}
+# Longer names first, as shorter ones begin them.
+ANY_NAME = "|".join(sorted(LICENCE_OF, key=len, reverse=True))
+SEVERAL = re.compile(rf"(?:{'|'.join(sorted({plain_words(w) for w in WORKS if w}, key=len, reverse=True))})? ?(?:dual |dually |double )?"
+                     r"(?:licensed|released|distributed|available|published) under (?:both |either )?(?:the terms of )?"
+                     rf"((?:(?:the |a |and |or )*(?:{ANY_NAME}))(?: (?:and |or )+(?:the |a )?(?:{ANY_NAME}))+)").fullmatch
+# The tag and its expression, up to the end of the line or of the comment.
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+-]+(?:[ \t()]+[\w.+-]+)*)|SPDX-License-Identifier:[ \t]*(\([\w.+() \t-]+\))")
+SPDX_PART = re.compile(r"(?<![\w.+-])(?!(?:AND|OR|WITH)\b)[\w.+-]+(?: +WITH +[\w.+-]+)?")
+
+
+def named_together(text: str) -> Iterator[tuple[str, int, int, list[str]]]:
+    """Licences that one notice or one SPDX expression declares together."""
+    for tag in SPDX.finditer(text):
+        for part in SPDX_PART.findall(tag[1] or tag[2]):
+            yield part, *tag.span(), ["spdx"]
+    if " under " in text:
+        for piece in SENTENCE.finditer(text):
+            if " under " in piece[0] and (several := SEVERAL(plain_words(piece[0]))):
+                start = piece.end() - len(piece[0].lstrip())
+                for name in re.findall(rf"\b(?:{ANY_NAME})\b", several[1]):
+                    yield LICENCE_OF[name], start, piece.end(), ["several-licences"]
+
+
 def known_sentences(text: str) -> list[tuple[int, int, str, int, int]]:
     """First and last piece, identifier and span of each licence sentence of ``text``.  A long
     sentence may run over several lines, so a line that is not known itself is
@@ -185,10 +219,15 @@ def known_sentences(text: str) -> list[tuple[int, int, str, int, int]]:
     spans = [m.span() for m in SENTENCE.finditer(text)]
     found, at = [], 0
     while at < len(spans):
-        start, words, name, last = spans[at][0], "", None, at
+        start, words, name, last, closing = spans[at][0], [], None, at, ""
         for n in range(at, len(spans)):
-            words = f"{words} {plain_words(text[slice(*spans[n])])}".strip()
-            sentence = HOLDER.sub("", words)
+            if n > at and text.count("\n", spans[n - 1][1], spans[n][0]) > 1:
+                break       # no sentence runs over an empty line
+            words.append(plain_words(text[slice(*spans[n])]))
+            if closing not in f" {words[-1]} ":
+                continue    # the name of a copyright holder goes on
+            sentence = HOLDER.sub("", " ".join(words).strip())
+            closing = AFTER_HOLDER.get(sentence, "")
             if sentence in KNOWN:
                 name, last = KNOWN[sentence], n
             if sentence not in BEGINNINGS:
@@ -227,7 +266,7 @@ def matches(text: str | None) -> list[tuple[str, int, int, list[str]]]:
             found.append((licence, known[taken[0]][3], known[taken[-1]][4], [known[n][2] for n in taken]))
             at = taken[-1]
         at += 1
-    return found
+    return sorted([*found, *named_together(text or "")], key=lambda match: match[1])
 
 
 def licence_notices(docs: DataFrame) -> DataFrame:

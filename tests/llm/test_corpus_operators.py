@@ -329,6 +329,36 @@ def test_common_licences():
     assert found("Neither the name of the game nor its rules were known.") == []
 
 
+@pytest.mark.parametrize(("text", "expected"), [
+    ("SPDX-License-Identifier: MIT", ["MIT"]),
+    ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note OR MIT) */", ["GPL-2.0-only WITH Linux-syscall-note", "MIT"]),
+    ("# SPDX-License-Identifier: Apache-2.0 OR MIT\nimport os", ["Apache-2.0", "MIT"]),
+    ("This project is licensed under the terms of the MIT license.", ["MIT"]),
+    ("Prose. Distributed under the MIT License. Prose.", ["MIT"]), ("Licensed under MIT.", ["MIT"]),
+    ("This work is licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+    ("Dual licensed under the MIT License and the Apache License 2.0.", ["MIT", "Apache-2.0"]),
+    ("We compared code licensed under the MIT License and found it short.", []),
+    ("The MIT License and the Apache License 2.0 are common.", []), ("Read about the SPDX-License-Identifier tag.", [])])
+def test_everyday_notices(text, expected):
+    assert [licence for licence, *_ in licences.matches(text)] == expected
+
+
+def test_holder_names_of_any_length():
+    sentences = [licences.SENTENCES[s] for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement")]
+    name = " ".join(f"Example{n}" for n in range(40)) + " Inc. and\nothers"
+    text = "\n".join(sentences).replace("the copyright holder", name)
+    assert [licence for licence, *_ in licences.matches(text)] == ["BSD-3-Clause"]
+    assert licences.matches("Neither the name of " + "word and. " * 30_000) == []
+
+
+def test_identical_rows_are_near_copies(spark):
+    text = " ".join(WORDS[:30])
+    rows = [(1, text), (1, text), (None, text), (2, None), (2, None), (None, ""), (3, text + " more")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = jaccard_join.one_of_each(table, folder(table)).collect()
+    assert len(kept) == 3 and sum(bool(r.text) for r in kept) == 1
+
+
 def test_empty_tables(spark, empty):
     path = vocabulary("byte_bpe_50k.json")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
