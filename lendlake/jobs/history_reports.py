@@ -7,17 +7,21 @@ take the tables themselves.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendlake.config import OPEN_END
 from lendlake.jobs.analytics import customer_identity_clusters
 from lendlake.operators.dedup import latest_per_key
 from lendlake.operators.history import is_live
 from lendlake.operators.joins import points_in_ranges
 from lendlake.plans import silver
 from lendlake.plans.lake import LakeRun
-from lendlake.schemas import SILVER_PAYMENT, SUM_MONEY
+from lendlake.schemas import DIM_ACCOUNT, SILVER_PAYMENT, SUM_MONEY
 from lendlake.sources.landing import Landing
+from lendlake.sources.versions import CURRENT, LAST, PART_COLUMN, SINCE, VersionedTable
 
 
 def payment_totals_as_loaded(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,6 +56,16 @@ def master_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return merged_customers(clusters, run.silver_customer(), run.silver_credit_account())
 
 
+def compact_account_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The account dimension stored load by load and folded into one snapshot; one row for
+    each load day with the rows of the state after it."""
+    run = LakeRun(spark, source_dir)
+    table = run.dimension("DimAccountLoads")
+    days = store_loads(run.landing.account_dimension(), table)
+    table.fold(spark, DIM_ACCOUNT.schema)
+    return state_sizes(table.snapshot(spark, DIM_ACCOUNT.schema), days)
+
+
 # --- payments as loaded ---------------------------------------------------------
 
 def month_of(day: str) -> Column:
@@ -145,6 +159,48 @@ def episodes(dim: DataFrame, payments: DataFrame) -> DataFrame:
                         "payment_total", "first_payment", "next_status"))
 
 
+# --- stored loads -------------------------------------------------------------------
+
+def store_loads(dim: DataFrame, table: VersionedTable) -> list[dt.date]:
+    """Store a dimension again as its loads left it, one load for each StartDate.
+
+    A row that a later load closed was open until then.  Each load writes the rows
+    current after it and those that it closed.  After a stop, the next call goes on with
+    the first load that isn't stored.  Returns the load days.
+    """
+    spark = dim.sparkSession
+    days = sorted(r[0] for r in dim.select("StartDate").dropna().distinct().collect())
+    for number in range(table.next_version(spark), len(days) + 1):
+        day = days[number - 1]
+        before = days[number - 2] if number > 1 else day - dt.timedelta(1)
+        open_then = (F.col("IsCurrent") == 1) | (F.col("EndDate") > day)
+        closed_later = (F.col("IsCurrent") != 1) & (F.col("EndDate") > day)
+        written = dim.filter(F.col("StartDate") <= day).filter(open_then | (F.col("StartDate") > before) | (F.col("EndDate") > before))
+        table.commit(written.withColumns({"EndDate": F.when(closed_later, F.lit(OPEN_END)).otherwise(F.col("EndDate")),
+                                          "IsCurrent": F.when(closed_later, 1).otherwise(F.col("IsCurrent"))}), number)
+    return days
+
+
+def state_sizes(snapshot: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The size of the state after each load.  A row counts from its first load on and is
+    taken back after its last one, so none is copied for the loads between."""
+    is_current = F.col(PART_COLUMN) == CURRENT
+    loads = snapshot.sparkSession.createDataFrame(list(enumerate(days, 1)), "load_no int, load_date date")
+    steps = F.array(F.struct(F.col(SINCE).alias("load_no"), F.lit(1).alias("sign")),
+                    F.struct((F.col(LAST) + 1).alias("load_no"), F.lit(-1).alias("sign")))
+    changed = (snapshot.select("StartDate", is_current.cast("int").alias("current"),
+                               (is_current & (F.col("ActionChangeType") != "Delete")).cast("int").alias("live"), F.explode(steps).alias("step"))
+                       .groupBy("step.load_no", F.when(F.col("step.sign") == 1, F.col("StartDate")).alias("first_day"))
+                       .agg(F.sum("step.sign").alias("stored"), F.sum(F.col("current") * F.col("step.sign")).alias("current"),
+                            F.sum(F.col("live") * F.col("step.sign")).alias("live")))
+    each = (loads.join(changed, "load_no", "left").groupBy("load_no", "load_date")
+                 .agg(F.sum(F.when(F.col("first_day") == F.col("load_date"), F.col("stored"))).alias("new_rows"),
+                      *[F.sum(c).alias(c) for c in ("stored", "current", "live")]))
+    # One row for each load is left to sum up.
+    so_far = Window.orderBy("load_no").rowsBetween(Window.unboundedPreceding, 0)
+    return each.select("load_date", "new_rows", *[F.sum(c).over(so_far).alias(f"{c}_rows") for c in ("stored", "current", "live")])
+
+
 # --- behind the current tables ------------------------------------------------------
 
 def missing_payments(payments: DataFrame, accounts: DataFrame, dim_account: DataFrame, dim_product: DataFrame,

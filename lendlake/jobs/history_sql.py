@@ -87,6 +87,14 @@ LEFT JOIN held h ON h.account_id = r.account_id AND h.day = e
 GROUP BY 1, 2, 3
 """
 
+COMPACT_ACCOUNT_HISTORY_SQL = """
+SELECT day AS load_date, count(*) FILTER (start_date = day) AS new_rows, count(*) AS stored_rows,
+       count(*) FILTER (is_current = 1 OR end_date > day) AS current_rows,
+       count(*) FILTER ((is_current = 1 OR end_date > day) AND action_change_type <> 'Delete') AS live_rows
+FROM (SELECT DISTINCT start_date AS day FROM dim_account_state) JOIN dim_account_state ON start_date <= day
+GROUP BY day
+"""
+
 PAYMENTS_MISSING_FROM_FACT_SQL = f"""
 SELECT TransactionPaymentID, AccountID, Amount, reasons FROM (
   SELECT p.*, list_filter([

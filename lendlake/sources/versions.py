@@ -17,6 +17,13 @@ committed (Spark writes ``_SUCCESS`` last), so a job stopped mid-write leaves
 the previous load in force and a restart rewrites the same load number.
 Side tables of a load (its change set) live beside it under
 ``<root>_<name>/load_no=<n>``.
+
+After many loads a read would open many folders, and rows that stay current are
+stored once for each load.  ``fold`` writes all loads so far into one snapshot,
+``<root>_folded/load_no=<n>``, which holds each row once with the range of loads
+that it belongs to.  Every state up to ``n`` is read from there; later loads go on
+beside it.  Folding deletes nothing, and a snapshot counts once its write has
+committed, so a stop in the middle leaves the loads as they were.
 """
 
 from __future__ import annotations
@@ -24,8 +31,11 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendlake.sources.folders import is_committed, list_names
 from lendlake.sources.lake import write_counted
@@ -33,6 +43,11 @@ from lendlake.sources.lake import write_counted
 _VERSION = re.compile(r"^load_no=(\d+)$")
 CURRENT, CLOSED = "current", "closed"
 PART_COLUMN = "row_state"
+# Columns of a snapshot: the first and last load whose state holds the row (a closed
+# row has no last one), and a number that tells identical rows of one load apart.
+SINCE, LAST, COPY = "since_load", "last_load", "copy_no"
+SPAN = T.StructType([T.StructField(SINCE, T.IntegerType()), T.StructField(LAST, T.IntegerType()),
+                     T.StructField(COPY, T.IntegerType()), T.StructField(PART_COLUMN, T.StringType())])
 
 
 @dataclass(frozen=True)
@@ -40,12 +55,16 @@ class VersionedTable:
     root: str
 
     def versions(self, spark: SparkSession) -> list[int]:
-        out = []
-        for name in list_names(spark, self.root):
-            m = _VERSION.match(name)
-            if m and is_committed(spark, f"{self.root}/{name}"):
-                out.append(int(m.group(1)))
-        return sorted(out)
+        return sorted({*self._committed(spark, self.root), *range(1, self.folded_loads(spark) + 1)})
+
+    def folded_loads(self, spark: SparkSession) -> int:
+        """How many loads the newest snapshot holds."""
+        return max(self._committed(spark, f"{self.root}_folded"), default=0)
+
+    @staticmethod
+    def _committed(spark: SparkSession, folder: str) -> list[int]:
+        numbered = [(m, name) for name in list_names(spark, folder) if (m := _VERSION.match(name))]
+        return [int(m.group(1)) for m, name in numbered if is_committed(spark, f"{folder}/{name}")]
 
     def path(self, version: int) -> str:
         return f"{self.root}/load_no={version:06d}"
@@ -61,45 +80,53 @@ class VersionedTable:
         latest = self.latest_version(spark)
         return (latest + 1) if latest else 1
 
-    def _parts(self, spark: SparkSession, version: int, part: str) -> list[str]:
-        wanted = [v for v in self.versions(spark) if v <= version] if part == CLOSED else [version]
-        paths = [f"{self.path(v)}/{PART_COLUMN}={part}" for v in wanted]
-        return [p for p in paths if list_names(spark, p)]
-
-    def _read(self, spark: SparkSession, paths: list[str], schema) -> DataFrame:
+    def _rows(self, spark: SparkSession, version: int, parts: list[str], schema) -> DataFrame:
+        """The rows of some parts of the state as of ``version``."""
+        schema, folded = schema or self.schema(spark, version), self.folded_loads(spark)
+        loads = {CLOSED: range(folded + 1, version + 1), CURRENT: [version] if version > folded else []}
+        frames = [self._read(spark, [(v, part) for part in parts for v in loads[part]], schema).select(*schema.names)]
+        if folded:
+            held = (F.col(SINCE) <= version) & (F.col(LAST).isNull() | (F.col(LAST) >= version))
+            snapshot = self.snapshot(spark, schema).filter(F.col(PART_COLUMN).isin(parts))
+            frames.append(snapshot.filter(held).select(*schema.names))
+        return reduce(DataFrame.unionAll, frames)
+
+    def _read(self, spark: SparkSession, parts: list[tuple[int, str]], schema) -> DataFrame:
+        """Stored rows of single loads, with their load_no and row_state."""
+        paths = [path for v, part in parts if list_names(spark, path := f"{self.path(v)}/{PART_COLUMN}={part}")]
+        whole = T.StructType([*schema, T.StructField("load_no", T.IntegerType()), T.StructField(PART_COLUMN, T.StringType())])
         if not paths:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).option("basePath", self.root).parquet(*paths).drop("load_no", PART_COLUMN)
+            return spark.createDataFrame([], whole)
+        return spark.read.schema(whole).option("basePath", self.root).parquet(*paths)
 
     def schema(self, spark: SparkSession, version: int):
         """The stored schema, from the newest load up to ``version`` that holds
         data files."""
-        for v in reversed([v for v in self.versions(spark) if v <= version]):
+        for v in range(version, self.folded_loads(spark), -1):
             if any(list_names(spark, f"{self.path(v)}/{PART_COLUMN}={p}") for p in (CURRENT, CLOSED)):
                 return spark.read.parquet(self.path(v)).drop(PART_COLUMN).schema
+        if folded := self.folded_loads(spark):
+            return spark.read.parquet(self.side_path("folded", folded)).drop(*SPAN.names).schema
         raise FileNotFoundError(f"no stored rows under {self.root}; pass the schema")
 
     def current(self, spark: SparkSession, version: int | None = None, schema=None) -> DataFrame | None:
         version = version or self.latest_version(spark)
         if version is None:
             return None
-        paths = self._parts(spark, version, CURRENT)
-        return self._read(spark, paths, schema or self.schema(spark, version))
+        return self._rows(spark, version, [CURRENT], schema)
 
     def closed(self, spark: SparkSession, version: int | None = None, schema=None) -> DataFrame | None:
         version = version or self.latest_version(spark)
         if version is None:
             return None
-        paths = self._parts(spark, version, CLOSED)
-        return self._read(spark, paths, schema or self.schema(spark, version))
+        return self._rows(spark, version, [CLOSED], schema)
 
     def read(self, spark: SparkSession, version: int | None = None, schema=None) -> DataFrame:
         """The whole state as of ``version`` (default: the latest load)."""
         version = version or self.latest_version(spark)
         if version is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        paths = self._parts(spark, version, CLOSED) + self._parts(spark, version, CURRENT)
-        return self._read(spark, paths, schema or self.schema(spark, version))
+        return self._rows(spark, version, [CLOSED, CURRENT], schema)
 
     def latest(self, spark: SparkSession) -> DataFrame | None:
         version = self.latest_version(spark)
@@ -110,3 +137,40 @@ class VersionedTable:
         and the rows it closed.  Returns the rows written by this load."""
         state = F.when(F.col("IsCurrent") == 1, CURRENT).otherwise(CLOSED)
         return write_counted(rows.withColumn(PART_COLUMN, state), self.path(version), "overwrite", partition_by=[PART_COLUMN])
+
+    def snapshot(self, spark: SparkSession, schema=None) -> DataFrame:
+        """All rows of the folded loads, each with the loads it belongs to."""
+        folded = self.folded_loads(spark)
+        schema = schema or self.schema(spark, folded)
+        return spark.read.schema(T.StructType([*schema, *SPAN])).parquet(self.side_path("folded", folded))
+
+    def fold(self, spark: SparkSession, schema=None) -> int:
+        """Fold all loads so far into one snapshot; returns how many it holds.
+
+        Rows are dealt by a digest of all their columns, so a key with many versions is
+        spread over the tasks.  Rows that ended in an earlier snapshot are copied as they are.
+        """
+        folded, newest = self.folded_loads(spark), self.latest_version(spark)
+        if newest is None or newest == folded:
+            return folded
+        schema = schema or self.schema(spark, newest)
+        loads = range(folded + 1, newest + 1)
+        closed = self._read(spark, [(v, CLOSED) for v in loads], schema).select(
+            *schema.names, F.col("load_no").alias(SINCE), F.lit(None).cast("int").alias(LAST), F.lit(1).alias(COPY), PART_COLUMN)
+        digest = F.xxhash64(*schema.names).alias("_digest")
+        same_row = ["_digest", *schema.names]
+        current = self._read(spark, [(v, CURRENT) for v in loads], schema).select("*", digest).repartition("_digest")
+        numbered = current.select(*same_row, F.col("load_no").alias(SINCE), F.col("load_no").alias(LAST), F.row_number().over(
+            Window.partitionBy(*same_row, "load_no").orderBy("load_no")).alias(COPY))
+        if folded:
+            before = self.snapshot(spark, schema)
+            open_still = F.coalesce(F.col(LAST) == folded, F.lit(False))
+            closed = closed.unionByName(before.filter(~open_still))
+            numbered = numbered.unionByName(before.filter(open_still).drop(PART_COLUMN).withColumn("_digest", digest))
+        by_load = Window.partitionBy(*same_row, COPY).orderBy(SINCE)
+        returns = F.coalesce(F.col(SINCE) > F.lag(LAST).over(by_load) + 1, F.lit(False)).cast("int")
+        spans = (numbered.withColumn("_returns", returns).withColumn("_stay", F.sum("_returns").over(by_load))
+                         .groupBy(*same_row, COPY, "_stay").agg(F.min(SINCE).alias(SINCE), F.max(LAST).alias(LAST))
+                         .select(*schema.names, SINCE, LAST, COPY, F.lit(CURRENT).alias(PART_COLUMN)))
+        closed.unionByName(spans).write.mode("overwrite").parquet(self.side_path("folded", newest))
+        return newest

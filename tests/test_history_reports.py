@@ -15,6 +15,8 @@ from lendlake.operators.profile import column_profile
 from lendlake.operators.reconcile import differing_rows
 from lendlake.plans import silver
 from lendlake.sources.files import read_csv, write_csv
+from lendlake.sources.folders import make_folder
+from lendlake.sources.versions import VersionedTable
 
 CASES = {
     "stream_account_positions": (change_jobs.stream_account_positions, H.STREAM_ACCOUNT_POSITIONS_SQL),
@@ -22,6 +24,7 @@ CASES = {
     "payment_totals_as_loaded": (history_reports.payment_totals_as_loaded, H.PAYMENT_TOTALS_AS_LOADED_SQL),
     "status_roll_rates": (history_reports.status_roll_rates, H.STATUS_ROLL_RATES_SQL),
     "delinquency_episodes": (history_reports.delinquency_episodes, H.DELINQUENCY_EPISODES_SQL),
+    "compact_account_history": (history_reports.compact_account_history, H.COMPACT_ACCOUNT_HISTORY_SQL),
     "payments_missing_from_fact": (history_reports.payments_missing_from_fact, H.PAYMENTS_MISSING_FROM_FACT_SQL),
     "master_files_from_csv": (staging_jobs.master_files_from_csv, H.MASTER_FILES_FROM_CSV_SQL),
 }
@@ -127,3 +130,21 @@ def test_open_end_does_not_stretch_the_calendar(spark):
     payments = spark.createDataFrame([(None,)], "PaymentDate timestamp_ntz")
     assert silver.calendar_of(accounts, payments).count() == 18629
 
+
+def test_folded_loads_read_the_same(spark):
+    table, schema = VersionedTable(new_run_folder(spark, "folded") + "/t"), "k int, v string, IsCurrent int"
+    # Row 1 is stored twice in some loads, row 2 goes and comes back, row 3 is closed.
+    loads = [[(1, None, 1), (1, None, 1), (2, "b", 1), (3, "c", 1)], [(1, None, 1), (3, "c", 0)], [(1, None, 1), (1, None, 1), (2, "b", 1)],
+             [(2, "b", 1), (1, None, 0)], [(2, "b", 1), (4, "d", 1), (4, "d", 0)]]
+    expected = []
+    for number, rows in enumerate(loads, 1):
+        table.commit(spark.createDataFrame(rows, schema), number)
+        expected.append(rows_of(table.read(spark, number).collect()))
+        if number in (2, 3, 5):
+            assert table.fold(spark) == number == table.fold(spark)
+        # A snapshot that was never finished doesn't count.
+        make_folder(spark, table.side_path("folded", number + 1))
+        assert table.versions(spark) == list(range(1, number + 1))
+        assert [rows_of(table.read(spark, n).collect()) for n in range(1, number + 1)] == expected
+    assert table.snapshot(spark).filter("k = 2").count() == 2
+    assert rows_of(table.current(spark).collect()) == [(2, "b", 1), (4, "d", 1)]
