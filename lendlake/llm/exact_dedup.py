@@ -135,8 +135,23 @@ def chain_collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield verdicts()
 
 
+def first_of_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the first entry of each text, for entries in the same order."""
+    key, texts = None, set()
+    for batch in batches:
+        keep = []
+        for own, text in zip(batch.column("text_sha256").to_pylist(), batch.column("row").field("text")):
+            if own != key:
+                key, texts = own, set()
+            text = normalised(text.as_py())
+            keep.append(text not in texts)
+            texts.add(text)
+        yield pa.RecordBatch.from_arrays([batch.column("row").filter(pa.array(keep, pa.bool_()))], names=["row"])
+
+
 def index_texts(docs: DataFrame, folder: str, bucket_bytes: int = BUCKET_BYTES) -> tuple[DataFrame, DataFrame]:
-    """Build the index of ``docs`` in ``folder``; returns entries and verdicts."""
+    """Build the index of ``docs`` in ``folder``; returns its entries, and the same
+    dealt to their owner tasks in order of key and first id."""
     schema = T.StructType([
         T.StructField("entry", T.LongType()), T.StructField("key", T.LongType()),
         T.StructField("text_sha256", T.StringType()), T.StructField("ids", T.ArrayType(T.LongType())),
@@ -147,18 +162,17 @@ def index_texts(docs: DataFrame, folder: str, bucket_bytes: int = BUCKET_BYTES)
     cells, bits = directory(entries, bucket_bytes)
     cells = stored(cells, f"{folder}/directory")
     owned = (entries.withColumn("cell", F.shiftright("key", 32 - bits)).join(cells, "cell")
-                    .select("entry", "bucket", "key", "text_sha256", F.col("first.text").alias("text"),
-                            F.col("first.doc_id").alias("first"), F.size("ids").cast("long").alias("size")))
-    in_order = (owned.repartition("bucket")
-                     .sortWithinPartitions("bucket", "key", "text_sha256", F.col("first").asc_nulls_last(), "entry")
-                     .select("entry", "text_sha256", "text", "first", "size"))
-    return entries, stored(map_batches(in_order, chain_collisions, VERDICTS), f"{folder}/verdicts")
+                    .select("entry", "bucket", "key", "text_sha256", "first", F.size("ids").cast("long").alias("size")))
+    return entries, (owned.repartition("bucket").sortWithinPartitions(
+        "bucket", "key", "text_sha256", F.col("first.doc_id").asc_nulls_last(), "entry"))
 
 
 def exact_duplicates(docs: DataFrame, folder: str, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """One row for each document: doc_id, keep_id (the document that stays in
     its place), group_size, kept and the hash of its normalised text."""
-    entries, verdicts = index_texts(docs.select("doc_id", "text"), folder, bucket_bytes)
+    entries, owned = index_texts(docs.select("doc_id", "text"), folder, bucket_bytes)
+    owned = owned.select("entry", "text_sha256", "first.text", F.col("first.doc_id").alias("first"), "size")
+    verdicts = stored(map_batches(owned, chain_collisions, VERDICTS), f"{folder}/verdicts")
     return (entries.select("entry", "ids", "text_sha256").join(verdicts, "entry")
                    .select(F.posexplode("ids").alias("place", "doc_id"), "keep_id", "group_size",
                            "keeper", "text_sha256")
@@ -168,6 +182,7 @@ def exact_duplicates(docs: DataFrame, folder: str, bucket_bytes: int = BUCKET_BY
 
 def first_copies(docs: DataFrame, folder: str, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """The rows of ``docs``, all columns, without later copies of a text."""
-    entries, verdicts = index_texts(docs, folder, bucket_bytes)
-    return (entries.select("entry", "first").join(verdicts.filter("keeper"), "entry", "left_semi")
-                   .select("first.*"))
+    _, owned = index_texts(docs, folder, bucket_bytes)
+    owned = owned.select("text_sha256", F.col("first").alias("row"))
+    # The owner tasks hand on the rows themselves, so whole texts are shuffled only once.
+    return map_batches(owned, first_of_chains, T.StructType([T.StructField("row", owned.schema["row"].dataType)])).select("row.*")
