@@ -13,7 +13,9 @@ space is replaced by one space.
    chain the entries that share a key and compare their texts byte by byte.
 4. The verdicts go back to the rows through the entries' numbers.
 
-Entries, directory and verdicts are tables in the index folder.
+Entries, directory and verdicts are tables in the index folder.  Where whole rows are
+handed on, the stored entries hold keys and sizes only, and owner tasks get the texts
+from the documents, so that no second copy of the corpus stays on disk.
 
 Defined cases: a null text counts as empty, and all empty texts are equal.
 The row with the smallest doc_id stays; among repeated rows with that doc_id,
@@ -97,17 +99,17 @@ def bucket_starts(cell_bytes: np.ndarray, bucket_bytes: int) -> np.ndarray:
     return starts
 
 
-def directory(entries: DataFrame, bucket_bytes: int) -> tuple[DataFrame, int]:
-    """(cell, bucket) for each key prefix in use, and the prefix length in bits."""
-    size = F.octet_length(F.coalesce("first.text", F.lit(""))) + 64
-    total = entries.agg(F.sum(size)).first()[0] or 0
+def directory(sizes: DataFrame, bucket_bytes: int) -> tuple[DataFrame, int]:
+    """(cell, bucket) for each key prefix in use, and the prefix length in bits,
+    from the (key, bytes) of all entries."""
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
     bits = min(32, max(1, int(np.ceil(np.log2(max(1, total / bucket_bytes)))) + 4))
     cell = F.shiftright("key", 32 - bits)
-    held = entries.groupBy(cell.alias("cell")).agg(F.sum(size).alias("held")).toPandas()
+    held = sizes.groupBy(cell.alias("cell")).agg(F.sum("bytes").alias("held")).toPandas()
     cell_bytes = np.zeros(1 << bits, np.int64)
     cell_bytes[held["cell"].to_numpy(np.int64)] = held["held"].to_numpy(np.int64)
     rows = enumerate(bucket_starts(cell_bytes, bucket_bytes).tolist())
-    return entries.sparkSession.createDataFrame(list(rows), "cell long, bucket long"), bits
+    return sizes.sparkSession.createDataFrame(list(rows), "cell long, bucket long"), bits
 
 
 def chain_collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,29 +151,35 @@ def first_of_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([batch.column("row").filter(pa.array(keep, pa.bool_()))], names=["row"])
 
 
-def index_texts(docs: DataFrame, folder: str, bucket_bytes: int = BUCKET_BYTES) -> tuple[DataFrame, DataFrame]:
-    """Build the index of ``docs`` in ``folder``; returns its entries, and the same
-    dealt to their owner tasks in order of key and first id."""
-    schema = T.StructType([
+def folded(docs: DataFrame) -> DataFrame:
+    """The entries of ``docs``."""
+    docs = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
+    return map_batches(docs, fold_equal_texts, T.StructType([
         T.StructField("entry", T.LongType()), T.StructField("key", T.LongType()),
         T.StructField("text_sha256", T.StringType()), T.StructField("ids", T.ArrayType(T.LongType())),
-        T.StructField("first", docs.schema)])
-    docs = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
-    schema["first"].dataType = docs.schema
-    entries = stored(map_batches(docs, fold_equal_texts, schema), f"{folder}/entries")
-    cells, bits = directory(entries, bucket_bytes)
+        T.StructField("first", docs.schema)]))
+
+
+def sizes_of(entries: DataFrame) -> DataFrame:
+    return entries.select("key", (F.octet_length(F.coalesce("first.text", F.lit(""))) + 64).alias("bytes"))
+
+
+def dealt_to_owners(entries: DataFrame, sizes: DataFrame, folder: str, bucket_bytes: int) -> DataFrame:
+    """The entries at their owner tasks, in order of key and first id; the directory
+    for that is built from ``sizes`` and stored in ``folder``."""
+    cells, bits = directory(sizes, bucket_bytes)
     cells = stored(cells, f"{folder}/directory")
     owned = (entries.withColumn("cell", F.shiftright("key", 32 - bits)).join(cells, "cell")
                     .select("entry", "bucket", "key", "text_sha256", "first", F.size("ids").cast("long").alias("size")))
-    return entries, (owned.repartition("bucket").sortWithinPartitions(
-        "bucket", "key", "text_sha256", F.col("first.doc_id").asc_nulls_last(), "entry"))
+    return owned.repartition("bucket").sortWithinPartitions(
+        "bucket", "key", "text_sha256", F.col("first.doc_id").asc_nulls_last(), "entry")
 
 
 def exact_duplicates(docs: DataFrame, folder: str, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """One row for each document: doc_id, keep_id (the document that stays in
     its place), group_size, kept and the hash of its normalised text."""
-    entries, owned = index_texts(docs.select("doc_id", "text"), folder, bucket_bytes)
-    owned = owned.select("entry", "text_sha256", "first.text", F.col("first.doc_id").alias("first"), "size")
+    entries = stored(folded(docs.select("doc_id", "text")), f"{folder}/entries")
+    owned = dealt_to_owners(entries, sizes_of(entries), folder, bucket_bytes).select("entry", "text_sha256", "first.text", F.col("first.doc_id").alias("first"), "size")
     verdicts = stored(map_batches(owned, chain_collisions, VERDICTS), f"{folder}/verdicts")
     return (entries.select("entry", "ids", "text_sha256").join(verdicts, "entry")
                    .select(F.posexplode("ids").alias("place", "doc_id"), "keep_id", "group_size",
@@ -182,7 +190,7 @@ def exact_duplicates(docs: DataFrame, folder: str, bucket_bytes: int = BUCKET_BY
 
 def first_copies(docs: DataFrame, folder: str, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """The rows of ``docs``, all columns, without later copies of a text."""
-    _, owned = index_texts(docs, folder, bucket_bytes)
-    owned = owned.select("text_sha256", F.col("first").alias("row"))
+    sizes = stored(sizes_of(folded(docs.select("doc_id", "text"))), f"{folder}/entries")
+    owned = dealt_to_owners(folded(docs), sizes, folder, bucket_bytes).select("text_sha256", F.col("first").alias("row"))
     # The owner tasks hand on the rows themselves, so whole texts are shuffled only once.
     return map_batches(owned, first_of_chains, T.StructType([T.StructField("row", owned.schema["row"].dataType)])).select("row.*")
