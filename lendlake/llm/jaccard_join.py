@@ -308,7 +308,7 @@ def families(sets: DataFrame, percent: int) -> DataFrame:
     edges = (shingles.join(shared, "shingle")
                      .select("set", "shingle", (F.row_number().over(rare) + own).alias("place"), first.alias("first"))
                      .filter("place <= first"))
-    found = min_label_components(edges.select("set"), edges, "set", "shingle")
+    found = min_label_components(sets.select("set"), edges, "set", "shingle")
     return found.select(F.col("node").alias("set"), F.col("label").alias("family"))
 
 
@@ -347,7 +347,10 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = PERCENT, words:
     sets = stored(sets, f"{folder}/sets")
     release_shuffles(docs.sparkSession)
     held = stored(shingles_of(docs, sets.filter("possible"), words), f"{folder}/shingles")
-    links = stored(family_links(held, families(held, percent), percent, block_shingles), f"{folder}/links")
+    release_shuffles(docs.sparkSession)
+    family = stored(families(held, percent), f"{folder}/families")
+    release_shuffles(docs.sparkSession)
+    links = stored(family_links(held, family, percent, block_shingles), f"{folder}/links")
     component = min_label_components(links.select("set"), links.filter("links > 0"), "set", "root")
     component = component.select(F.col("node").alias("set"), "label")
     counted = links.groupBy("set").agg(F.sum("links").alias("links"))
