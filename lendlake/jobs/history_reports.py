@@ -8,6 +8,7 @@ take the tables themselves.
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_left
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from lendlake.plans import silver
 from lendlake.plans.lake import LakeRun
 from lendlake.schemas import DIM_ACCOUNT, SILVER_PAYMENT, SUM_MONEY
 from lendlake.sources.landing import Landing
-from lendlake.sources.versions import CURRENT, LAST, PART_COLUMN, SINCE, VersionedTable
+from lendlake.sources.versions import CLOSED, CURRENT, ENDED, LAST, LOAD_COLUMN, OPENED, PART_COLUMN, SINCE, VersionedTable
 
 
 def payment_totals_as_loaded(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,20 +165,32 @@ def episodes(dim: DataFrame, payments: DataFrame) -> DataFrame:
 def store_loads(dim: DataFrame, table: VersionedTable) -> list[dt.date]:
     """Store a dimension again as its loads left it, one load for each StartDate.
 
-    A row that a later load closed was open until then.  Each load writes the rows
-    current after it and those that it closed.  After a stop, the next call goes on with
-    the first load that isn't stored.  Returns the load days.
+    A row that a later load closed was open until then.  Each load holds the rows that it
+    opened, ended and closed, so every row is stored three times at most, however many
+    loads there are.  After a stop, the next call goes on with the first load that isn't
+    stored.  Returns the load days.
     """
     spark = dim.sparkSession
     days = sorted(r[0] for r in dim.select("StartDate").dropna().distinct().collect())
-    for number in range(table.next_version(spark), len(days) + 1):
-        day = days[number - 1]
-        before = days[number - 2] if number > 1 else day - dt.timedelta(1)
-        open_then = (F.col("IsCurrent") == 1) | (F.col("EndDate") > day)
-        closed_later = (F.col("IsCurrent") != 1) & (F.col("EndDate") > day)
-        written = dim.filter(F.col("StartDate") <= day).filter(open_then | (F.col("StartDate") > before) | (F.col("EndDate") > before))
-        table.commit(written.withColumns({"EndDate": F.when(closed_later, F.lit(OPEN_END)).otherwise(F.col("EndDate")),
-                                          "IsCurrent": F.when(closed_later, 1).otherwise(F.col("IsCurrent"))}), number)
+    loads = range(table.next_version(spark), len(days) + 1)
+    if not loads:
+        return days
+    ends = [r[0] for r in dim.select("EndDate").dropna().distinct().collect()]
+    opening = spark.createDataFrame(list(enumerate(days, 1)), "opening int, StartDate date")
+    # The first load on or after the end closes a row; what ends after all loads stays open.
+    closing = spark.createDataFrame([(bisect_left(days, d) + 1, d) for d in ends], "closing int, EndDate date")
+    is_open = F.col("IsCurrent").eqNullSafe(1)
+    closed_by = F.when(~is_open, F.greatest("opening", "closing"))
+    at_once = F.coalesce(closed_by == F.col("opening"), F.lit(False))
+    steps = F.array(F.struct(F.when(~at_once, F.col("opening")).alias(LOAD_COLUMN), F.lit(OPENED).alias(PART_COLUMN)),
+                    F.struct(F.when(~at_once, closed_by).alias(LOAD_COLUMN), F.lit(ENDED).alias(PART_COLUMN)),
+                    F.struct(closed_by.alias(LOAD_COLUMN), F.lit(CLOSED).alias(PART_COLUMN)))
+    open_then = ~is_open & (F.col(PART_COLUMN) != CLOSED)
+    changes = (dim.join(F.broadcast(opening), "StartDate").join(F.broadcast(closing), "EndDate", "left")
+                  .select(*dim.columns, F.inline(steps)).filter(F.col(LOAD_COLUMN).between(loads[0], loads[-1]))
+                  .withColumns({"EndDate": F.when(open_then, F.lit(OPEN_END)).otherwise(F.col("EndDate")),
+                                "IsCurrent": F.when(open_then, 1).otherwise(F.col("IsCurrent"))}))
+    table.commit_changes(changes, loads)
     return days
 
 

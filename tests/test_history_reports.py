@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -148,3 +149,46 @@ def test_folded_loads_read_the_same(spark):
         assert [rows_of(table.read(spark, n).collect()) for n in range(1, number + 1)] == expected
     assert table.snapshot(spark).filter("k = 2").count() == 2
     assert rows_of(table.current(spark).collect()) == [(2, "b", 1), (4, "d", 1)]
+
+
+def test_loads_stored_as_changes_keep_every_state(spark):
+    draw, schema = random.Random(5), "k int, v string, IsCurrent int"
+    changed = VersionedTable(new_run_folder(spark, "changes") + "/t")
+    before, expected, waiting, all_closed = Counter(), [], [], []
+    for number in range(1, 13):
+        # Identical rows come and go; null is a value like others.
+        now = Counter({(k, draw.choice([None, "a"]), 1): draw.randint(1, 3) for k in range(4) if draw.random() < 0.7})
+        closed = [(9, str(number), 0)] * draw.randint(0, 2)
+        all_closed += closed
+        expected.append(rows_of([*now.elements(), *all_closed]))
+        if number in (7, 8):
+            changed.commit(spark.createDataFrame([*now.elements(), *closed], schema), number)
+        else:
+            waiting += [(*r, number, part) for part, rows in (("opened", (now - before).elements()), ("ended", (before - now).elements()),
+                                                              ("closed", closed)) for r in rows]
+        if number in (3, 6, 10, 12):
+            first = changed.next_version(spark)
+            changed.commit_changes(spark.createDataFrame(waiting, f"{schema}, load_no int, row_state string"), range(first, number + 1))
+            waiting = []
+        if number in (3, 8, 12):
+            assert [rows_of(changed.read(spark, n).collect()) for n in range(1, number + 1)] == expected
+            assert changed.fold(spark) == number
+        before = now
+    assert [rows_of(changed.read(spark, n).collect()) for n in range(1, 13)] == expected
+
+
+def test_stored_loads_grow_with_the_changes(spark):
+    first, loads = dt.date(2024, 1, 1), 30
+    days = [first + dt.timedelta(n) for n in range(loads)]
+    # Made-up accounts: one opens each day and stays, another is closed the day after.
+    rows = [(n, f"stays-{n}", d, OPEN_END, 1, "Insert") for n, d in enumerate(days)]
+    rows += [(loads + n, f"goes-{n}", d, d + dt.timedelta(1), 0, "Insert") for n, d in enumerate(days)]
+    dim = spark.createDataFrame(rows, "AccountKey long, AccountID string, StartDate date, EndDate date, IsCurrent int, ActionChangeType string")
+    root = new_run_folder(spark, "stored-loads")
+    table = VersionedTable(f"{root}/t")
+    assert history_reports.store_loads(dim, table) == days
+    assert table.versions(spark) == list(range(1, loads + 1))
+    assert spark.read.option("recursiveFileLookup", "true").parquet(root).count() <= 3 * len(rows)
+    assert table.current(spark, 10).count() == 11
+    assert table.closed(spark, 10).count() == 9
+    assert history_reports.store_loads(dim, table) == days
