@@ -383,3 +383,10 @@ def test_long_texts_are_judged_in_blocks(monkeypatch):
     assert whole[0][0] == blocks[0][0]
     for a, b in zip((*whole[0][1:], whole[1]), (*blocks[0][1:], blocks[1])):
         assert a == pytest.approx(b, rel=1e-4)
+
+
+def test_one_of_each_does_not_sort_texts(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six"), (2, "one two three four five six"), (3, "seven")], "doc_id long, text string")
+    kept = jaccard_join.one_of_each(docs, new_run_folder(spark, "one-of-each"))
+    assert "ShuffledHashJoin" in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.doc_id for r in kept.collect()) in ([1, 3], [2, 3])
