@@ -7,16 +7,19 @@ import hashlib
 import random
 import re
 import textwrap
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lendlake.config import new_run_folder
 from lendlake.llm import (byte_cnn, exact_dedup, jaccard_join, licences, nearest, packing, ppm_language, sharding,
                           token_store, trie_bpe)
+from lendlake.llm.tables import map_batches
 from lendlake.llm.words import vocabulary, word_encoder
 
 DOCUMENTS = "doc_id long, text string, entry string, score double"
@@ -390,3 +393,55 @@ def test_one_of_each_does_not_sort_texts(spark):
     kept = jaccard_join.one_of_each(docs, new_run_folder(spark, "one-of-each"))
     assert "ShuffledHashJoin" in kept._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.doc_id for r in kept.collect()) in ([1, 3], [2, 3])
+
+
+class FirstTask:
+    """Stands in for Spark's task context."""
+
+    @classmethod
+    def get(cls):
+        return cls()
+
+    def partitionId(self):
+        return 0
+
+
+def test_scan_holds_few_copies_of_its_shingles(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TaskContext", FirstTask)
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices(WORDS, k=400)) for _ in range(1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), pa.array(texts)], names=["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        rows = sum(found.num_rows for found in jaccard_join.scanner(16, 5)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 1000 + 16
+    assert peak < 5.5 * 8 * 396 * 1000
+
+
+def resident_mb():
+    with open("/proc/self/statm", encoding="ascii") as sizes:
+        return int(sizes.read().split()[1]) * 4096 / 1e6
+
+
+def test_workers_give_freed_memory_back(spark):
+    def hold(batches):
+        for batch in batches:
+            # The last small block keeps the C library from shrinking its heap by itself.
+            blocks = [bytes(1000) for _ in range(150_000)]
+            hold.last = blocks[-1]
+            yield pa.RecordBatch.from_arrays([pa.array([resident_mb()] * batch.num_rows)], names=["mb"])
+            del blocks
+
+    class Frame:
+        """Takes the function that a data frame would send to its workers."""
+        sparkSession = spark
+
+        def mapInArrow(self, function, schema):
+            return function
+
+    run = map_batches(Frame(), hold, "mb double")
+    full = [b.column("mb")[0].as_py() for b in run(iter([pa.RecordBatch.from_arrays([pa.array([1])], names=["n"])]))]
+    assert resident_mb() < full[0] - 100
