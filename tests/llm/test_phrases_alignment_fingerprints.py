@@ -188,6 +188,15 @@ def test_votes_do_not_depend_on_the_parts_of_a_text(spark, monkeypatch):
     assert dict(map(tuple, simhash.fingerprints(table).collect())) == whole
 
 
+def test_words_are_split_once_and_their_explode_is_compiled(spark):
+    table = spark.createDataFrame([(n, t) for n, t in enumerate([*odd_texts(), None, ""])], "doc_id long, text string")
+    prints = simhash.fingerprints(table)
+    assert prints.filter("bits IS NOT NULL").count() == sum(t is not None for t in [*odd_texts(), ""])
+    prints.collect()
+    plan = prints._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert re.search(r"\*\(\d+\) Generate posexplode", plan) and plan.count("split(text") == 1
+
+
 def test_repeated_and_missing_rows_keep_their_fingerprints(spark):
     rows = [(3, "ban der king lo"), (3, "ban der king lo"), (3, "other"), (None, "mu mu lo"), (None, None), (7, None), (0, "mu mu lo")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
