op8_nearest_vectors: find the best scores without sorting all of them

Symptom: The search used more than half of the query's CPU: 417 of 703 CPU seconds a GB were in Python, on 51,282 vectors (0.02 GB).
Evidence: Each query's scores against a whole block of up to 8192 vectors were sorted to keep 21 of them; the search stage took 7 seconds.
Fix: A partition finds the lowest score that still counts, and only scores that reach it are sorted. Half as many queries are scored at once, so memory stays bounded where many scores tie.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 221 -> 228 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2439 -> 1090 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 102 -> 35 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 0.6 GB of input CPU 223 -> 192 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -32,6 +32,8 @@ from lendlake.llm.tables import stored
 PIVOTS = 24
 BLOCK_ROWS = 8192
 QUERY_ROWS = 8192
+# Queries scored at once; where all scores tie, each is held several times.
+SEARCH_ROWS = 250
 EXACT_IN_DOUBLE = 1 << 53
 FOUND = "query_id long, vec_id long, score long"
 
@@ -52,6 +54,18 @@ def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a.astype(float) @ b.T.astype(float)).astype(np.int64) if most < EXACT_IN_DOUBLE else a @ b.T
 
 
+def best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ``count`` highest scores in each row, highest first.
+    Earlier columns win ties.  Only scores that reach the last place are sorted."""
+    count = min(count, scores.shape[1])
+    least = np.partition(scores, -count, axis=1)[:, [-count]]
+    row, column = np.nonzero(scores >= least)
+    order = np.lexsort((-scores[row, column], row))
+    row, column = row[order], column[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < count
+    return row[best], column[best]
+
+
 def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
     """(vec_id, v) with v the floor of ``scale`` times each component."""
     wide = F.transform("embedding", lambda x: F.floor(F.lit(float(scale)) * x.cast("double")))
@@ -120,15 +134,13 @@ def nearest(vectors: DataFrame, is_query: Column, folder: str, k: int = 20, scal
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
         data, out = data.sort_values("vec_id"), []
         ids, v = data["vec_id"].to_numpy(), as_matrix(data["v"], width)
-        for at in range(0, len(queries), 500):
-            part = queries.iloc[at:at + 500]
+        for at in range(0, len(queries), SEARCH_ROWS):
+            part = queries.iloc[at:at + SEARCH_ROWS]
             scores = inner_products(as_matrix(part["v"], width), v)
             asked = part["vec_id"].to_numpy()
-            # Earlier columns, with smaller ids, win ties.
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k + 1]
-            row = np.repeat(np.arange(len(part)), best.shape[1])
-            out.append(pd.DataFrame({"query_id": asked[row], "vec_id": ids[best.ravel()],
-                                     "score": scores[row, best.ravel()]}))
+            # Columns are in the order of ids, so smaller ids win ties.
+            row, column = best_columns(scores, k + 1)
+            out.append(pd.DataFrame({"query_id": asked[row], "vec_id": ids[column], "score": scores[row, column]}))
         found = pd.concat(out)
         return found[found["query_id"] != found["vec_id"]]
 

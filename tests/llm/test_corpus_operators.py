@@ -246,6 +246,18 @@ def test_nearest_equals_brute_force(spark, docs):
         assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_only_the_best_scores_are_sorted(monkeypatch):
+    lexsort, sizes = np.lexsort, []
+    monkeypatch.setattr(np, "lexsort", lambda keys: sizes.append(len(keys[0])) or lexsort(keys))
+    numbers = np.random.default_rng(3)
+    for highest, width in ((10**9, 900), (3, 900), (1, 40), (5, 4)):
+        scores = numbers.integers(-highest, highest, (30, width))
+        row, column = nearest.best_columns(scores, 6)
+        expected = np.argsort(-scores, axis=1, kind="stable")[:, :6]
+        assert (column.reshape(expected.shape) == expected).all() and (row == np.repeat(np.arange(30), expected.shape[1])).all()
+    assert sizes[0] <= 30 * 8
+
+
 def test_language_of_unseen_texts(spark, docs):
     draw = random.Random(7)
     parts = {"aa": ["lo", "mi", "ra", "ne"], "bb": ["sch", "ung", "ber", "keit"]}
