@@ -194,10 +194,11 @@ class Warehouse:
         if "FactTransactionPayment" in self._states:
             return self._states["FactTransactionPayment"]
         payments, target = run.silver_transaction_payment(), f"{self.root}/FactTransactionPayment"
-        if not table_exists(spark, target):
-            table_overwrite(spark, run.fact_of(_earlier(payments, EARLIER_ROWS_BEFORE)), target, FACT_PAYMENT)
+        if table_exists(spark, target):
+            stored_rows = read_table(spark, target, FACT_PAYMENT.schema).count()
+        else:
+            stored_rows = table_overwrite(spark, run.fact_of(_earlier(payments, EARLIER_ROWS_BEFORE)), target, FACT_PAYMENT)
         stored = read_table(spark, target, FACT_PAYMENT.schema)
-        stored_rows = stored.count()
         # Known payments go first, so only new ones meet the dimensions.
         new = unseen(payments, stored, ["TransactionPaymentID"])
         appended, n = insert_if_absent(spark, conform(run.fact_of(new), FACT_PAYMENT), target,

@@ -32,3 +32,12 @@ def test_new_keys_follow_the_stored_maximum(spark):
     assert values == list(range(42, 542))
     ordered = [r["natural"] for r in got.orderBy("k").collect()]
     assert ordered == sorted(ordered)
+
+
+def test_new_rows_are_not_scanned_again_for_their_count(spark, monkeypatch):
+    stored = spark.createDataFrame([(7,), (None,)], "k long")
+    monkeypatch.setattr(type(stored), "count", lambda _: pytest.fail("scans the rows once more"))
+    for values in ([5, 3, None, 3], []):
+        new = spark.createDataFrame([(v,) for v in values], "natural long")
+        keyed, added = keys.key_new_rows(new, ["natural"], "k", stored, new_run_folder(spark, "keys") + "/new")
+        assert added == len(values) and sorted(r.k for r in keyed.collect()) == [8 + n for n in range(added)]
